@@ -109,3 +109,27 @@ def assert_matches_sql(df, con, sql: str, rel=1e-6):
     cols, want = rows_of_duck(con, sql)
     assert df.columns == cols, f"columns {df.columns} != {cols}"
     assert_rows_equal(rows_of_spark(df), want, cols, rel)
+
+
+def assert_matches_sql_keyed(df, con, sql: str, key: list[str], rel=1e-6):
+    """Compare a large result inside DuckDB: join on ``key``, floats within a relative tolerance."""
+    cols, types = df.columns, dict(df.dtypes)
+    out = tempfile.mkdtemp(prefix="martlens-cmp-")
+    df.write.mode("overwrite").parquet(out)
+    want_cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert cols == want_cols, f"columns {cols} != {want_cols}"
+    on = " AND ".join(f"g.{k} IS NOT DISTINCT FROM w.{k}" for k in key)
+    diffs = []
+    for c in cols:
+        if types[c] in ("double", "float"):
+            diffs.append(f"(NOT (g.{c} IS NULL AND w.{c} IS NULL) AND (g.{c} IS NULL OR w.{c} IS NULL OR "
+                         f"abs(g.{c} - w.{c}) > {rel} * greatest(1, abs(w.{c}))))")
+        else:
+            diffs.append(f"(g.{c} IS DISTINCT FROM w.{c})")
+    q = f"""
+    WITH g AS (SELECT * FROM read_parquet('{out}/*.parquet')), w AS ({sql})
+    SELECT (SELECT count(*) FROM g), (SELECT count(*) FROM w),
+           (SELECT count(*) FROM (SELECT {', '.join(key)} FROM g GROUP BY ALL HAVING count(*) > 1)),
+           (SELECT count(*) FROM g FULL OUTER JOIN w ON {on} WHERE {' OR '.join(diffs)})"""
+    n_got, n_want, dup, bad = con.execute(q).fetchone()
+    assert (n_got, dup, bad) == (n_want, 0, 0), f"rows {n_got} vs {n_want}, duplicate keys {dup}, differing {bad}"
