@@ -1,0 +1,111 @@
+"""Versioned tables: immutable version folders plus a commit log.
+
+A managed table lives under one root folder::
+
+    root/v=000001/ ...      data of version 1 (Parquet, never changed once committed)
+    root/_log/000001/       one JSON record committing version 1
+
+Readers take the newest committed record, so switching to a new version is
+the single commit of its log record (written through Spark's output
+committer, visible whole or not at all).  A job stopped while writing data
+leaves an uncommitted folder that readers never see; the rerun rewrites it
+under the same number and commits.  Backups are log records naming an older
+version with a time and a reason; versions are immutable, so a backup copies
+nothing — which matters when a table is many terabytes.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martlens.session import exists
+
+DATA_KINDS = ("write", "adopt")
+
+
+class TableStore:
+    """One managed table: versions, backups and the current version."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.name = name or self.root.rsplit("/", 1)[-1]
+
+    # -- log -----------------------------------------------------------------
+    def log(self) -> list[dict]:
+        """Committed records, oldest first."""
+        path = f"{self.root}/_log"
+        if not exists(self.spark, path):
+            return []
+        recs = self.spark.read.schema("entry string").text(f"{path}/*/*.txt").collect()
+        out = [json.loads(r.entry) for r in recs]
+        return sorted(out, key=lambda e: e["seq"])
+
+    def _commit(self, record: dict) -> dict:
+        entries = self.log()
+        record = {**record, "seq": (entries[-1]["seq"] + 1) if entries else 1,
+                  "time": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")}
+        (self.spark.createDataFrame([(json.dumps(record),)], "entry string").coalesce(1)
+         .write.mode("overwrite").text(f"{self.root}/_log/{record['seq']:06d}"))
+        return record
+
+    # -- versions ------------------------------------------------------------
+    def current(self) -> dict | None:
+        data = [e for e in self.log() if e["kind"] in DATA_KINDS]
+        return data[-1] if data else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        entries = [e for e in self.log() if e["kind"] in DATA_KINDS]
+        if version is not None:
+            entries = [e for e in entries if e["version"] == version]
+        if not entries:
+            raise FileNotFoundError(f"table {self.name!r} has no committed version")
+        return self.spark.read.parquet(entries[-1]["path"])
+
+    def _next_version(self) -> int:
+        versions = [e["version"] for e in self.log() if e["kind"] in DATA_KINDS]
+        return (max(versions) + 1) if versions else 1
+
+    def adopt(self, path: str, reason: str = "adopt") -> dict:
+        """Register existing Parquet data as the newest version, without copying it."""
+        return self._commit({"kind": "adopt", "version": self._next_version(), "path": path, "reason": reason})
+
+    def write(self, df: DataFrame, reason: str, partition_by: list[str] | None = None,
+              info: dict | None = None) -> dict:
+        """Write ``df`` as a new version and switch readers to it; returns the commit record."""
+        version = self._next_version()
+        path = f"{self.root}/v={version:06d}"
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        return self._commit({"kind": "write", "version": version, "path": path, "reason": reason,
+                             "rows": rows, **(info or {})})
+
+    def backup(self, reason: str) -> dict:
+        """Name the current version as a backup, stamped with time and reason."""
+        cur = self.current()
+        if cur is None:
+            raise FileNotFoundError(f"table {self.name!r} has nothing to back up")
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+        return self._commit({"kind": "backup", "version": cur["version"], "path": cur["path"], "reason": reason,
+                             "backup_name": f"{self.name}_{reason}_{stamp}"})
+
+    def backups(self) -> list[dict]:
+        return [e for e in self.log() if e["kind"] == "backup"]
+
+    def history(self) -> DataFrame:
+        """The commit log as a DataFrame (seq, kind, version, reason, time, path)."""
+        rows = [(e["seq"], e["kind"], e["version"], e.get("reason"), e["time"], e["path"], e.get("rows"))
+                for e in self.log()]
+        return self.spark.createDataFrame(rows, "seq long, kind string, version long, reason string, "
+                                                "time string, path string, rows long")
+
+
+def count_rows(df: DataFrame) -> int:
+    return df.agg(F.count(F.lit(1))).first()[0]
