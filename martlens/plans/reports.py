@@ -288,3 +288,21 @@ SELECT t.StoreKey, s.StoreName AS store_name, t.total,
        avg(t.total) OVER () AS team_avg, t.total * 100.0 / {float(target)} AS pct_of_target
 FROM t LEFT JOIN dim_store s ON t.StoreKey = s.StoreKey
 """
+
+
+def year_dashboard_job(spark: SparkSession, tables_dir: str, year="all", out_root: str | None = None) -> DataFrame:
+    """Refresh every report for one year filter and write each as a dashboard table version.
+
+    Returns one row per report: its name, the year filter, rows written and
+    the folder of the new version.
+    """
+    from martlens.session import work_dir
+    from martlens.sources.store import TableStore
+
+    root = out_root or work_dir(spark, "martlens-dashboard")
+    label = str(year).lower()
+    out = []
+    for name, df in year_reports(spark, tables_dir, year).items():
+        record = TableStore(spark, f"{root.rstrip('/')}/{label}/{name}", name).write(df, reason=f"year={label}")
+        out.append((name, label, int(record["rows"]), record["path"]))
+    return spark.createDataFrame(out, "report string, year string, rows long, path string")

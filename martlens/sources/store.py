@@ -45,6 +45,10 @@ class TableStore:
         out = [json.loads(r.entry) for r in recs]
         return sorted(out, key=lambda e: e["seq"])
 
+    def commit(self, record: dict) -> dict:
+        """Append one record to the log (numbered and time-stamped here)."""
+        return self._commit(record)
+
     def _commit(self, record: dict) -> dict:
         entries = self.log()
         record = {**record, "seq": (entries[-1]["seq"] + 1) if entries else 1,
