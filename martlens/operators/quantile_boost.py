@@ -61,6 +61,7 @@ class QuantileBoostRegressor:
     seed: int = 42
     max_bins: int = 32
     accuracy: int = 10000
+    leaf_accuracy: int = 1000
     checkpoint_every: int = 10
 
     def fit(self, df: DataFrame, features_col: str = "features", label_col: str = "label") -> QuantileBoostModel:
@@ -71,26 +72,33 @@ class QuantileBoostRegressor:
         model = QuantileBoostModel(alpha=a, init=init, rate=float(self.rate))
         cur = base.withColumn("_F", F.lit(init)).persist()
         cur.count()
+        previous = None
         for r in range(self.rounds):
             grad = cur.withColumn("_g", F.lit(a) - (F.col("_y") < F.col("_F")).cast("double"))
             tree = DecisionTreeRegressor(featuresCol="features", labelCol="_g", predictionCol="_p",
                                          leafCol="_leaf", maxDepth=self.depth, maxBins=self.max_bins,
                                          seed=self.seed + r).fit(grad)
+            if previous is not None:
+                previous.unpersist()
+                previous = None
             leafed = tree.transform(cur)
             values = {int(row["_leaf"]): float(row["v"]) for row in (
-                leafed.groupBy("_leaf").agg(F.percentile_approx(F.col("_y") - F.col("_F"), a, self.accuracy)
+                leafed.groupBy("_leaf").agg(F.percentile_approx(F.col("_y") - F.col("_F"), a, self.leaf_accuracy)
                                             .alias("v")).collect())
                 if row["v"] is not None}
             nxt = leafed.select("features", "_y",
                                 (F.col("_F") + F.lit(self.rate) * _lookup(values, F.col("_leaf"))).alias("_F"))
             if (r + 1) % self.checkpoint_every == 0:
                 nxt = nxt.checkpoint(eager=True)
+                cur.unpersist()
             else:
+                # Materialised by the next round's fit; the current frame is released after that.
                 nxt = nxt.persist()
-                nxt.count()
-            cur.unpersist()
+                previous = cur
             cur = nxt
             model.trees.append(tree.copy().setLeafCol("").setPredictionCol("prediction"))
             model.leaf_values.append(values)
+        if previous is not None:
+            previous.unpersist()
         cur.unpersist()
         return model

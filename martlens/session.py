@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import getpass
 import os
 import tempfile
 import uuid
@@ -44,16 +45,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder.
 
     The shared folder comes from ``spark.checkpoint.dir``.  Only a local-mode
-    session without that setting gets a fresh private folder, which is then
-    also made the checkpoint folder.
+    session without that setting falls back to a folder of this machine
+    (stable across runs, so saved models are found again), which is then also
+    made the checkpoint folder.
     """
     base = _checkpoint_dir(spark)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="martlens-")
+        base = os.path.join(tempfile.gettempdir(), f"martlens-work-{getpass.getuser()}")
+        os.makedirs(base, exist_ok=True)
         spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
     return "/".join([base.rstrip("/"), *parts]) if parts else base
 
 
