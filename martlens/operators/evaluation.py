@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlens.session import checkpoint
+
 
 def split_cutoff(rows: DataFrame, share: float = 0.8) -> tuple[int, object, int | None]:
     """Where the first ``floor(share × N)`` rows in (DateKey, ProductKey) order end.
@@ -37,7 +39,12 @@ def split_cutoff(rows: DataFrame, share: float = 0.8) -> tuple[int, object, int
 
 
 def with_split(rows: DataFrame, share: float = 0.8) -> DataFrame:
-    """Label each row 'train' (the earliest ``share`` of rows) or 'test'."""
+    """Label each row 'train' (the earliest ``share`` of rows) or 'test'.
+
+    The rows are read three times (day counts, the cutoff day, labelling), so
+    they are checkpointed once first rather than recomputed.
+    """
+    rows = checkpoint(rows)
     _, day, product = split_cutoff(rows, share)
     if day is None:
         return rows.withColumn("split", F.lit("test"))

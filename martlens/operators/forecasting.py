@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martlens.operators.evaluation import metric_columns
 from martlens.operators.features import TARGET, calendar_columns, feature_names
 from martlens.operators.quantile_boost import QuantileBoostModel, QuantileBoostRegressor
+from martlens.session import checkpoint
 
 
 @dataclass
@@ -223,6 +224,6 @@ def recursive_forecast(model: DemandModel, filled: DataFrame, eligible: DataFram
         state = state.select("ProductKey", "last_day",
                              *[F.slice(c, -history, history).alias(c)
                                for c in ("SalesQuantity", "UnitPrice", "DiscountAmount")], "_out")
-        state = state.checkpoint(eager=True)
+        state = checkpoint(state)
     return state.select("ProductKey", F.explode("_out").alias("o")).select(
         "ProductKey", "o.DateKey", "o.step", "o.predicted", "o.lower_bound", "o.upper_bound")

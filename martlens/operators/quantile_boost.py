@@ -24,6 +24,8 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlens.session import checkpoint
+
 
 def _lookup(values: dict[int, float], leaf: Column) -> Column:
     pairs = []
@@ -89,7 +91,7 @@ class QuantileBoostRegressor:
             nxt = leafed.select("features", "_y",
                                 (F.col("_F") + F.lit(self.rate) * _lookup(values, F.col("_leaf"))).alias("_F"))
             if (r + 1) % self.checkpoint_every == 0:
-                nxt = nxt.checkpoint(eager=True)
+                nxt = checkpoint(nxt)
                 cur.unpersist()
             else:
                 # Materialised by the next round's fit; the current frame is released after that.

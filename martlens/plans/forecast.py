@@ -15,7 +15,7 @@ from martlens.operators import features as X
 from martlens.operators import forecasting as FC
 from martlens.operators import series as S
 from martlens.plans.demand import daily_from_tables
-from martlens.session import work_dir
+from martlens.session import checkpoint, work_dir
 from martlens.sources.models import ModelStore, data_fingerprint
 from martlens.sources.tables import table_path
 
@@ -31,8 +31,7 @@ def _fingerprint(spark, tables_dir, params: FC.TrainParams, share: float) -> str
 
 def training_rows(filled: DataFrame, share: float = 0.8) -> DataFrame:
     """Leak-free feature rows with no NULL, labelled train/test in time order, checkpointed."""
-    rows = X.model_rows(X.add_features(filled, include_current=False), "all").checkpoint(eager=True)
-    return E.with_split(rows, share)
+    return E.with_split(X.model_rows(X.add_features(filled, include_current=False), "all"), share)
 
 
 def train_global(spark: SparkSession, tables_dir: str, params: FC.TrainParams | None = None, share: float = 0.8,
@@ -42,7 +41,7 @@ def train_global(spark: SparkSession, tables_dir: str, params: FC.TrainParams |
     fingerprint = _fingerprint(spark, tables_dir, params, share)
     rows = training_rows(S.fill_missing_dates(daily_from_tables(spark, tables_dir)), share)
     model = FC.train(rows.where(F.col("split") == "train"), X.feature_names(), params)
-    metrics = FC.evaluate(model, rows).checkpoint(eager=True)
+    metrics = checkpoint(FC.evaluate(model, rows))
     model.metrics = metrics.first().asDict()
     model.metrics["products"] = rows.select("ProductKey").distinct().count()
     record = model_store(spark, store_root).serve(model, fingerprint)
@@ -152,8 +151,7 @@ def train_product(spark: SparkSession, tables_dir: str, product: int, params: FC
     daily = daily_from_tables(spark, tables_dir)
     S.require_eligible(daily, product)
     one = S.fill_missing_dates(daily.where(F.col("ProductKey") == int(product)))
-    rows = X.model_rows(X.add_features(one, include_current=False), "target_lags").checkpoint(eager=True)
-    rows = E.with_split(rows, share)
+    rows = E.with_split(X.model_rows(X.add_features(one, include_current=False), "target_lags"), share)
     model = FC.train(rows.where(F.col("split") == "train"), X.feature_names(), params, product_key=int(product))
     return model, FC.evaluate(model, rows)
 

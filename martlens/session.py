@@ -86,3 +86,9 @@ def exists(spark: SparkSession, path: str) -> bool:
         return True
     except Exception:
         return False
+
+
+def checkpoint(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared checkpoint folder."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
