@@ -64,18 +64,19 @@ def _location_cells(online: DataFrame, customers: DataFrame, geography: DataFram
             .groupBy("country", "quarter").agg(F.sum("revenue").alias("revenue")))
 
 
-def top_countries(cells: DataFrame, k: int = 5) -> DataFrame:
-    """The k countries with the most revenue over all cells, ties by name."""
-    return (cells.groupBy("country").agg(dsum("revenue").alias("total"))
-            .orderBy(F.desc("total"), F.asc("country")).limit(k).select("country"))
-
-
 def sales_by_location(online: DataFrame, customers: DataFrame, geography: DataFrame,
                       start=None, end=None, k: int = 5) -> DataFrame:
-    """Online revenue by customer country and quarter for the top-k countries of the range."""
+    """Online revenue by customer country and quarter for the top-k countries of the range.
+
+    The facts are aggregated once to (country, quarter) cells; the countries
+    are ranked over those cells (a few hundred rows at most), so the fact
+    table is scanned once and no join is needed to pick the top k.
+    """
     cells = _location_cells(online, customers, geography, start, end)
-    top = F.broadcast(top_countries(cells, k))
-    return (cells.where(F.col("quarter").isNotNull()).join(top, "country", "left_semi")
+    total = F.coalesce(F.sum("revenue").over(Window.partitionBy("country")), F.lit(0.0))
+    ranked = cells.withColumn("_total", total).withColumn(
+        "_rank", F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("_total"), F.asc("country"))))
+    return (ranked.where((F.col("_rank") <= k) & F.col("quarter").isNotNull())
             .select("country", "quarter", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
 
 
