@@ -35,13 +35,18 @@ def summary_stats(combined: DataFrame, segments: DataFrame, start=None, end=None
     segment counts segment rows of active customers; ties go to the
     alphabetically first label; ``N/A`` when there is none.
     """
-    rows = _in_range(combined, start, end)
-    totals = rows.agg(
-        dsum("SalesAmount").alias("total_revenue"),
-        F.countDistinct(F.when(F.col("channel") == "online", F.col("CustomerKey"))).alias("total_customers"))
-    active = rows.where((F.col("channel") == "online") & F.col("CustomerKey").isNotNull()).select("CustomerKey")
+    rows = _in_range(combined.select("CustomerKey", "SalesAmount", "DateKey", "channel"), start, end)
+    keyed_online = (F.col("channel") == "online") & F.col("CustomerKey").isNotNull()
+    # One aggregate per customer (store rows fall in the NULL group) feeds both
+    # the totals and the active customers, so the facts are read once.
+    per_customer = rows.groupBy("CustomerKey").agg(
+        F.sum("SalesAmount").alias("revenue"), F.count(F.when(keyed_online, F.lit(1))).alias("online_lines"))
+    active = per_customer.where(F.col("online_lines") > 0).select("CustomerKey")
+    totals = per_customer.agg(
+        dsum("revenue").alias("total_revenue"),
+        F.count(F.when(F.col("online_lines") > 0, F.lit(1))).alias("total_customers"))
     counts = (segments.where(F.col("Segment").isNotNull())
-              .join(active.distinct(), "CustomerKey", "left_semi")
+              .join(active, "CustomerKey", "left_semi")
               .groupBy("Segment").agg(F.count(F.lit(1)).alias("n")))
     top = counts.agg(F.min_by("Segment", F.struct(-F.col("n"), F.col("Segment"))).alias("top_segment"))
     out = one_row(totals, top)
