@@ -53,3 +53,16 @@ def one_row(*frames: DataFrame) -> DataFrame:
     for frame in frames:
         cols += frame.columns
     return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def wide(long: DataFrame, row_key: str, col_key: str, value: str, values: list | None = None,
+         fill=0.0) -> DataFrame:
+    """Pivot a long grid to one column per ``col_key`` value, ``fill`` in holes.
+
+    Pass ``values`` when they are known, to save the job that finds them.
+    """
+    grouped = long.groupBy(row_key)
+    pivoted = grouped.pivot(col_key, values) if values is not None else grouped.pivot(col_key)
+    out = pivoted.agg(F.first(value))
+    cols = [c for c in out.columns if c != row_key]
+    return out.fillna(fill, subset=cols).orderBy(row_key).select(row_key, *sorted(cols))

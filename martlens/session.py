@@ -34,11 +34,15 @@ def build_session(app: str = "martlens", master: str | None = None,
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    The configured folder is preferred over the per-application subfolder
+    Spark checkpoints into, so that stores kept under it (managed tables,
+    saved models) outlive one application.
+    """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
-    return sc.getConf().get("spark.checkpoint.dir", None) or None
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    return configured or sc.getCheckpointDir() or None
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -55,6 +59,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         base = os.path.join(tempfile.gettempdir(), f"martlens-work-{getpass.getuser()}")
         os.makedirs(base, exist_ok=True)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return "/".join([base.rstrip("/"), *parts]) if parts else base
 
