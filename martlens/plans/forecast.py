@@ -35,11 +35,17 @@ def training_rows(filled: DataFrame, share: float = 0.8) -> DataFrame:
 
 
 def train_global(spark: SparkSession, tables_dir: str, params: FC.TrainParams | None = None, share: float = 0.8,
-                 store_root: str | None = None) -> tuple[FC.DemandModel, DataFrame, dict]:
-    """Train, evaluate, save and serve the global model; returns (model, metrics row, serve record)."""
+                 store_root: str | None = None, gap_fill: bool = True) -> tuple[FC.DemandModel, DataFrame, dict]:
+    """Train, evaluate, save and serve the global model; returns (model, metrics row, serve record).
+
+    ``gap_fill=False`` trains on the sale days only, so lags count sale days
+    rather than calendar days; scoring always uses filled series, hence the
+    default.
+    """
     params = params or FC.TrainParams()
-    fingerprint = _fingerprint(spark, tables_dir, params, share)
-    rows = training_rows(S.fill_missing_dates(daily_from_tables(spark, tables_dir)), share)
+    fingerprint = _fingerprint(spark, tables_dir, params, share) + ("" if gap_fill else "|no-fill")
+    daily = daily_from_tables(spark, tables_dir)
+    rows = training_rows(S.fill_missing_dates(daily) if gap_fill else daily, share)
     model = FC.train(rows.where(F.col("split") == "train"), X.feature_names(), params)
     metrics = checkpoint(FC.evaluate(model, rows))
     model.metrics = metrics.first().asDict()
