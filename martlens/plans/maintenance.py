@@ -50,7 +50,8 @@ def load_store_sales_job(spark: SparkSession, tables_dir: str, store_root: str |
     rerun on the same input writes an identical version.
     """
     store = store_for(spark, "FactSales", store_root)
-    store.write(load_sales(read_table(spark, tables_dir, "fact_store_sales")), reason="load")
+    store.write(load_sales(read_table(spark, tables_dir, "fact_store_sales")), reason="load",
+                info={"unique_keys": ["SalesKey"]})
     return store.read()
 
 
@@ -82,16 +83,20 @@ def preview_incoming_file_job(spark: SparkSession, tables_dir: str, table: str =
 
 # -- upsert ------------------------------------------------------------------
 
-def ingest(store: TableStore, batch: DataFrame, keys: list[str], order_col: str = "UpdateDate",
-           old_is_unique: bool = False) -> tuple[dict, int]:
-    """Back up the current version, merge ``batch`` in, commit; returns (commit record, row count)."""
-    store.backup("backup")
+def ingest(store: TableStore, batch: DataFrame, keys: list[str], order_col: str = "UpdateDate") -> tuple[dict, int]:
+    """Back up the current version, merge ``batch`` in, commit; returns (commit record, row count).
+
+    A version this library wrote as one row per key is recorded as such; an
+    upsert into it shuffles only the rows whose keys arrive in ``batch``.
+    """
     current = store.current()
     if current is None:
         merged = M.keep_latest(batch, keys, [order_col])
     else:
-        merged = M.upsert(store.read(), batch, keys, order_col, old_is_unique)
-    record = store.write(merged, reason="upsert")
+        store.backup("backup")
+        unique = current.get("unique_keys") == list(keys)
+        merged = M.upsert(store.read(), batch, keys, order_col, old_is_unique=unique)
+    record = store.write(merged, reason="upsert", info={"unique_keys": list(keys)})
     return record, record["rows"]
 
 

@@ -126,3 +126,16 @@ def test_store_versions_and_rerun(spark, tmp_path):
     store.write(spark.range(7), "rerun")
     assert store.read().count() == 7
     assert store.history().where(F.col("kind") == "write").count() == 3
+
+
+def test_ingest_into_loaded_table_is_incremental(spark, duck_factory, store_root):
+    d = tables_dir("sf0.001")
+    store = P.store_for(spark, "FactSales", store_root)
+    P.load_store_sales_job(spark, d, store_root)
+    batch = P.load_sales(spark.read.parquet(f"{d}/store_sales_batch.parquet").drop("ETLLoadID"))
+    record, rows = P.ingest(store, batch, ["SalesKey"])
+    assert record["unique_keys"] == ["SalesKey"] and rows == store.read().count()
+    full = M.keep_latest(P.load_sales(spark.read.parquet(f"{d}/fact_store_sales.parquet"))
+                         .unionByName(batch), ["SalesKey"], ["UpdateDate"])
+    assert store.read().select(full.columns).exceptAll(full).count() == 0
+    assert store.read().select("SalesKey").distinct().count() == rows
