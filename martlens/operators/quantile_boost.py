@@ -43,15 +43,24 @@ class QuantileBoostModel:
     leaf_values: list[dict[int, float]] = field(default_factory=list)
 
     def transform(self, df: DataFrame, features_col: str = "features", output_col: str = "quantile") -> DataFrame:
-        """Add the quantile prediction as ``output_col``."""
-        out = df.withColumn(output_col, F.lit(float(self.init)))
-        for i, (tree, values) in enumerate(zip(self.trees, self.leaf_values)):
-            leaf, pred = f"_qb_leaf{i}", f"_qb_pred{i}"
-            t = tree.copy().setFeaturesCol(features_col).setLeafCol(leaf).setPredictionCol(pred)
-            out = (t.transform(out)
-                   .withColumn(output_col, F.col(output_col) + F.lit(self.rate) * _lookup(values, F.col(leaf)))
-                   .drop(leaf, pred))
-        return out
+        """Add the quantile prediction as ``output_col``.
+
+        Each tree adds only its leaf index; the leaf values are then looked up
+        and summed in one shallow expression, which keeps the generated code
+        small however many rounds the model has.
+        """
+        out = df
+        leaves = []
+        for i, tree in enumerate(self.trees):
+            leaf = f"_qb_leaf{i}"
+            t = tree.copy().setFeaturesCol(features_col).setLeafCol(leaf).setPredictionCol("")
+            out = t.transform(out)
+            leaves.append(leaf)
+        if not leaves:
+            return out.withColumn(output_col, F.lit(float(self.init)))
+        steps = F.array(*[_lookup(values, F.col(leaf)) for leaf, values in zip(leaves, self.leaf_values)])
+        total = F.aggregate(steps, F.lit(0.0), lambda acc, x: acc + x)
+        return out.withColumn(output_col, F.lit(float(self.init)) + F.lit(self.rate) * total).drop(*leaves)
 
 
 @dataclass
