@@ -32,7 +32,7 @@ def approx_distinct_customers_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as SQL (DuckDB).
 
 def _audit_sql(child, col, parent) -> str:
     return f"""

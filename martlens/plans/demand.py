@@ -142,7 +142,7 @@ def approx_demand_percentiles_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as SQL (DuckDB).
 
 PREPARED_SALES_SQL = f"""
 SELECT f.SalesKey, CAST({sql_time('f.DateKey')} AS DATE) AS DateKey, f.ProductKey,

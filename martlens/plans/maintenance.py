@@ -167,7 +167,7 @@ def list_brands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as SQL (DuckDB).
 
 _T = sql_time("DateKey")
 _SALES_COLS = ("SalesKey, DateKey, channelKey, StoreKey, ProductKey, PromotionKey, CurrencyKey, UnitCost, UnitPrice, "

@@ -121,7 +121,7 @@ def year_reports(spark: SparkSession, tables_dir: str, year="all") -> dict[str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as SQL (DuckDB, tables registered as views under their names).
 
 _T = sql_time("DateKey")
 

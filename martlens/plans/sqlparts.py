@@ -1,4 +1,4 @@
-"""SQL fragments (DuckDB dialect) shared by the reference SQL of the jobs."""
+"""SQL fragments (DuckDB dialect) shared by the expected-result SQL of the jobs."""
 
 # Lenient sale time of a raw DateKey text: trimmed, in any accepted form, else NULL.
 SALE_TIME = ("coalesce(try_strptime(trim({c}), '%Y-%m-%d'), "

@@ -178,7 +178,7 @@ def stream_trending_products_job(spark: SparkSession, tables_dir: str, k: int =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the final results.
+# Expected results as SQL (DuckDB) of the final results.
 
 LOCATION_REVENUE_ALL_SQL = f"""
 SELECT g.RegionCountryName AS country, {quarter(sql_time('o.DateKey'))} AS quarter,

@@ -1,4 +1,4 @@
-"""Schema audit and customer measures against reference SQL; the sketch against exact counts."""
+"""Schema audit and customer measures against expected-result SQL; the sketch against exact counts."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Demand series and features against reference SQL; roll-forward and percentiles against brute force."""
+"""Demand series and features against expected-result SQL; roll-forward and percentiles against brute force."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Maintenance jobs: reference SQL, versioned-table laws, refusal and error cases."""
+"""Maintenance jobs: expected-result SQL, versioned-table laws, refusal and error cases."""
 
 from __future__ import annotations
 

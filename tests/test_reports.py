@@ -1,4 +1,4 @@
-"""Reports against their reference SQL on the small tables and on the odd tables."""
+"""Reports against their expected-result SQL on the small tables and on the odd tables."""
 
 from __future__ import annotations
 
