@@ -48,3 +48,11 @@ def test_stream_daily_and_reports(spark, duck_factory, tmp_path):
                              ["DateKey", "ProductKey"])
     assert_matches_sql(S.stream_location_revenue_job(spark, d, work=str(tmp_path / "l")), con, S.LOCATION_REVENUE_ALL_SQL)
     assert_matches_sql(S.stream_trending_products_job(spark, d, work=str(tmp_path / "t")), con, S.TOP_PRODUCTS_ONLINE_SQL)
+
+
+def test_stream_upsert_on_odd_rows(spark, duck_factory, tmp_path):
+    d = tables_dir("odd")
+    assert_matches_sql_keyed(S.stream_upsert_store_sales_job(spark, d, str(tmp_path / "w")), duck_factory(d),
+                             MP.UPSERTED_SALES_SQL, ["SalesKey"])
+    assert_matches_sql(S.stream_validate_store_sales_job(spark, d, str(tmp_path / "v")), duck_factory(d),
+                       MP.QUARANTINE_SQL)
