@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions.dates import in_range, quarter_label, sale_time
 from martlens.functions.text import category_name, money_text, whole_dollar_text
-from martlens.operators.common import broadcast_if_small, dense_grid, dsum, one_row
+from martlens.operators.common import broadcast_if_small, dense_grid, dsum, one_row, wide
 
 
 def _in_range(df: DataFrame, start, end) -> DataFrame:
@@ -94,6 +94,13 @@ def sales_by_location_dense(online: DataFrame, customers: DataFrame, geography:
                        whole_dollar_text(F.col("revenue")).alias("revenue_text"))
 
 
+def sales_by_location_wide(online: DataFrame, customers: DataFrame, geography: DataFrame,
+                           start=None, end=None, k: int = 5) -> DataFrame:
+    """The location report with one column per quarter (both axes sorted), 0 in holes."""
+    long = sales_by_location(online, customers, geography, start, end, k)
+    return wide(long, "country", "quarter", "revenue")
+
+
 def sales_by_location_year(online: DataFrame, customers: DataFrame, geography: DataFrame,
                            year, k: int = 5) -> DataFrame:
     """One year's quarters of the all-time report; the countries stay the all-time top k."""
@@ -152,6 +159,13 @@ def promotion_impact(combined: DataFrame, promotions: DataFrame, products: DataF
                        F.col("revenue").cast("double"))
 
 
+def promotion_impact_wide(combined: DataFrame, promotions: DataFrame, products: DataFrame,
+                          subcategories: DataFrame, start=None, end=None) -> DataFrame:
+    """Promotion impact with one column per category name, 0 in holes."""
+    long = promotion_impact(combined, promotions, products, subcategories, start, end)
+    return wide(long, "promotion", "category", "revenue")
+
+
 def monthly_sales_kpis(store: DataFrame, online: DataFrame) -> DataFrame:
     """Monthly revenue, cost, margin, transactions, order value and change on the month before."""
     s = store.select(F.col("SalesKey").cast("string").alias("store_tx"), F.lit(None).cast("string").alias("online_tx"),

@@ -81,3 +81,19 @@ def test_missing_segments_table_gives_na(spark, tmp_path):
         spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
     row = P.summary_stats_job(spark, str(tmp_path)).collect()[0]
     assert row.top_segment == "N/A"
+
+
+def test_wide_forms(spark):
+    from martlens.operators import reports as R
+    from martlens.operators.sales import combine_sales
+    d = tables_dir("sf0.001")
+    read = lambda t: spark.read.parquet(f"{d}/{t}.parquet")
+    long = P.sales_by_location_dense_job(spark, d).collect()
+    w = R.sales_by_location_wide(read("fact_online_sales"), read("dim_customer"), read("dim_geography"),
+                                 "2007-01-01", "2009-12-31")
+    assert w.count() == len({r.country for r in long})
+    assert sorted(w.columns[1:]) == w.columns[1:] and len(w.columns) - 1 == len({r.quarter for r in long})
+    combined = combine_sales(read("fact_store_sales"), read("fact_online_sales"))
+    pw = R.promotion_impact_wide(combined, read("dim_promotion"), read("dim_product"),
+                                 read("dim_product_subcategory"), "2009-01-01", "2009-12-31")
+    assert pw.count() == P.promotion_impact_job(spark, d).select("promotion").distinct().count()
