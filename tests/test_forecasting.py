@@ -105,3 +105,16 @@ def test_product_model_and_split(spark):
     assert m.train_rows == int(0.8 * n)
     with pytest.raises(ValueError):
         P.train_product(spark, d, 9999, SMALL)
+
+
+def test_refresh_confirms_or_retrains(spark, tmp_path, monkeypatch):
+    d = tables_dir("sf0.001")
+    root = str(tmp_path / "models")
+    monkeypatch.setattr(FC, "TrainParams", lambda: SMALL)
+    first = P.refresh_model_job(spark, d, root).first()
+    assert first.trained and first.train_rows > 0 and first.products > 0
+    served = P.model_store(spark, root).serving_record()
+    again = P.refresh_model_job(spark, d, root).first()
+    assert again == first and P.model_store(spark, root).serving_record()["path"] == served["path"]
+    forced = P.refresh_model_job(spark, d, root, force=True).first()
+    assert forced.trained and P.model_store(spark, root).serving_record()["path"] != served["path"]
