@@ -97,3 +97,12 @@ def test_percentiles_within_rank_error(spark, duck_factory):
             ranks = [i + 1 for i, v in enumerate(vs) if v == est]
             tol = max(1, math.ceil(0.01 * n))
             assert min(abs(r - exact_rank) for r in ranks) <= tol
+
+
+def test_prepare_sales_writes_rejects(spark, duck_factory, tmp_path):
+    d = tables_dir("odd")
+    con = duck_factory(d)
+    rows = D.prepare_sales_job(spark, d, str(tmp_path / "rej"))
+    rejected = spark.read.parquet(str(tmp_path / "rej" / "rows")).count()
+    assert spark.read.json(str(tmp_path / "rej" / "count")).first().rejected == rejected
+    assert rows.count() + rejected == con.execute("SELECT count(*) FROM fact_store_sales").fetchone()[0]

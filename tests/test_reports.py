@@ -97,3 +97,16 @@ def test_wide_forms(spark):
     pw = R.promotion_impact_wide(combined, read("dim_promotion"), read("dim_product"),
                                  read("dim_product_subcategory"), "2009-01-01", "2009-12-31")
     assert pw.count() == P.promotion_impact_job(spark, d).select("promotion").distinct().count()
+
+
+@pytest.mark.parametrize("year", [2008, "all"])
+def test_year_dashboard(spark, tmp_path, year):
+    d = tables_dir("sf0.001")
+    index = {r.report: r for r in P.year_dashboard_job(spark, d, year, str(tmp_path)).collect()}
+    assert set(index) == {"summary", "location", "segments", "segment_share", "trending", "promotion"}
+    for r in index.values():
+        assert spark.read.parquet(r.path).count() == r.rows
+    assert index["summary"].rows == 1
+    if year == 2008:
+        quarters = {q.quarter for q in spark.read.parquet(index["location"].path).collect()}
+        assert quarters and all(q.startswith("2008") for q in quarters)
