@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions.dates import quarter_label, sale_time
 from martlens.operators import maintenance as M
+from martlens.operators.common import broadcast_if_small
 from martlens.operators.series import DAILY_COLUMNS
 from martlens.plans.sqlparts import quarter, sale_time as sql_time
 from martlens.session import exists, run_folder
@@ -125,7 +126,7 @@ def stream_daily_sales_job(spark: SparkSession, tables_dir: str, work: str | Non
     lines = file_stream(spark, tables_dir, "fact_store_sales")
     prepared = (lines.withColumn("_t", sale_time("DateKey"))
                 .where(F.col("_t").isNotNull() & F.col("ProductKey").isNotNull())
-                .join(F.broadcast(products), "ProductKey", "left")
+                .join(broadcast_if_small(products), "ProductKey", "left")
                 .select(F.to_date("_t").alias("DateKey"), "ProductKey",
                         F.when(F.col("_known"), F.col("_name"))
                         .otherwise(F.concat(F.lit("Unknown Product "), F.col("ProductKey").cast("string")))
@@ -152,7 +153,7 @@ def stream_location_revenue_job(spark: SparkSession, tables_dir: str, work: str
     lines = file_stream(spark, tables_dir, "fact_online_sales")
     counted = (lines.select("CustomerKey", "SalesAmount", sale_time("DateKey").alias("_t"))
                .where(F.col("_t").isNotNull())
-               .join(customers, "CustomerKey").join(F.broadcast(geo), "GeographyKey"))
+               .join(customers, "CustomerKey").join(broadcast_if_small(geo), "GeographyKey"))
     agg = counted.groupBy("country", quarter_label(F.col("_t")).alias("quarter")).agg(
         F.sum("SalesAmount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
     _run(agg.writeStream.outputMode("update").foreachBatch(_keyed_table_sink(work, ["country", "quarter"])),
@@ -166,7 +167,7 @@ def stream_trending_products_job(spark: SparkSession, tables_dir: str, k: int =
     work = work or run_folder(spark, "stream-trending")
     names = read_table(spark, tables_dir, "dim_product").select("ProductKey", F.col("ProductName").alias("name"))
     lines = file_stream(spark, tables_dir, "fact_online_sales")
-    per_name = (lines.select("ProductKey", "SalesQuantity").join(F.broadcast(names), "ProductKey")
+    per_name = (lines.select("ProductKey", "SalesQuantity").join(broadcast_if_small(names), "ProductKey")
                 .where(F.col("name").isNotNull())
                 .groupBy("name").agg(F.sum("SalesQuantity").cast("long").alias("qty")))
     _run(per_name.writeStream.outputMode("update").foreachBatch(_keyed_table_sink(work, ["name"])),
