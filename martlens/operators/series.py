@@ -98,10 +98,14 @@ def fill_missing_dates(daily: DataFrame) -> DataFrame:
     mean of the product's daily prices (each day once).  All products are
     filled in one pass: one row per product carries its observed days as a
     map, the calendar is generated with ``sequence`` and looked up in the map.
-    The output stays hash-partitioned by ProductKey, which the per-product
-    feature windows reuse without another shuffle.
+    The daily rows (at most one per product and day) are hash-partitioned by
+    ProductKey into ``spark.sql.shuffle.partitions`` parts explicitly: they
+    are few, so adaptive execution would otherwise merge them into one
+    partition just before the calendar multiplies them.  The aggregate, the
+    calendar and the per-product feature windows all reuse this partitioning.
     """
-    per_product = daily.groupBy("ProductKey").agg(
+    parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_product = daily.repartition(parts, "ProductKey").groupBy("ProductKey").agg(
         F.min("DateKey").alias("_first"), F.max("DateKey").alias("_last"),
         F.first("ProductName", ignorenulls=True).alias("ProductName"),
         F.avg("UnitPrice").alias("_mean_price"),
