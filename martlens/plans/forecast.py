@@ -108,7 +108,13 @@ def forecast_window(model: FC.DemandModel, daily: DataFrame, product_key: int, d
 
 def forecast_recent_job(spark: SparkSession, tables_dir: str, product: int = 1462, days: int = 7,
                         store_root: str | None = None) -> DataFrame:
-    """Fitted demand of one product's last 1–30 days, as the forecast service answers it."""
+    """Fitted demand of one product's last 1–30 days, as the forecast service answers it.
+
+    An ineligible product or a window outside 1–30 days is an error.  When no
+    model serves these tables yet, one is trained first; call
+    :func:`serving_model` with ``train_if_missing=False`` to make that an
+    error instead.
+    """
     if not isinstance(days, int) or not 1 <= days <= 30:
         raise ValueError("days must be an integer from 1 to 30")
     daily = daily_from_tables(spark, tables_dir)
