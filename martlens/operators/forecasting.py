@@ -16,13 +16,19 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlens.operators.evaluation import metric_columns
 from martlens.operators.features import TARGET, calendar_columns, feature_names
-from martlens.operators.quantile_boost import QuantileBoostModel, QuantileBoostRegressor
+from martlens.operators.quantile_boost import (
+    QuantileBoostModel,
+    QuantileBoostRegressor,
+    parse_leaf_outputs,
+    parse_tree,
+    tree_expression,
+)
 from martlens.session import checkpoint
 
 
@@ -53,18 +59,30 @@ class DemandModel:
     def is_trained(self) -> bool:
         return self.mean is not None and self.lower is not None and self.upper is not None
 
+    def mean_expression(self, feats: list) -> "F.Column":
+        """The boosted mean as one column: the weighted sum of its trees, each a ``CASE WHEN``."""
+        if not hasattr(self, "_mean_trees"):
+            self._mean_trees = [(w, parse_tree(t.toDebugString), parse_leaf_outputs(t.toDebugString))
+                                for w, t in zip(self.mean.treeWeights, self.mean.trees)]
+        steps = [F.lit(float(w)) * tree_expression(tree, feats, lambda leaf, out=outs: F.lit(out[leaf]))
+                 for w, tree, outs in self._mean_trees]
+        return F.aggregate(F.array(*steps), F.lit(0.0), lambda acc, x: acc + x)
+
     def assemble(self, df: DataFrame, out: str = "features") -> DataFrame:
         return VectorAssembler(inputCols=self.features, outputCol=out, handleInvalid="keep").transform(df)
 
     def raw_predict(self, df: DataFrame) -> DataFrame:
-        """Add ``predicted``, ``lower`` and ``upper`` (raw quantile outputs) to feature rows."""
+        """Add ``predicted``, ``lower`` and ``upper`` (raw quantile outputs) to feature rows.
+
+        All three models are evaluated as SQL expressions over the feature
+        columns (no UDF, one shallow projection); a missing feature takes the
+        right branch of a split, as Spark ML's split rule does for NaN.
+        """
         if not self.is_trained:
             raise RuntimeError("the model is not trained")
-        x = self.assemble(df, "_features")
-        x = self.mean.copy().setFeaturesCol("_features").setPredictionCol("predicted").transform(x)
-        x = self.lower.transform(x, "_features", "lower")
-        x = self.upper.transform(x, "_features", "upper")
-        return x.drop("_features")
+        feats = [F.col(c).cast("double") for c in self.features]
+        return df.select("*", self.mean_expression(feats).alias("predicted"),
+                         self.lower.expression(feats).alias("lower"), self.upper.expression(feats).alias("upper"))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, ``lower_bound`` and ``upper_bound`` (ordered, floored at 0)."""
@@ -89,15 +107,9 @@ class DemandModel:
             raise RuntimeError("refusing to save an untrained model")
         path = path.rstrip("/")
         self.mean.write().overwrite().save(f"{path}/mean")
-        jobs = [(t, f"{path}/{name}/tree_{i:04d}") for name, q in (("lower", self.lower), ("upper", self.upper))
-                for i, t in enumerate(q.trees)]
-        with ThreadPoolExecutor(8) as pool:
-            list(pool.map(lambda job: job[0].write().overwrite().save(job[1]), jobs))
         meta = {"features": self.features, "product_key": self.product_key, "trained_at": self.trained_at,
                 "params": self.params, "metrics": self.metrics,
-                "quantiles": {name: {"alpha": q.alpha, "init": q.init, "rate": q.rate, "trees": len(q.trees),
-                                     "leaf_values": [{str(k): v for k, v in m.items()} for m in q.leaf_values]}
-                              for name, q in (("lower", self.lower), ("upper", self.upper))}}
+                "quantiles": {"lower": self.lower.to_dict(), "upper": self.upper.to_dict()}}
         (spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1)
          .write.mode("overwrite").text(f"{path}/meta"))
 
@@ -105,14 +117,7 @@ class DemandModel:
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":
         path = path.rstrip("/")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        quantiles = {}
-        for name, q in meta["quantiles"].items():
-            paths = [f"{path}/{name}/tree_{i:04d}" for i in range(q["trees"])]
-            with ThreadPoolExecutor(8) as pool:
-                trees = list(pool.map(DecisionTreeRegressionModel.load, paths))
-            quantiles[name] = QuantileBoostModel(
-                alpha=q["alpha"], init=q["init"], rate=q["rate"], trees=trees,
-                leaf_values=[{int(k): v for k, v in m.items()} for m in q["leaf_values"]])
+        quantiles = {name: QuantileBoostModel.from_dict(q) for name, q in meta["quantiles"].items()}
         return cls(features=meta["features"], mean=GBTRegressionModel.load(f"{path}/mean"),
                    lower=quantiles["lower"], upper=quantiles["upper"], product_key=meta.get("product_key"),
                    trained_at=meta.get("trained_at"), params=meta.get("params", {}),

@@ -11,6 +11,11 @@ Spark ML's boosted trees offer squared and absolute loss only, so the
   rows in that leaf (at most ``2^depth`` leaves, a bounded aggregate);
 * step ``F += rate × leaf value``.
 
+Each fitted tree is kept as its split structure (read from the model's
+``toDebugString``) with the refit leaf values, and evaluated as a plain
+``CASE WHEN`` expression over the feature columns: scoring is one shallow
+projection without UDFs, and a model is saved as a small JSON document.
+
 The working frame (features, target, current F) is persisted each round and
 written to the shared checkpoint folder every ``checkpoint_every`` rounds, so
 a lost executor recomputes at most that many rounds.
@@ -18,20 +23,68 @@ a lost executor recomputes at most that many rounds.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlens.session import checkpoint
 
+_SPLIT = re.compile(r"^\s*If \(feature (\d+) <= (\S+)\)\s*$")
+_ELSE = re.compile(r"^\s*Else \(feature (\d+) > (\S+)\)\s*$")
+_LEAF = re.compile(r"^\s*Predict: (\S+)\s*$")
+
+
+def parse_tree(debug_string: str) -> list:
+    """Split structure of a fitted regression tree on continuous features.
+
+    A node is ``[feature, threshold, left, right]`` (``x <= threshold`` goes
+    left) and a leaf is its ordinal (left to right).
+    """
+    lines = [line for line in debug_string.splitlines()[1:] if line.strip()]
+    pos = 0
+    leaves = 0
+
+    def node():
+        nonlocal pos, leaves
+        line = lines[pos]
+        pos += 1
+        leaf = _LEAF.match(line)
+        if leaf:
+            leaves += 1
+            return leaves - 1
+        split = _SPLIT.match(line)
+        if not split:
+            raise ValueError(f"unexpected tree line: {line!r}")
+        left = node()
+        other = _ELSE.match(lines[pos])
+        if not other:
+            raise ValueError(f"unexpected tree line: {lines[pos]!r}")
+        pos += 1
+        right = node()
+        return [int(split.group(1)), float(split.group(2)), left, right]
+
+    return node()
+
+
+def parse_leaf_outputs(debug_string: str) -> list[float]:
+    """The fitted output of each leaf, by leaf ordinal."""
+    return [float(m.group(1)) for m in map(_LEAF.match, debug_string.splitlines()) if m]
+
+
+def tree_expression(tree, features: list[Column], leaf_value) -> Column:
+    """The tree as a ``CASE WHEN`` column; ``leaf_value(ordinal)`` gives each leaf's output.
 
-def _lookup(values: dict[int, float], leaf: Column) -> Column:
-    pairs = []
-    for k, v in sorted(values.items()):
-        pairs += [F.lit(int(k)), F.lit(float(v))]
-    return F.coalesce(F.create_map(*pairs)[leaf.cast("int")], F.lit(0.0)) if pairs else F.lit(0.0)
+    A NULL or NaN feature goes right, as in Spark ML's own evaluation.
+    """
+    if not isinstance(tree, list):
+        return leaf_value(tree)
+    feature, threshold, left, right = tree
+    return (F.when(features[feature] <= F.lit(threshold), tree_expression(left, features, leaf_value))
+            .otherwise(tree_expression(right, features, leaf_value)))
 
 
 @dataclass
@@ -39,28 +92,40 @@ class QuantileBoostModel:
     alpha: float
     init: float
     rate: float
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
+    trees: list = field(default_factory=list)
     leaf_values: list[dict[int, float]] = field(default_factory=list)
 
-    def transform(self, df: DataFrame, features_col: str = "features", output_col: str = "quantile") -> DataFrame:
-        """Add the quantile prediction as ``output_col``.
-
-        Each tree adds only its leaf index; the leaf values are then looked up
-        and summed in one shallow expression, which keeps the generated code
-        small however many rounds the model has.
-        """
-        out = df
-        leaves = []
-        for i, tree in enumerate(self.trees):
-            leaf = f"_qb_leaf{i}"
-            t = tree.copy().setFeaturesCol(features_col).setLeafCol(leaf).setPredictionCol("")
-            out = t.transform(out)
-            leaves.append(leaf)
-        if not leaves:
-            return out.withColumn(output_col, F.lit(float(self.init)))
-        steps = F.array(*[_lookup(values, F.col(leaf)) for leaf, values in zip(leaves, self.leaf_values)])
-        total = F.aggregate(steps, F.lit(0.0), lambda acc, x: acc + x)
-        return out.withColumn(output_col, F.lit(float(self.init)) + F.lit(self.rate) * total).drop(*leaves)
+    def expression(self, features: list[Column]) -> Column:
+        """The quantile prediction as one column over the feature columns (in training order)."""
+        if not self.trees:
+            return F.lit(float(self.init))
+        steps = [tree_expression(t, features, lambda leaf, v=values: F.lit(float(v.get(leaf, 0.0))))
+                 for t, values in zip(self.trees, self.leaf_values)]
+        total = F.aggregate(F.array(*steps), F.lit(0.0), lambda acc, x: acc + x)
+        return F.lit(float(self.init)) + F.lit(float(self.rate)) * total
+
+    def transform(self, df: DataFrame, features: list[str] | str = "features", output_col: str = "quantile") -> DataFrame:
+        """Add the quantile prediction as ``output_col``; ``features`` names columns or one vector column."""
+        if isinstance(features, str):
+            x = vector_to_array(F.col(features))
+            cols = [x[i] for i in range(self.width())]
+        else:
+            cols = [F.col(c).cast("double") for c in features]
+        return df.withColumn(output_col, self.expression(cols))
+
+    def width(self) -> int:
+        def deepest(t):
+            return -1 if not isinstance(t, list) else max(t[0], deepest(t[2]), deepest(t[3]))
+        return max([deepest(t) for t in self.trees] + [-1]) + 1
+
+    def to_dict(self) -> dict:
+        return {"alpha": self.alpha, "init": self.init, "rate": self.rate, "trees": self.trees,
+                "leaf_values": [{str(k): v for k, v in m.items()} for m in self.leaf_values]}
+
+    @classmethod
+    def from_dict(cls, d: dict) -> "QuantileBoostModel":
+        return cls(alpha=d["alpha"], init=d["init"], rate=d["rate"], trees=d["trees"],
+                   leaf_values=[{int(k): v for k, v in m.items()} for m in d["leaf_values"]])
 
 
 @dataclass
@@ -86,19 +151,22 @@ class QuantileBoostRegressor:
         previous = None
         for r in range(self.rounds):
             grad = cur.withColumn("_g", F.lit(a) - (F.col("_y") < F.col("_F")).cast("double"))
-            tree = DecisionTreeRegressor(featuresCol="features", labelCol="_g", predictionCol="_p",
-                                         leafCol="_leaf", maxDepth=self.depth, maxBins=self.max_bins,
-                                         seed=self.seed + r).fit(grad)
+            fitted = DecisionTreeRegressor(featuresCol="features", labelCol="_g", maxDepth=self.depth,
+                                           maxBins=self.max_bins, seed=self.seed + r).fit(grad)
             if previous is not None:
                 previous.unpersist()
                 previous = None
-            leafed = tree.transform(cur)
+            tree = parse_tree(fitted.toDebugString)
+            x = vector_to_array(F.col("features"))
+            width = max(QuantileBoostModel(a, 0.0, 0.0, [tree]).width(), 1)
+            leaf = tree_expression(tree, [x[i] for i in range(width)], lambda ordinal: F.lit(ordinal))
+            leafed = cur.withColumn("_leaf", leaf)
             values = {int(row["_leaf"]): float(row["v"]) for row in (
                 leafed.groupBy("_leaf").agg(F.percentile_approx(F.col("_y") - F.col("_F"), a, self.leaf_accuracy)
                                             .alias("v")).collect())
                 if row["v"] is not None}
-            nxt = leafed.select("features", "_y",
-                                (F.col("_F") + F.lit(self.rate) * _lookup(values, F.col("_leaf"))).alias("_F"))
+            step = tree_expression(tree, [x[i] for i in range(width)], lambda o, v=values: F.lit(v.get(o, 0.0)))
+            nxt = cur.select("features", "_y", (F.col("_F") + F.lit(self.rate) * step).alias("_F"))
             if (r + 1) % self.checkpoint_every == 0:
                 nxt = checkpoint(nxt)
                 cur.unpersist()
@@ -107,7 +175,7 @@ class QuantileBoostRegressor:
                 nxt = nxt.persist()
                 previous = cur
             cur = nxt
-            model.trees.append(tree.copy().setLeafCol("").setPredictionCol("prediction"))
+            model.trees.append(tree)
             model.leaf_values.append(values)
         if previous is not None:
             previous.unpersist()

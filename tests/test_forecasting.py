@@ -118,3 +118,23 @@ def test_refresh_confirms_or_retrains(spark, tmp_path, monkeypatch):
     assert again == first and P.model_store(spark, root).serving_record()["path"] == served["path"]
     forced = P.refresh_model_job(spark, d, root, force=True).first()
     assert forced.trained and P.model_store(spark, root).serving_record()["path"] != served["path"]
+
+
+def test_parsed_tree_matches_spark_predictions(spark):
+    import re
+
+    from pyspark.ml.regression import DecisionTreeRegressor
+    from martlens.operators.quantile_boost import parse_tree, tree_expression
+    # Made-up data with three features, one of them sometimes missing (NaN after assembly).
+    df = (spark.range(5000).select((F.rand(1) * 10).alias("a"), (F.rand(2) * 5 - 2).alias("b"),
+                                   F.when(F.rand(3) > 0.1, F.rand(4)).alias("c"))
+          .withColumn("y", F.col("a") * F.col("b") + F.coalesce("c", F.lit(3.0))))
+    complete = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df.dropna())
+    fitted = DecisionTreeRegressor(labelCol="y", maxDepth=6).fit(complete)
+    tree = parse_tree(fitted.toDebugString)
+    predictions = [float(v) for v in re.findall(r"Predict: (\S+)", fitted.toDebugString)]
+    cols = [F.col(c) for c in ("a", "b", "c")]
+    ours = tree_expression(tree, cols, lambda leaf: F.lit(predictions[leaf]))
+    out = fitted.transform(complete).select((F.abs(F.col("prediction") - ours) > 1e-12).alias("bad"))
+    assert complete.count() > 4000 and out.where("bad").count() == 0
+    assert df.select(ours.alias("p")).where(F.col("p").isNull()).count() == 0
