@@ -27,8 +27,8 @@ from martlens.operators.quantile_boost import (
     QuantileBoostRegressor,
     parse_leaf_outputs,
     parse_tree,
-    tree_expression,
 )
+from martlens.operators.tree_scoring import flatten, score_columns
 from martlens.session import checkpoint
 
 
@@ -59,14 +59,19 @@ class DemandModel:
     def is_trained(self) -> bool:
         return self.mean is not None and self.lower is not None and self.upper is not None
 
-    def mean_expression(self, feats: list) -> "F.Column":
-        """The boosted mean as one column: the weighted sum of its trees, each a ``CASE WHEN``."""
-        if not hasattr(self, "_mean_trees"):
-            self._mean_trees = [(w, parse_tree(t.toDebugString), parse_leaf_outputs(t.toDebugString))
-                                for w, t in zip(self.mean.treeWeights, self.mean.trees)]
-        steps = [F.lit(float(w)) * tree_expression(tree, feats, lambda leaf, out=outs: F.lit(out[leaf]))
-                 for w, tree, outs in self._mean_trees]
-        return F.aggregate(F.array(*steps), F.lit(0.0), lambda acc, x: acc + x)
+    def ensembles(self) -> dict:
+        """The three models as flat node arrays, built once per model."""
+        if getattr(self, "_flat", None) is None:
+            mean_trees = [parse_tree(t.toDebugString) for t in self.mean.trees]
+            mean_outputs = [parse_leaf_outputs(t.toDebugString) for t in self.mean.trees]
+            self._flat = {
+                "predicted": flatten(mean_trees, mean_outputs, list(self.mean.treeWeights)),
+                "lower": flatten(self.lower.trees, self.lower.leaf_values, [self.lower.rate] * len(self.lower.trees),
+                                 self.lower.init),
+                "upper": flatten(self.upper.trees, self.upper.leaf_values, [self.upper.rate] * len(self.upper.trees),
+                                 self.upper.init),
+            }
+        return self._flat
 
     def assemble(self, df: DataFrame, out: str = "features") -> DataFrame:
         return VectorAssembler(inputCols=self.features, outputCol=out, handleInvalid="keep").transform(df)
@@ -74,15 +79,14 @@ class DemandModel:
     def raw_predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, ``lower`` and ``upper`` (raw quantile outputs) to feature rows.
 
-        All three models are evaluated as SQL expressions over the feature
-        columns (no UDF, one shallow projection); a missing feature takes the
-        right branch of a split, as Spark ML's split rule does for NaN.
+        All three tree ensembles are scored together in Arrow batches over the
+        feature columns (see :mod:`martlens.operators.tree_scoring`); a missing
+        feature takes the right branch of a split, as Spark ML's rule does.
         """
         if not self.is_trained:
             raise RuntimeError("the model is not trained")
-        feats = [F.col(c).cast("double") for c in self.features]
-        return df.select("*", self.mean_expression(feats).alias("predicted"),
-                         self.lower.expression(feats).alias("lower"), self.upper.expression(feats).alias("upper"))
+        scored = df.withColumn("_scores", score_columns(self.ensembles(), self.features))
+        return scored.select(*df.columns, "_scores.predicted", "_scores.lower", "_scores.upper")
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, ``lower_bound`` and ``upper_bound`` (ordered, floored at 0)."""

@@ -106,12 +106,17 @@ class QuantileBoostModel:
 
     def transform(self, df: DataFrame, features: list[str] | str = "features", output_col: str = "quantile") -> DataFrame:
         """Add the quantile prediction as ``output_col``; ``features`` names columns or one vector column."""
+        from martlens.operators.tree_scoring import flatten, score_columns
+
         if isinstance(features, str):
             x = vector_to_array(F.col(features))
-            cols = [x[i] for i in range(self.width())]
+            names = [f"_qb_x{i}" for i in range(max(self.width(), 1))]
+            df2 = df.select("*", *[x[i].alias(n) for i, n in enumerate(names)])
         else:
-            cols = [F.col(c).cast("double") for c in features]
-        return df.withColumn(output_col, self.expression(cols))
+            names, df2 = list(features), df
+        flat = flatten(self.trees, self.leaf_values, [self.rate] * len(self.trees), self.init)
+        out = df2.withColumn(output_col, score_columns({"q": flat}, names)["q"])
+        return out.drop(*[n for n in names if n.startswith("_qb_x")])
 
     def width(self) -> int:
         def deepest(t):

@@ -1,0 +1,94 @@
+"""Scoring tree ensembles in Arrow batches.
+
+Fitted trees are flattened into node arrays (feature, threshold, left,
+right, output) and evaluated with vectorised numpy inside a pandas UDF: the
+query plan holds one UDF column however many trees a model has, every batch
+of rows walks all trees at once level by level, and Spark spreads the batches
+over the executors.  A missing feature (NULL or NaN) takes the right branch,
+as Spark ML's split rule does.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+@dataclass
+class FlatEnsemble:
+    """Trees as flat node arrays; ``prediction = base + Σ weight_t × output(leaf_t(x))``."""
+    feature: np.ndarray      # split feature per node, -1 for a leaf
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    output: np.ndarray       # leaf output per node (0 for splits)
+    roots: np.ndarray        # root node of each tree
+    weights: np.ndarray
+    depth: int
+    base: float = 0.0
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        n = x.shape[0]
+        rows = np.arange(n)
+        total = np.full(n, self.base, dtype=np.float64)
+        for root, weight in zip(self.roots, self.weights):
+            node = np.full(n, root, dtype=np.int64)
+            for _ in range(self.depth):
+                feat = self.feature[node]
+                split = feat >= 0
+                if not split.any():
+                    break
+                value = x[rows, np.where(split, feat, 0)]
+                nxt = np.where(value <= self.threshold[node], self.left[node], self.right[node])
+                node = np.where(split, nxt, node)
+            total += weight * self.output[node]
+        return total
+
+
+def flatten(trees: list, outputs: list, weights: list[float], base: float = 0.0) -> FlatEnsemble:
+    """Flatten parsed trees (``[feature, threshold, left, right]`` nodes, leaf ordinals) with leaf outputs.
+
+    ``outputs[t]`` maps tree ``t``'s leaf ordinal to its output (list or dict).
+    """
+    feature, threshold, left, right, output, roots = [], [], [], [], [], []
+    depth = 0
+
+    def add(node, out, level):
+        nonlocal depth
+        depth = max(depth, level)
+        idx = len(feature)
+        feature.append(-1)
+        threshold.append(0.0)
+        left.append(idx)
+        right.append(idx)
+        if not isinstance(node, list):
+            output.append(float(out[node]) if isinstance(out, list) else float(out.get(node, 0.0)))
+            return idx
+        output.append(0.0)
+        feature[idx], threshold[idx] = int(node[0]), float(node[1])
+        left[idx] = add(node[2], out, level + 1)
+        right[idx] = add(node[3], out, level + 1)
+        return idx
+
+    for tree, out in zip(trees, outputs):
+        roots.append(add(tree, out, 0))
+    return FlatEnsemble(np.array(feature, dtype=np.int64), np.array(threshold, dtype=np.float64),
+                        np.array(left, dtype=np.int64), np.array(right, dtype=np.int64),
+                        np.array(output, dtype=np.float64), np.array(roots, dtype=np.int64),
+                        np.array(weights, dtype=np.float64), depth, float(base))
+
+
+def score_columns(ensembles: dict[str, FlatEnsemble], features: list[str]) -> Column:
+    """One struct column with a field per ensemble, scored over the named feature columns."""
+    schema = ", ".join(f"{name} double" for name in ensembles)
+
+    @F.pandas_udf(schema)
+    def score(*cols: pd.Series) -> pd.DataFrame:
+        x = np.column_stack([c.astype("float64").to_numpy(na_value=np.nan) for c in cols])
+        return pd.DataFrame({name: e.predict(x) for name, e in ensembles.items()})
+
+    return score(*[F.col(c).cast("double") for c in features])
