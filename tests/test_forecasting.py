@@ -138,3 +138,18 @@ def test_parsed_tree_matches_spark_predictions(spark):
     out = fitted.transform(complete).select((F.abs(F.col("prediction") - ours) > 1e-12).alias("bad"))
     assert complete.count() > 4000 and out.where("bad").count() == 0
     assert df.select(ours.alias("p")).where(F.col("p").isNull()).count() == 0
+
+
+def test_flat_ensemble_matches_spark_gbt(spark):
+    from pyspark.ml.regression import GBTRegressor
+    from martlens.operators.quantile_boost import parse_leaf_outputs, parse_tree
+    from martlens.operators.tree_scoring import flatten, score_columns
+    # Made-up data; the flattened ensemble must reproduce Spark ML's predictions.
+    df = (spark.range(4000).select((F.rand(5) * 10).alias("a"), (F.rand(6) * 3).alias("b"))
+          .withColumn("y", F.sin("a") * F.col("b") + F.col("a")))
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    gbt = GBTRegressor(labelCol="y", maxIter=8, maxDepth=4, seed=1).fit(data)
+    flat = flatten([parse_tree(t.toDebugString) for t in gbt.trees],
+                   [parse_leaf_outputs(t.toDebugString) for t in gbt.trees], list(gbt.treeWeights))
+    out = gbt.transform(data).withColumn("ours", score_columns({"p": flat}, ["a", "b"])["p"])
+    assert out.where(F.abs(F.col("prediction") - F.col("ours")) > 1e-9).count() == 0
