@@ -24,7 +24,9 @@ from martlens.sources.tables import read_table
 
 #: Pattern that splits a text into pre-tokens: contractions, words, numbers, marks and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bits of a rank that choose within a word of the bitmap; the others choose the word.
 WORD_BITS = 8
+LOW_BITS = (1 << WORD_BITS) - 1
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -48,56 +50,57 @@ class ByteBPE:
 
     def merge(self, token: bytes) -> list[int]:
         """Ids of one pre-token."""
-        ranks, n = self.ranks, len(token)
-        if token in ranks:
-            return [ranks[token]]
-        after, before = list(range(1, n + 2)), list(range(-1, n))  # linked list of parts, by start
-        waiting = [-1] * n  # rank of the pair that starts here
+        rank_of, n = self.ranks.get, len(token)
+        if token in self.ranks:
+            return [self.ranks[token]]
+        after, before = list(range(1, n + 2)), list(range(-1, n + 1))  # linked list of parts, by start
+        waiting = [rank_of(token[i:i + 2], -1) for i in range(n - 1)]  # rank of the pair that starts here
+        waiting += [-1, -1]
         buckets: dict[int, list[int]] = {}
-        summary, words = 0, [0] * ((len(ranks) >> WORD_BITS) + 2)
-        mask = (1 << WORD_BITS) - 1
-
-        def wait(i: int) -> int:
-            """Queue the pair starting at ``i``; gives the summary bit to set."""
-            second = after[i]
-            rank = ranks.get(token[i:after[second]], -1) if second < n else -1
-            waiting[i] = rank
-            if rank < 0:
-                return 0
-            bucket = buckets.get(rank)
-            if bucket:
-                heappush(bucket, i)
-            else:
-                buckets[rank] = [i]
-                words[rank >> WORD_BITS] |= 1 << (rank & mask)
-            return 1 << (rank >> WORD_BITS)
-
-        for i in range(n - 1):
-            summary |= wait(i)
+        summary, words = 0, {}  # of the bitmap: which words have bits, and the words
+        for i, rank in enumerate(waiting):
+            if rank >= 0:
+                if rank in buckets:
+                    buckets[rank].append(i)  # rising positions are a heap
+                else:
+                    buckets[rank] = [i]
+                    high = rank >> WORD_BITS
+                    words[high] = words.get(high, 0) | 1 << (rank & LOW_BITS)
+                    summary |= 1 << high
         while summary:
             high = (summary & -summary).bit_length() - 1
             word = words[high]
-            if not word:
-                summary &= summary - 1
-                continue
             rank = high << WORD_BITS | (word & -word).bit_length() - 1
             bucket = buckets[rank]
-            i = heappop(bucket)
+            start = heappop(bucket)
             if not bucket:
-                words[high] = word & (word - 1)
-            if waiting[i] != rank:
+                del buckets[rank]
+                words[high] = word = word & (word - 1)
+                if not word:
+                    summary &= summary - 1
+            if waiting[start] != rank:
                 continue  # outdated by an earlier merge
-            gone = after[i]
-            after[i] = after[gone]
+            gone = after[start]
             waiting[gone] = -1
-            if after[i] <= n:
-                before[after[i]] = i
-            summary |= wait(i)
-            if before[i] >= 0:
-                summary |= wait(before[i])
+            after[start] = end = after[gone]
+            before[end] = start
+            for i in (start, before[start]):
+                if i < 0:
+                    continue
+                second = after[i]
+                waiting[i] = rank = rank_of(token[i:after[second]], -1) if second < n else -1
+                if rank < 0:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    high = rank >> WORD_BITS
+                    words[high] = words.get(high, 0) | 1 << (rank & LOW_BITS)
+                    summary |= 1 << high
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[token[i:after[i]]])
+            ids.append(self.ranks[token[i:after[i]]])
             i = after[i]
         return ids
 
