@@ -77,7 +77,8 @@ class WindowNetwork:
         for i in range(0, len(places), STEP):
             at = places[i:i + STEP]
             logs[i:i + STEP] = self.predict(flat, at)[1][np.arange(len(at)), flat[at]]
-        return sizes, np.bincount(np.repeat(np.arange(len(texts)), sizes), weights=logs, minlength=len(texts))
+        sums = np.bincount(np.repeat(np.arange(len(texts)), sizes), weights=logs, minlength=len(texts))
+        return sizes, sums.astype(float)  # without any word, bincount counts in integers
 
     def train(self, texts: list[str | None], rng: np.random.Generator, share: float, rate: float, batch: int = 256) -> int:
         """Go once over a random share of the words; gives their number."""
