@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # Accepted forms of a sale day, tried in this order after trimming.
 SALE_TIME_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy")
+WHITE_SPACE = " \t\n\r\x0b\x0c\xa0"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +23,7 @@ def _col(c: str | Column) -> Column:
 
 def sale_time(c: str | Column = "DateKey") -> Column:
     """Lenient read: trimmed text in any accepted form, else NULL (impossible days too)."""
-    text = F.trim(_col(c))
+    text = F.trim(_col(c), F.lit(WHITE_SPACE))
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in SALE_TIME_FORMATS])
 
 
@@ -31,6 +32,12 @@ def strict_day(c: str | Column = "DateKey") -> Column:
     return F.try_to_timestamp(_col(c), F.lit("yyyy-MM-dd"))
 
 
+def required_day(c: str | Column = "DateKey") -> Column:
+    """Strict read that fails the job on text that is not a real ``yyyy-MM-dd`` day; NULL stays NULL."""
+    bad = _col(c).isNotNull() & strict_day(c).isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a day: "), _col(c))).cast("timestamp")).otherwise(strict_day(c))
+
+
 def sale_day(c: str | Column = "DateKey") -> Column:
     """Calendar day of the lenient sale time."""
     return F.to_date(sale_time(c))

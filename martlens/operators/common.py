@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that joins broadcast without question; larger
-# ones are left to the optimizer (sort-merge join, or a runtime broadcast when
-# adaptive execution sees they are small after all).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    Meant for dimension tables and small aggregates; the count reads Parquet
-    footers only when ``df`` is a plain scan.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def dsum(c: str) -> Column:
     """Double sum, NULLs skipped, 0.0 when all NULL or empty."""
@@ -29,12 +15,13 @@ def dense_grid(cells: DataFrame, row_key: str, col_key: str, value: str, fill=0.
     """Complete ``cells`` (one row per row_key × col_key present) to the full grid.
 
     Every row key gets every column key that occurs anywhere, ``fill`` in the
-    holes.  Each row key's cells become one map; the set of column keys is
+    holes, also where all its own column keys are null.  Each row key's cells become one map; the set of column keys is
     gathered over the row keys, so the row keys must be a small, bounded set
     (a top-k list or a fixed dimension) and no cross join is needed.
     """
     per_row = cells.groupBy(row_key).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(col_key), F.col(value)))).alias("_cells"))
+        F.map_from_entries(F.collect_list(F.when(F.col(col_key).isNotNull(), F.struct(F.col(col_key), F.col(value)))))
+        .alias("_cells"))
     everyone = Window.partitionBy(F.lit(0))
     all_keys = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")).over(everyone))))
     return (per_row

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.dates import in_range, sale_time
-from martlens.operators.common import broadcast_if_small
 from martlens.sources.registry import TableEntry
 
 
@@ -47,7 +46,7 @@ def validate_sales(rows: DataFrame, products: DataFrame) -> tuple[DataFrame, Dat
     failing ``reason``: null_key, bad_date, null_product, unknown_product,
     null_amount.  Clean rows pass unchanged.
     """
-    known = broadcast_if_small(products.select(F.col("ProductKey").alias("_pk"), F.lit(True).alias("_known"))
+    known = (products.select(F.col("ProductKey").alias("_pk"), F.lit(True).alias("_known"))
                                .where(F.col("_pk").isNotNull()).distinct())
     checked = rows.join(known, rows["ProductKey"] == known["_pk"], "left")
     reason = (F.when(F.col("SalesKey").isNull(), "null_key")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions.dates import in_range, quarter_label, sale_time
 from martlens.functions.text import category_name, money_text, whole_dollar_text
-from martlens.operators.common import broadcast_if_small, dense_grid, dsum, one_row, wide
+from martlens.operators.common import dense_grid, dsum, one_row, wide
 
 
 def _in_range(df: DataFrame, start, end) -> DataFrame:
@@ -64,14 +64,14 @@ def _location_cells(online: DataFrame, customers: DataFrame, geography: DataFram
                     .groupBy("CustomerKey", quarter_label(sale_time("DateKey")).alias("quarter"))
                     .agg(F.sum("SalesAmount").alias("revenue")))
     cust = customers.select("CustomerKey", "GeographyKey").where(F.col("GeographyKey").isNotNull())
-    geo = broadcast_if_small(geography.select("GeographyKey", F.col("RegionCountryName").alias("country")))
+    geo = geography.select("GeographyKey", F.col("RegionCountryName").alias("country"))
     return (per_customer.join(cust, "CustomerKey").join(geo, "GeographyKey")
             .groupBy("country", "quarter").agg(F.sum("revenue").alias("revenue")))
 
 
-def sales_by_location(online: DataFrame, customers: DataFrame, geography: DataFrame,
+def _top_cells(online: DataFrame, customers: DataFrame, geography: DataFrame,
                       start=None, end=None, k: int = 5) -> DataFrame:
-    """Online revenue by customer country and quarter for the top-k countries of the range.
+    """Cells of the top-k countries, with a NULL quarter for revenue without a sale time.
 
     The facts are aggregated once to (country, quarter) cells; the countries
     are ranked over those cells (a few hundred rows at most), so the fact
@@ -81,14 +81,19 @@ def sales_by_location(online: DataFrame, customers: DataFrame, geography: DataFr
     total = F.coalesce(F.sum("revenue").over(Window.partitionBy("country")), F.lit(0.0))
     ranked = cells.withColumn("_total", total).withColumn(
         "_rank", F.dense_rank().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("_total"), F.asc("country"))))
-    return (ranked.where((F.col("_rank") <= k) & F.col("quarter").isNotNull())
-            .select("country", "quarter", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
+    return ranked.where(F.col("_rank") <= k).select("country", "quarter", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+def sales_by_location(online: DataFrame, customers: DataFrame, geography: DataFrame,
+                      start=None, end=None, k: int = 5) -> DataFrame:
+    """Online revenue by customer country and quarter for the top-k countries of the range."""
+    return _top_cells(online, customers, geography, start, end, k).where(F.col("quarter").isNotNull())
 
 
 def sales_by_location_dense(online: DataFrame, customers: DataFrame, geography: DataFrame,
                             start=None, end=None, k: int = 5) -> DataFrame:
     """The location report as a full grid of top countries × quarters, 0 in holes, plus dollar text."""
-    long = sales_by_location(online, customers, geography, start, end, k)
+    long = _top_cells(online, customers, geography, start, end, k)
     grid = dense_grid(long, "country", "quarter", "revenue", 0.0)
     return grid.select("country", "quarter", F.col("revenue").cast("double"),
                        whole_dollar_text(F.col("revenue")).alias("revenue_text"))
@@ -134,7 +139,7 @@ def trending_products(combined: DataFrame, products: DataFrame, start=None, end=
     """The k product names with the most units sold; equal names merge, ties by name."""
     per_key = (_in_range(combined.select("ProductKey", "SalesQuantity", "DateKey"), start, end)
                .groupBy("ProductKey").agg(F.sum("SalesQuantity").alias("qty")))
-    names = broadcast_if_small(products.select("ProductKey", F.col("ProductName").alias("name")))
+    names = products.select("ProductKey", F.col("ProductName").alias("name"))
     by_name = (per_key.join(names, "ProductKey").where(F.col("name").isNotNull())
                .groupBy("name").agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("qty")))
     top = by_name.orderBy(F.desc("qty"), F.asc("name")).limit(k)
@@ -147,10 +152,10 @@ def promotion_impact(combined: DataFrame, promotions: DataFrame, products: DataF
     """Revenue by promotion name × product category as a full grid, 0 in empty cells."""
     per_key = (_in_range(combined.select("PromotionKey", "ProductKey", "SalesAmount", "DateKey"), start, end)
                .groupBy("PromotionKey", "ProductKey").agg(F.sum("SalesAmount").alias("revenue")))
-    promo = broadcast_if_small(promotions.select("PromotionKey", F.col("PromotionName").alias("promotion")))
-    prod = broadcast_if_small(products.select("ProductKey", "ProductSubcategoryKey"))
-    sub = broadcast_if_small(subcategories.select("ProductSubcategoryKey",
-                                                  F.col("ProductCategoryKey").cast("long").alias("category_key")))
+    promo = promotions.select("PromotionKey", F.col("PromotionName").alias("promotion"))
+    prod = products.select("ProductKey", "ProductSubcategoryKey")
+    sub = subcategories.select("ProductSubcategoryKey",
+                                                  F.col("ProductCategoryKey").cast("long").alias("category_key"))
     cells = (per_key.join(promo, "PromotionKey").join(prod, "ProductKey").join(sub, "ProductSubcategoryKey")
              .where(F.col("category_key").isNotNull())
              .groupBy("promotion", "category_key").agg(dsum("revenue").alias("revenue")))
@@ -194,7 +199,7 @@ def store_leaderboard(store: DataFrame, stores: DataFrame, year: int, target: fl
     totals = (store.select("StoreKey", "SalesAmount", sale_time("DateKey").alias("t"))
               .where((F.year("t") == int(year)) & F.col("StoreKey").isNotNull())
               .groupBy("StoreKey").agg(dsum("SalesAmount").alias("total")))
-    names = broadcast_if_small(stores.select("StoreKey", F.col("StoreName").alias("store_name")))
+    names = stores.select("StoreKey", F.col("StoreName").alias("store_name"))
     everyone = Window.partitionBy(F.lit(0))
     return (totals.join(names, "StoreKey", "left")
             .select("StoreKey", "store_name", "total",

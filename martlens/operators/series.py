@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.functions.dates import sale_time
-from martlens.operators.common import broadcast_if_small
 
 DAILY_COLUMNS = ["DateKey", "ProductKey", "ProductName", "SalesQuantity", "SalesAmount", "UnitPrice",
                  "DiscountAmount"]
@@ -31,9 +30,9 @@ def prepare_sales(fact: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
     timed = fact.withColumn("_t", sale_time("DateKey"))
     bad = F.col("_t").isNull() | F.col("ProductKey").isNull()
     rejects = timed.where(bad).drop("_t")
-    dim = broadcast_if_small(products.select(
+    dim = products.select(
         "ProductKey", F.col("ProductName").alias("_name"), F.col("UnitPrice").alias("_price"),
-        F.lit(True).alias("_known")))
+        F.lit(True).alias("_known"))
     rows = (timed.where(~bad).join(dim, "ProductKey", "left")
             .select(F.col("SalesKey").cast("long"), F.to_date("_t").alias("DateKey"), F.col("ProductKey").cast("long"),
                     F.when(F.col("_known"), F.col("_name"))

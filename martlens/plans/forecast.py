@@ -143,21 +143,14 @@ def recursive_forecast_job(spark: SparkSession, tables_dir: str, days: int = 7,
     return FC.recursive_forecast(model, S.fill_missing_dates(daily), S.eligible_series(daily), days)
 
 
-def refresh_model_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                      force: bool = False) -> DataFrame:
+def refresh_model_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the series from the current tables, retrain, save, then put the new model in service.
 
-    The fingerprint of the current input files decides: when the model in
-    service was trained on exactly these files with these settings, seeded
-    training would reproduce it, so it is confirmed instead of retrained
-    (``force=True`` retrains anyway).  A failed training leaves the model in
+    A failed training leaves the model in
     service untouched and raises.
     """
-    params, share = FC.TrainParams(), 0.8
     store = model_store(spark, store_root)
-    record = store.serving_record()
-    if force or record is None or record.get("fingerprint") != _fingerprint(spark, tables_dir, params, share):
-        _, _, record = train_global(spark, tables_dir, params, share, store_root)
+    _, _, record = train_global(spark, tables_dir, FC.TrainParams(), 0.8, store_root)
     served = store.serving_record()
     model = store.load(record)
     trained = served is not None and served["path"] == record["path"] and model.is_trained

@@ -1,10 +1,9 @@
 """Table-maintenance jobs on managed (versioned) tables.
 
-The managed tables live under a store folder (by default inside the
-cluster's shared checkpoint folder).  A job that starts from a delivered
-table first registers it as the newest version of its managed table —
-without copying — then backs that version up, changes it, and commits the
-result as a new version.
+The managed tables live under a store folder: the one given, whose tables keep
+their changes from job to job, or a new one for the run inside the cluster's
+shared checkpoint folder.  A table's first job copies the delivery in as its first
+version, so backups never depend on a file that the next delivery replaces.
 """
 
 from __future__ import annotations
@@ -15,22 +14,23 @@ from pyspark.sql import functions as F
 from martlens.functions.dates import sale_time
 from martlens.operators import maintenance as M
 from martlens.plans.sqlparts import in_range, sale_time as sql_time
-from martlens.session import run_folder, work_dir
+from martlens.session import run_folder
 from martlens.sources.registry import Registry, apply_types, default_registry
 from martlens.sources.store import TableStore
-from martlens.sources.tables import read_table, table_path
+from martlens.sources.tables import read_table
 
 
 def store_for(spark: SparkSession, table: str, store_root: str | None = None) -> TableStore:
-    root = store_root or work_dir(spark, "martlens-store")
+    root = store_root or run_folder(spark, "store")
     return TableStore(spark, f"{root.rstrip('/')}/{table}", table)
 
 
 def managed_from_delivery(spark: SparkSession, tables_dir: str, table: str,
                           store_root: str | None = None) -> TableStore:
-    """The managed table, with the delivered table of ``tables_dir`` as its newest version."""
+    """The managed table; a new one starts with a copy of the delivered table of ``tables_dir``."""
     store = store_for(spark, table, store_root)
-    store.adopt(table_path(tables_dir, table), reason="delivery")
+    if store.current() is None:
+        store.write(read_table(spark, tables_dir, table), reason="delivery")
     return store
 
 
@@ -49,8 +49,9 @@ def load_store_sales_job(spark: SparkSession, tables_dir: str, store_root: str |
     The managed version is partitioned by nothing and keyed by SalesKey; a
     rerun on the same input writes an identical version.
     """
-    store = store_for(spark, "FactSales", store_root)
-    store.write(load_sales(read_table(spark, tables_dir, "fact_store_sales")), reason="load",
+    store = store_for(spark, "fact_store_sales", store_root)
+    raw = read_table(spark, tables_dir, "fact_store_sales", schema=default_registry()["FactSales"].schema(raw_dates=True))
+    store.write(load_sales(raw), reason="load",
                 info={"unique_keys": ["SalesKey"]})
     return store.read()
 

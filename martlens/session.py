@@ -83,14 +83,12 @@ def is_local_fs(path: str) -> bool:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path holds something Spark can read (any file system)."""
+    """Whether a path exists, on any file system; a failing file system raises instead of reading as absent."""
     if is_local_fs(path):
         return os.path.exists(local_path(path))
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()).exists(target)
 
 
 def checkpoint(df):

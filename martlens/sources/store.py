@@ -2,14 +2,13 @@
 
 A managed table lives under one root folder::
 
-    root/v=000001/ ...      data of version 1 (Parquet, never changed once committed)
+    root/v=000001-.../      data of version 1 (Parquet, never changed once committed)
     root/_log/000001/       one JSON record committing version 1
 
 Readers take the newest committed record, so switching to a new version is
-the single commit of its log record (written through Spark's output
-committer, visible whole or not at all).  A job stopped while writing data
-leaves an uncommitted folder that readers never see; the rerun rewrites it
-under the same number and commits.  Backups are log records naming an older
+the single commit of its log record.  Of two writers that work at once, the
+second fails to create its record and changes nothing.  A job stopped while
+writing data leaves an uncommitted folder that readers never see.  Backups are log records naming an older
 version with a time and a reason; versions are immutable, so a backup copies
 nothing — which matters when a table is many terabytes.
 """
@@ -18,9 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martlens.session import exists
 
@@ -53,8 +52,12 @@ class TableStore:
         entries = self.log()
         record = {**record, "seq": (entries[-1]["seq"] + 1) if entries else 1,
                   "time": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")}
-        (self.spark.createDataFrame([(json.dumps(record),)], "entry string").coalesce(1)
-         .write.mode("overwrite").text(f"{self.root}/_log/{record['seq']:06d}"))
+        context = self.spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_log/{record['seq']:06d}/entry.txt")
+        # Creating the file fails if another writer took this number first.
+        out = target.getFileSystem(context._jsc.hadoopConfiguration()).create(target, False)
+        out.write(bytearray(json.dumps(record).encode()))
+        out.close()
         return record
 
     # -- versions ------------------------------------------------------------
@@ -82,7 +85,7 @@ class TableStore:
               info: dict | None = None) -> dict:
         """Write ``df`` as a new version and switch readers to it; returns the commit record."""
         version = self._next_version()
-        path = f"{self.root}/v={version:06d}"
+        path = f"{self.root}/v={version:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -109,7 +112,3 @@ class TableStore:
                 for e in self.log()]
         return self.spark.createDataFrame(rows, "seq long, kind string, version long, reason string, "
                                                 "time string, path string, rows long")
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from martlens.functions.dates import quarter_label, sale_time
 from martlens.operators import maintenance as M
-from martlens.operators.common import broadcast_if_small
 from martlens.operators.series import DAILY_COLUMNS
 from martlens.plans.sqlparts import quarter, sale_time as sql_time
 from martlens.session import exists, run_folder
@@ -41,15 +40,25 @@ def _run(stream_writer, checkpoint: str):
 
 # -- upsert ------------------------------------------------------------------
 
-def merge_batch(store: TableStore, batch: DataFrame, epoch: int, keys=("SalesKey",), order_col="UpdateDate",
+def stream_id(batch: DataFrame) -> str:
+    """Identity of the running stream, kept in its checkpoint folder: a new checkpoint starts a new stream."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
+def applied(store: TableStore, stream: str, epoch: int) -> bool:
+    """Whether the table already holds this micro-batch of this stream."""
+    return any((e.get("stream"), e.get("epoch")) == (stream, epoch) for e in store.log() if e["kind"] == "write")
+
+
+def merge_batch(store: TableStore, batch: DataFrame, epoch: int, stream: str = "", keys=("SalesKey",), order_col="UpdateDate",
                 marker_col="ETLLoadID") -> None:
-    """Merge one micro-batch into the managed table, once per micro-batch id.
+    """Merge one micro-batch into the managed table, once per stream and micro-batch id.
 
     Rows carrying ``marker_col`` came from a batch and beat table rows with
     the same stamp, whatever micro-batch brought them, so the result does not
     depend on how the stream was split.
     """
-    if any(e.get("epoch") == epoch for e in store.log() if e["kind"] == "write"):
+    if applied(store, stream, epoch):
         return
     current = store.read()
     for c in batch.columns:
@@ -58,12 +67,12 @@ def merge_batch(store: TableStore, batch: DataFrame, epoch: int, keys=("SalesKey
     cols = current.columns
     both = current.unionByName(batch.select(*[c for c in cols if c in batch.columns]), allowMissingColumns=True)
     merged = M.keep_latest(both, list(keys), [F.col(order_col), F.col(marker_col).isNotNull()])
-    store.write(merged.select(*cols), reason="stream-upsert", info={"epoch": epoch})
+    store.write(merged.select(*cols), reason="stream-upsert", info={"stream": stream, "epoch": epoch})
 
 
 def stream_upsert(spark: SparkSession, store: TableStore, stream: DataFrame, checkpoint: str) -> DataFrame:
     """Apply a stream of incoming rows to a managed table as keyed upserts."""
-    _run(stream.writeStream.foreachBatch(lambda df, epoch: merge_batch(store, df, epoch)), checkpoint)
+    _run(stream.writeStream.foreachBatch(lambda df, epoch: merge_batch(store, df, epoch, stream_id(df))), checkpoint)
     return store.read()
 
 
@@ -101,14 +110,15 @@ def _keyed_table_sink(work: str, keys: list[str]):
     """foreachBatch sink that replaces the rows of updated keys in a versioned table."""
     def each(df, epoch):
         store = TableStore(df.sparkSession, f"{work}/table", "result")
-        if any(e.get("epoch") == epoch for e in store.log() if e["kind"] == "write"):
+        info = {"stream": stream_id(df), "epoch": epoch}
+        if applied(store, **info):
             return
         if store.current() is None:
-            store.write(df, reason="stream", info={"epoch": epoch})
+            store.write(df, reason="stream", info=info)
             return
         old = store.read()
         kept = old.join(df.select(*keys), [old[k].eqNullSafe(df[k]) for k in keys], "left_anti")
-        store.write(kept.unionByName(df), reason="stream", info={"epoch": epoch})
+        store.write(kept.unionByName(df), reason="stream", info=info)
     return each
 
 
@@ -126,7 +136,7 @@ def stream_daily_sales_job(spark: SparkSession, tables_dir: str, work: str | Non
     lines = file_stream(spark, tables_dir, "fact_store_sales")
     prepared = (lines.withColumn("_t", sale_time("DateKey"))
                 .where(F.col("_t").isNotNull() & F.col("ProductKey").isNotNull())
-                .join(broadcast_if_small(products), "ProductKey", "left")
+                .join(products, "ProductKey", "left")
                 .select(F.to_date("_t").alias("DateKey"), "ProductKey",
                         F.when(F.col("_known"), F.col("_name"))
                         .otherwise(F.concat(F.lit("Unknown Product "), F.col("ProductKey").cast("string")))
@@ -153,7 +163,7 @@ def stream_location_revenue_job(spark: SparkSession, tables_dir: str, work: str
     lines = file_stream(spark, tables_dir, "fact_online_sales")
     counted = (lines.select("CustomerKey", "SalesAmount", sale_time("DateKey").alias("_t"))
                .where(F.col("_t").isNotNull())
-               .join(customers, "CustomerKey").join(broadcast_if_small(geo), "GeographyKey"))
+               .join(customers, "CustomerKey").join(geo, "GeographyKey"))
     agg = counted.groupBy("country", quarter_label(F.col("_t")).alias("quarter")).agg(
         F.sum("SalesAmount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
     _run(agg.writeStream.outputMode("update").foreachBatch(_keyed_table_sink(work, ["country", "quarter"])),
@@ -167,7 +177,7 @@ def stream_trending_products_job(spark: SparkSession, tables_dir: str, k: int =
     work = work or run_folder(spark, "stream-trending")
     names = read_table(spark, tables_dir, "dim_product").select("ProductKey", F.col("ProductName").alias("name"))
     lines = file_stream(spark, tables_dir, "fact_online_sales")
-    per_name = (lines.select("ProductKey", "SalesQuantity").join(broadcast_if_small(names), "ProductKey")
+    per_name = (lines.select("ProductKey", "SalesQuantity").join(names, "ProductKey")
                 .where(F.col("name").isNotNull())
                 .groupBy("name").agg(F.sum("SalesQuantity").cast("long").alias("qty")))
     _run(per_name.writeStream.outputMode("update").foreachBatch(_keyed_table_sink(work, ["name"])),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, rows_of_duck, rows_of_spark, tables_dir
+from result_checks import assert_matches_sql, rows_of_duck, rows_of_spark, tables_dir
 from martlens.plans import customers as C
 
 FOLDERS = ["sf0.001", "odd"]

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_matches_sql, assert_matches_sql_keyed, rows_of_duck, tables_dir
+from result_checks import assert_matches_sql, assert_matches_sql_keyed, rows_of_duck, tables_dir
 from martlens.plans import demand as D
 
 FOLDERS = ["sf0.001", "odd"]

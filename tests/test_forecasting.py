@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from result_checks import tables_dir
 from martlens.operators import forecasting as FC
 from martlens.operators.quantile_boost import QuantileBoostRegressor
 from martlens.plans import forecast as P
@@ -107,7 +107,7 @@ def test_product_model_and_split(spark):
         P.train_product(spark, d, 9999, SMALL)
 
 
-def test_refresh_confirms_or_retrains(spark, tmp_path, monkeypatch):
+def test_refresh_always_retrains(spark, tmp_path, monkeypatch):
     d = tables_dir("sf0.001")
     root = str(tmp_path / "models")
     monkeypatch.setattr(FC, "TrainParams", lambda: SMALL)
@@ -115,9 +115,7 @@ def test_refresh_confirms_or_retrains(spark, tmp_path, monkeypatch):
     assert first.trained and first.train_rows > 0 and first.products > 0
     served = P.model_store(spark, root).serving_record()
     again = P.refresh_model_job(spark, d, root).first()
-    assert again == first and P.model_store(spark, root).serving_record()["path"] == served["path"]
-    forced = P.refresh_model_job(spark, d, root, force=True).first()
-    assert forced.trained and P.model_store(spark, root).serving_record()["path"] != served["path"]
+    assert again == first and P.model_store(spark, root).serving_record()["path"] != served["path"]
 
 
 def test_parsed_tree_matches_spark_predictions(spark):

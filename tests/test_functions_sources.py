@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -81,3 +83,21 @@ def test_feature_columns(spark):
                                "ProductKey long, ProductName string, UnitPrice_lag_7 double, month int, DateKey date")
     assert feature_columns(df) == ["UnitPrice_lag_7", "month"]
     assert len(feature_names()) == 21
+
+
+def test_sale_days_with_white_space_and_strict_days(spark):
+    from martlens.functions.dates import required_day, sale_time
+
+    rows = spark.createDataFrame([("\t2008-01-02\n",), (" 1/3/2008 ",)], "DateKey string")
+    assert [str(r[0])[:10] for r in rows.select(sale_time()).collect()] == ["2008-01-02", "2008-01-03"]
+    good = spark.createDataFrame([("2008-01-02",), (None,)], "DateKey string")
+    assert good.select(required_day()).collect()[1][0] is None
+    with pytest.raises(Exception, match="not a day"):
+        rows.select(required_day()).collect()
+
+
+def test_failing_storage_is_not_an_absent_table(spark):
+    from martlens.session import exists
+
+    with pytest.raises(Exception):
+        exists(spark, "unknownscheme://store/table.parquet")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_matches_sql_keyed, tables_dir
+from result_checks import assert_matches_sql, assert_matches_sql_keyed, tables_dir
 from martlens.operators import maintenance as M
 from martlens.plans import maintenance as P
 from martlens.sources.registry import default_registry
@@ -27,7 +27,7 @@ def test_load_store_sales(spark, duck_factory, folder, store_root):
     assert_matches_sql_keyed(loaded, con, P.LOADED_SALES_SQL, ["SalesKey"])
     again = P.load_store_sales_job(spark, d, store_root)
     assert again.exceptAll(loaded).count() == 0 and loaded.exceptAll(again).count() == 0
-    store = P.store_for(spark, "FactSales", store_root)
+    store = P.store_for(spark, "fact_store_sales", store_root)
     assert [e["version"] for e in store.log()] == [1, 2]
 
 
@@ -62,7 +62,7 @@ def test_upsert(spark, duck_factory, folder, store_root):
     merged = P.upsert_store_sales_job(spark, d, store_root)
     assert_matches_sql_keyed(merged, con, P.UPSERTED_SALES_SQL, ["SalesKey"])
     store = P.store_for(spark, "fact_store_sales", store_root)
-    assert [e["kind"] for e in store.log()] == ["adopt", "backup", "write"]
+    assert [e["kind"] for e in store.log()] == ["write", "backup", "write"]
     assert store.backups()[0]["backup_name"].startswith("fact_store_sales_backup_")
     # Merging the same batch again changes nothing, on both merge paths.
     batch = spark.read.parquet(f"{d}/store_sales_batch.parquet")
@@ -89,15 +89,15 @@ def test_upsert_odd_rows(spark):
 def test_purges(spark, duck_factory, folder, store_root):
     d = tables_dir(folder)
     con = duck_factory(d)
-    assert_matches_sql(P.purge_sales_by_date_job(spark, d, store_root=store_root), con, P.purged_sales_sql())
-    assert_matches_sql(P.purge_sales_by_date_job(spark, d, None, "2007-06-30", store_root=store_root), con,
+    assert_matches_sql(P.purge_sales_by_date_job(spark, d, store_root=f"{store_root}1"), con, P.purged_sales_sql())
+    assert_matches_sql(P.purge_sales_by_date_job(spark, d, None, "2007-06-30", store_root=f"{store_root}2"), con,
                        P.purged_sales_sql(None, "2007-06-30"))
-    assert_matches_sql(P.purge_products_by_brand_job(spark, d, store_root=store_root), con, P.purged_products_sql())
-    assert_matches_sql(P.purge_table_job(spark, d, store_root=store_root), con, P.purge_counts_sql())
+    assert_matches_sql(P.purge_products_by_brand_job(spark, d, store_root=f"{store_root}3"), con, P.purged_products_sql())
+    assert_matches_sql(P.purge_table_job(spark, d, store_root=f"{store_root}4"), con, P.purge_counts_sql())
     assert_matches_sql(P.list_brands_job(spark, d), con, P.BRANDS_SQL)
     with pytest.raises(ValueError, match="allow_all"):
-        P.purge_sales_by_date_job(spark, d, None, None, store_root=store_root)
-    assert P.purge_sales_by_date_job(spark, d, None, None, allow_all=True, store_root=store_root).count() == 0
+        P.purge_sales_by_date_job(spark, d, None, None, store_root=f"{store_root}5")
+    assert P.purge_sales_by_date_job(spark, d, None, None, allow_all=True, store_root=f"{store_root}6").count() == 0
 
 
 def test_purge_edges(spark):
@@ -130,7 +130,7 @@ def test_store_versions_and_rerun(spark, tmp_path):
 
 def test_ingest_into_loaded_table_is_incremental(spark, duck_factory, store_root):
     d = tables_dir("sf0.001")
-    store = P.store_for(spark, "FactSales", store_root)
+    store = P.store_for(spark, "fact_store_sales", store_root)
     P.load_store_sales_job(spark, d, store_root)
     batch = P.load_sales(spark.read.parquet(f"{d}/store_sales_batch.parquet").drop("ETLLoadID"))
     record, rows = P.ingest(store, batch, ["SalesKey"])
@@ -139,3 +139,26 @@ def test_ingest_into_loaded_table_is_incremental(spark, duck_factory, store_root
                          .unionByName(batch), ["SalesKey"], ["UpdateDate"])
     assert store.read().select(full.columns).exceptAll(full).count() == 0
     assert store.read().select("SalesKey").distinct().count() == rows
+
+
+def test_changes_build_on_each_other(spark, tmp_path):
+    root, tables = str(tmp_path / "store"), tables_dir("sf0.001")
+    upserted = P.upsert_store_sales_job(spark, tables, store_root=root)
+    batch = set(r[0] for r in upserted.join(spark.read.parquet(f"{tables}/store_sales_batch.parquet").select("SalesKey"), "SalesKey")
+                .where("DateKey LIKE '2009%'").select("SalesKey").collect())
+    P.purge_sales_by_date_job(spark, tables, store_root=root)
+    store = P.store_for(spark, "fact_store_sales", root)
+    assert [e["reason"] for e in store.log()] == ["delivery", "backup", "upsert", "prepurge", "purge"]
+    assert batch <= {r[0] for r in store.read().select("SalesKey").collect()}
+    assert all(e["path"].startswith(root) for e in store.backups())
+
+
+def test_second_writer_of_a_version_fails(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "t"))
+    store.write(spark.range(3), reason="first")
+    log = store.log()
+    store.log = lambda: log  # as another writer saw it before the next commit
+    TableStore(spark, store.root).write(spark.range(4), reason="second")
+    with pytest.raises(Exception, match="exist"):
+        store.write(spark.range(5), reason="late")
+    assert TableStore(spark, store.root).read().count() == 4

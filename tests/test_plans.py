@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import tables_dir
+from result_checks import tables_dir
 from martlens.plans import customers, demand, reports
 
 JOBS = {

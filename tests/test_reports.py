@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, tables_dir
+from result_checks import assert_matches_sql, tables_dir
 from martlens.plans import reports as P
 
 FOLDERS = ["sf0.001", "odd"]
@@ -110,3 +110,17 @@ def test_year_dashboard(spark, tmp_path, year):
     if year == 2008:
         quarters = {q.quarter for q in spark.read.parquet(index["location"].path).collect()}
         assert quarters and all(q.startswith("2008") for q in quarters)
+
+
+def test_top_country_without_sale_times_keeps_its_zeros(spark):
+    from martlens.operators.reports import sales_by_location, sales_by_location_year
+
+    online = spark.createDataFrame([(1, "2008-02-01", 5.0), (2, "N/A", 50.0), (3, "2008-12-31 13:00:00", 5.0)],
+                                   "CustomerKey long, DateKey string, SalesAmount double")
+    customers = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "CustomerKey long, GeographyKey long")
+    places = spark.createDataFrame([(1, "Chile"), (2, "Peru"), (3, "Cuba")], "GeographyKey long, RegionCountryName string")
+    year = sales_by_location_year(online, customers, places, 2008, k=2)
+    # Chile and Cuba tie for second place; the first name in the alphabet wins.
+    assert sorted(map(tuple, year.collect())) == [("Chile", "2008Q1", 5.0), ("Peru", "2008Q1", 0.0)]
+    long = sales_by_location(online, customers, places, "2008-01-01", "2008-12-31")
+    assert sorted(map(tuple, long.collect())) == [("Chile", "2008Q1", 5.0)]  # 13:00 on the last day is past the range

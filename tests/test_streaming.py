@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_matches_sql, assert_matches_sql_keyed, tables_dir
+from result_checks import assert_matches_sql, assert_matches_sql_keyed, tables_dir
 from martlens.plans import demand as D
 from martlens.plans import maintenance as MP
 from martlens.sources.store import TableStore
@@ -56,3 +56,13 @@ def test_stream_upsert_on_odd_rows(spark, duck_factory, tmp_path):
                              MP.UPSERTED_SALES_SQL, ["SalesKey"])
     assert_matches_sql(S.stream_validate_store_sales_job(spark, d, str(tmp_path / "v")), duck_factory(d),
                        MP.QUARANTINE_SQL)
+
+
+def test_second_stream_into_a_table_is_applied(spark, tmp_path):
+    store, schema = TableStore(spark, str(tmp_path / "t")), "SalesKey long, UpdateDate timestamp, ETLLoadID long"
+    rows = spark.sql("SELECT id AS SalesKey, timestamp'2009-01-01' AS UpdateDate, 1L AS ETLLoadID FROM range(6)")
+    store.write(rows.where("SalesKey < 2"), reason="delivery")
+    for k, part in enumerate(("SalesKey IN (2, 3)", "SalesKey IN (4, 5)")):
+        rows.where(part).write.parquet(str(tmp_path / f"in{k}"))
+        S.stream_upsert(spark, store, spark.readStream.schema(schema).parquet(str(tmp_path / f"in{k}")), str(tmp_path / f"c{k}"))
+    assert sorted(r[0] for r in store.read().select("SalesKey").collect()) == list(range(6))
