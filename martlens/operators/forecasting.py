@@ -1,34 +1,28 @@
 """Demand models: a boosted mean forecast with a boosted 90 % interval.
 
-``DemandModel`` bundles three regressors fitted on the same feature vector:
-the mean (Spark ML ``GBTRegressor``, squared error) and the 5 % and 95 %
-quantiles (:mod:`martlens.operators.quantile_boost`).  Scoring orders and
-floors the bounds: ``lower = max(min(lower, predicted), 0)``,
-``upper = max(upper, predicted)``.  The interval is a 90 % one (5th to 95th
-percentile).
+``DemandModel`` holds Spark ML's boosted trees for the mean (squared error) and the
+5 % and 95 % quantiles boosted on the same trees
+(:mod:`martlens.operators.quantile_boost`).  Scoring orders and floors the bounds:
+``lower = max(min(lower, predicted), 0)``, ``upper = max(upper, predicted)``.  The
+interval is a 90 % one (5th to 95th percentile).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlens.operators.evaluation import metric_columns
-from martlens.operators.features import TARGET, calendar_columns, feature_names
-from martlens.operators.quantile_boost import (
-    QuantileBoostModel,
-    QuantileBoostRegressor,
-    parse_leaf_outputs,
-    parse_tree,
-)
-from martlens.operators.tree_scoring import flatten, score_columns
+from martlens.operators.features import CALENDAR, TARGET, calendar_columns, feature_names
+from martlens.operators.quantile_boost import QuantileBound, fit_bounds
 from martlens.session import checkpoint
 
 
@@ -42,14 +36,15 @@ class TrainParams:
     lower_alpha: float = 0.05
     upper_alpha: float = 0.95
     max_bins: int = 32
+    leaf_rows: int = 20
 
 
 @dataclass
 class DemandModel:
     features: list[str]
-    mean: GBTRegressionModel | None = None
-    lower: QuantileBoostModel | None = None
-    upper: QuantileBoostModel | None = None
+    mean: PipelineModel | None = None
+    lower: QuantileBound | None = None
+    upper: QuantileBound | None = None
     product_key: int | None = None
     trained_at: str | None = None
     params: dict = field(default_factory=dict)
@@ -59,34 +54,18 @@ class DemandModel:
     def is_trained(self) -> bool:
         return self.mean is not None and self.lower is not None and self.upper is not None
 
-    def ensembles(self) -> dict:
-        """The three models as flat node arrays, built once per model."""
-        if getattr(self, "_flat", None) is None:
-            mean_trees = [parse_tree(t.toDebugString) for t in self.mean.trees]
-            mean_outputs = [parse_leaf_outputs(t.toDebugString) for t in self.mean.trees]
-            self._flat = {
-                "predicted": flatten(mean_trees, mean_outputs, list(self.mean.treeWeights)),
-                "lower": flatten(self.lower.trees, self.lower.leaf_values, [self.lower.rate] * len(self.lower.trees),
-                                 self.lower.init),
-                "upper": flatten(self.upper.trees, self.upper.leaf_values, [self.upper.rate] * len(self.upper.trees),
-                                 self.upper.init),
-            }
-        return self._flat
-
-    def assemble(self, df: DataFrame, out: str = "features") -> DataFrame:
-        return VectorAssembler(inputCols=self.features, outputCol=out, handleInvalid="keep").transform(df)
-
     def raw_predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, ``lower`` and ``upper`` (raw quantile outputs) to feature rows.
 
-        All three tree ensembles are scored together in Arrow batches over the
-        feature columns (see :mod:`martlens.operators.tree_scoring`); a missing
-        feature takes the right branch of a split, as Spark ML's rule does.
+        A missing feature takes the right branch of a split.
         """
         if not self.is_trained:
             raise RuntimeError("the model is not trained")
-        scored = df.withColumn("_scores", score_columns(self.ensembles(), self.features))
-        return scored.select(*df.columns, "_scores.predicted", "_scores.lower", "_scores.upper")
+        scored = self.mean.transform(df.withColumns({f: F.col(f).cast("double") for f in self.features}))
+        leaves = vector_to_array("leaves").cast("array<int>")
+        return scored.select(*df.columns, F.col("prediction").alias("predicted"), leaves.alias("leaves")).select(
+            *df.columns, "predicted", self.lower.predict(F.col("leaves")).alias("lower"),
+            self.upper.predict(F.col("leaves")).alias("upper"))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted``, ``lower_bound`` and ``upper_bound`` (ordered, floored at 0)."""
@@ -99,9 +78,9 @@ class DemandModel:
         """The mean model's importance per feature (non-negative, summing to 1)."""
         if not self.is_trained:
             raise RuntimeError("the model is not trained")
-        imp = self.mean.featureImportances.toArray()
+        imp = self.mean.stages[-1].featureImportances.toArray()
         total = float(imp.sum()) or 1.0
-        return spark.createDataFrame([(f, float(v) / total) for f, v in zip(self.features, imp)],
+        return spark.createDataFrame([(f, float(v) / total) for f, v in zip(self.features, imp, strict=True)],
                                      "feature string, importance double")
 
     # -- persistence ---------------------------------------------------------
@@ -112,8 +91,7 @@ class DemandModel:
         path = path.rstrip("/")
         self.mean.write().overwrite().save(f"{path}/mean")
         meta = {"features": self.features, "product_key": self.product_key, "trained_at": self.trained_at,
-                "params": self.params, "metrics": self.metrics,
-                "quantiles": {"lower": self.lower.to_dict(), "upper": self.upper.to_dict()}}
+                "params": self.params, "metrics": self.metrics, "lower": asdict(self.lower), "upper": asdict(self.upper)}
         (spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1)
          .write.mode("overwrite").text(f"{path}/meta"))
 
@@ -121,40 +99,43 @@ class DemandModel:
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":
         path = path.rstrip("/")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        quantiles = {name: QuantileBoostModel.from_dict(q) for name, q in meta["quantiles"].items()}
-        return cls(features=meta["features"], mean=GBTRegressionModel.load(f"{path}/mean"),
-                   lower=quantiles["lower"], upper=quantiles["upper"], product_key=meta.get("product_key"),
-                   trained_at=meta.get("trained_at"), params=meta.get("params", {}),
-                   metrics=meta.get("metrics", {}))
+        bounds = {name: QuantileBound(**meta.pop(name)) for name in ("lower", "upper")}
+        return cls(mean=PipelineModel.load(f"{path}/mean"), **bounds, **meta)
+
+
+def feature_bins(rows: DataFrame, features: list[str], max_bins: int) -> Bucketizer:
+    """Bins for measured features: one for zero, the others hold about equally many of the non-zero values."""
+    shares = [i / (max_bins - 2) for i in range(max_bins - 1)]
+    found = rows.agg(*[F.percentile_approx(F.when(F.col(f) != 0, F.col(f)), shares, 1000) for f in features]).first()
+    edges = [[-float("inf"), *sorted({0.0, *(e or [])}), float("inf")] for e in found]
+    return Bucketizer(splitsArray=edges, inputCols=features, outputCols=[f"{f}_bin" for f in features], handleInvalid="keep")
 
 
 def train(rows: DataFrame, features: list[str] | None = None, params: TrainParams | None = None,
           product_key: int | None = None) -> DemandModel:
     """Fit the mean and both quantile models on ``rows`` (feature columns + SalesQuantity).
 
-    The three fits are independent and run as concurrent Spark jobs.
+    Trees see features by bin only, so rows that agree in all bins and in demand
+    are merged into one row with a weight before the fit.  Most product-days are
+    quiet and merge; the fit is the same as on the single rows.
     """
     p = params or TrainParams()
     feats = features or feature_names()
-    model = DemandModel(features=feats, product_key=product_key, params=p.__dict__.copy())
-    data = model.assemble(rows.select(*feats, F.col(TARGET).cast("double").alias("label")))
-
-    def fit_mean():
-        return GBTRegressor(featuresCol="features", labelCol="label", maxIter=p.rounds, maxDepth=p.depth,
-                            stepSize=p.rate, seed=p.seed, maxBins=p.max_bins, lossType="squared",
-                            cacheNodeIds=True, checkpointInterval=10).fit(data)
-
-    def fit_quantile(alpha):
-        return QuantileBoostRegressor(alpha=alpha, rounds=p.rounds, depth=p.depth, rate=p.rate, seed=p.seed,
-                                      max_bins=p.max_bins).fit(data)
-
-    with ThreadPoolExecutor(3) as pool:
-        mean = pool.submit(fit_mean)
-        lower = pool.submit(fit_quantile, p.lower_alpha)
-        upper = pool.submit(fit_quantile, p.upper_alpha)
-        model.mean, model.lower, model.upper = mean.result(), lower.result(), upper.result()
-    model.trained_at = dt.datetime.now(dt.timezone.utc).isoformat()
-    return model
+    data = rows.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(TARGET).cast("double").alias("label"))
+    bins = feature_bins(data, [f for f in feats if f not in CALENDAR], p.max_bins)
+    inputs = [f if f in CALENDAR else f"{f}_bin" for f in feats]
+    # Without the bins' metadata, trees take bin numbers as ordered values, not as categories.
+    binned = bins.transform(data).select(*[F.col(c).alias(c, metadata={}) for c in inputs], "label")
+    merged = checkpoint(binned.groupBy(*inputs, "label").agg(F.count(F.lit(1)).alias("weight")))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    vectors = assembler.transform(merged).select("features", "label", "weight")
+    trees = GBTRegressor(weightCol="weight", leafCol="leaves", maxIter=p.rounds, maxDepth=p.depth, stepSize=p.rate,
+                         seed=p.seed, maxBins=p.max_bins, minInstancesPerNode=p.leaf_rows).fit(vectors)
+    leaves = checkpoint(trees.transform(vectors).select(vector_to_array("leaves").cast("array<int>").alias("leaves"),
+                                                        "label", "weight"))
+    lower, upper = fit_bounds(leaves, [p.lower_alpha, p.upper_alpha], trees.getNumTrees, p.rate)
+    return DemandModel(feats, PipelineModel([bins, assembler, trees]), lower, upper, product_key,
+                       dt.datetime.now(dt.timezone.utc).isoformat(), asdict(p))
 
 
 def evaluate(model: DemandModel, rows: DataFrame, split_col: str = "split") -> DataFrame:

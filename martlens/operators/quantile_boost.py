@@ -1,188 +1,63 @@
-"""Gradient boosting for a quantile of the target, on Spark ML regression trees.
+"""Gradient boosting for quantiles of the target, on the trees of a fitted mean model.
 
-Spark ML's boosted trees offer squared and absolute loss only, so the
-5 % / 95 % demand bounds are boosted here for the quantile (pinball) loss
-(Friedman, "Greedy function approximation", 2001):
+Spark ML's boosted trees offer squared and absolute loss only.  The bounds of a
+demand interval therefore reuse the splits that the mean model has learned and
+boost their own leaf values for the quantile (pinball) loss (Friedman, "Greedy
+function approximation", 2001):
 
-* start from the α-quantile of the target;
-* each round fit a ``DecisionTreeRegressor`` to the negative gradient
-  ``α − 1[y < F]``;
-* set each leaf's value to the α-quantile of the residuals ``y − F`` of the
-  rows in that leaf (at most ``2^depth`` leaves, a bounded aggregate);
-* step ``F += rate × leaf value``.
+* start from the quantile of the target;
+* for each tree in turn, a leaf's value is the quantile of the residuals of the
+  training rows that fall into it;
+* add the value, times the learning rate, to the prediction.
 
-Each fitted tree is kept as its split structure (read from the model's
-``toDebugString``) with the refit leaf values, and evaluated as a plain
-``CASE WHEN`` expression over the feature columns: scoring is one shallow
-projection without UDFs, and a model is saved as a small JSON document.
-
-The working frame (features, target, current F) is persisted each round and
-written to the shared checkpoint folder every ``checkpoint_every`` rounds, so
-a lost executor recomputes at most that many rounds.
+All bounds are boosted together, one aggregate per tree.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from dataclasses import dataclass, field
+from operator import add
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlens.session import checkpoint
-
-_SPLIT = re.compile(r"^\s*If \(feature (\d+) <= (\S+)\)\s*$")
-_ELSE = re.compile(r"^\s*Else \(feature (\d+) > (\S+)\)\s*$")
-_LEAF = re.compile(r"^\s*Predict: (\S+)\s*$")
-
-
-def parse_tree(debug_string: str) -> list:
-    """Split structure of a fitted regression tree on continuous features.
-
-    A node is ``[feature, threshold, left, right]`` (``x <= threshold`` goes
-    left) and a leaf is its ordinal (left to right).
-    """
-    lines = [line for line in debug_string.splitlines()[1:] if line.strip()]
-    pos = 0
-    leaves = 0
-
-    def node():
-        nonlocal pos, leaves
-        line = lines[pos]
-        pos += 1
-        leaf = _LEAF.match(line)
-        if leaf:
-            leaves += 1
-            return leaves - 1
-        split = _SPLIT.match(line)
-        if not split:
-            raise ValueError(f"unexpected tree line: {line!r}")
-        left = node()
-        other = _ELSE.match(lines[pos])
-        if not other:
-            raise ValueError(f"unexpected tree line: {lines[pos]!r}")
-        pos += 1
-        right = node()
-        return [int(split.group(1)), float(split.group(2)), left, right]
-
-    return node()
-
-
-def parse_leaf_outputs(debug_string: str) -> list[float]:
-    """The fitted output of each leaf, by leaf ordinal."""
-    return [float(m.group(1)) for m in map(_LEAF.match, debug_string.splitlines()) if m]
-
-
-def tree_expression(tree, features: list[Column], leaf_value) -> Column:
-    """The tree as a ``CASE WHEN`` column; ``leaf_value(ordinal)`` gives each leaf's output.
-
-    A NULL or NaN feature goes right, as in Spark ML's own evaluation.
-    """
-    if not isinstance(tree, list):
-        return leaf_value(tree)
-    feature, threshold, left, right = tree
-    return (F.when(features[feature] <= F.lit(threshold), tree_expression(left, features, leaf_value))
-            .otherwise(tree_expression(right, features, leaf_value)))
-
 
 @dataclass
-class QuantileBoostModel:
+class QuantileBound:
+    """A quantile as ``start + rate × Σ steps[tree][leaf]``."""
+
     alpha: float
-    init: float
     rate: float
-    trees: list = field(default_factory=list)
-    leaf_values: list[dict[int, float]] = field(default_factory=list)
-
-    def expression(self, features: list[Column]) -> Column:
-        """The quantile prediction as one column over the feature columns (in training order)."""
-        if not self.trees:
-            return F.lit(float(self.init))
-        steps = [tree_expression(t, features, lambda leaf, v=values: F.lit(float(v.get(leaf, 0.0))))
-                 for t, values in zip(self.trees, self.leaf_values)]
-        total = F.aggregate(F.array(*steps), F.lit(0.0), lambda acc, x: acc + x)
-        return F.lit(float(self.init)) + F.lit(float(self.rate)) * total
-
-    def transform(self, df: DataFrame, features: list[str] | str = "features", output_col: str = "quantile") -> DataFrame:
-        """Add the quantile prediction as ``output_col``; ``features`` names columns or one vector column."""
-        from martlens.operators.tree_scoring import flatten, score_columns
+    start: float = 0.0
+    steps: list[list[float]] = field(default_factory=list)
 
-        if isinstance(features, str):
-            x = vector_to_array(F.col(features))
-            names = [f"_qb_x{i}" for i in range(max(self.width(), 1))]
-            df2 = df.select("*", *[x[i].alias(n) for i, n in enumerate(names)])
-        else:
-            names, df2 = list(features), df
-        flat = flatten(self.trees, self.leaf_values, [self.rate] * len(self.trees), self.init)
-        out = df2.withColumn(output_col, score_columns({"q": flat}, names)["q"])
-        return out.drop(*[n for n in names if n.startswith("_qb_x")])
+    def predict(self, leaves: Column) -> Column:
+        """The bound for a row, given its leaf number in every tree."""
+        if not self.steps:
+            return F.lit(self.start)
+        steps = F.from_json(F.lit(json.dumps(self.steps)), "array<array<double>>")
+        reached = F.zip_with(steps, F.slice(leaves, 1, len(self.steps)), F.get)
+        return F.lit(self.start) + F.lit(self.rate) * F.aggregate(reached, F.lit(0.0), add)
 
-    def width(self) -> int:
-        def deepest(t):
-            return -1 if not isinstance(t, list) else max(t[0], deepest(t[2]), deepest(t[3]))
-        return max([deepest(t) for t in self.trees] + [-1]) + 1
 
-    def to_dict(self) -> dict:
-        return {"alpha": self.alpha, "init": self.init, "rate": self.rate, "trees": self.trees,
-                "leaf_values": [{str(k): v for k, v in m.items()} for m in self.leaf_values]}
+def fit_bounds(rows: DataFrame, alphas: list[float], trees: int, rate: float) -> list[QuantileBound]:
+    """Boost one bound per quantile in ``alphas``.
 
-    @classmethod
-    def from_dict(cls, d: dict) -> "QuantileBoostModel":
-        return cls(alpha=d["alpha"], init=d["init"], rate=d["rate"], trees=d["trees"],
-                   leaf_values=[{int(k): v for k, v in m.items()} for m in d["leaf_values"]])
-
-
-@dataclass
-class QuantileBoostRegressor:
-    alpha: float
-    rounds: int = 100
-    depth: int = 8
-    rate: float = 0.1
-    seed: int = 42
-    max_bins: int = 32
-    accuracy: int = 10000
-    leaf_accuracy: int = 1000
-    checkpoint_every: int = 10
-
-    def fit(self, df: DataFrame, features_col: str = "features", label_col: str = "label") -> QuantileBoostModel:
-        a = float(self.alpha)
-        base = df.select(F.col(features_col).alias("features"), F.col(label_col).cast("double").alias("_y"))
-        init = base.agg(F.percentile_approx("_y", a, self.accuracy)).first()[0]
-        init = float(init) if init is not None else 0.0
-        model = QuantileBoostModel(alpha=a, init=init, rate=float(self.rate))
-        cur = base.withColumn("_F", F.lit(init)).persist()
-        cur.count()
-        previous = None
-        for r in range(self.rounds):
-            grad = cur.withColumn("_g", F.lit(a) - (F.col("_y") < F.col("_F")).cast("double"))
-            fitted = DecisionTreeRegressor(featuresCol="features", labelCol="_g", maxDepth=self.depth,
-                                           maxBins=self.max_bins, seed=self.seed + r).fit(grad)
-            if previous is not None:
-                previous.unpersist()
-                previous = None
-            tree = parse_tree(fitted.toDebugString)
-            x = vector_to_array(F.col("features"))
-            width = max(QuantileBoostModel(a, 0.0, 0.0, [tree]).width(), 1)
-            leaf = tree_expression(tree, [x[i] for i in range(width)], lambda ordinal: F.lit(ordinal))
-            leafed = cur.withColumn("_leaf", leaf)
-            values = {int(row["_leaf"]): float(row["v"]) for row in (
-                leafed.groupBy("_leaf").agg(F.percentile_approx(F.col("_y") - F.col("_F"), a, self.leaf_accuracy)
-                                            .alias("v")).collect())
-                if row["v"] is not None}
-            step = tree_expression(tree, [x[i] for i in range(width)], lambda o, v=values: F.lit(v.get(o, 0.0)))
-            nxt = cur.select("features", "_y", (F.col("_F") + F.lit(self.rate) * step).alias("_F"))
-            if (r + 1) % self.checkpoint_every == 0:
-                nxt = checkpoint(nxt)
-                cur.unpersist()
-            else:
-                # Materialised by the next round's fit; the current frame is released after that.
-                nxt = nxt.persist()
-                previous = cur
-            cur = nxt
-            model.trees.append(tree)
-            model.leaf_values.append(values)
-        if previous is not None:
-            previous.unpersist()
-        cur.unpersist()
-        return model
+    ``rows`` holds ``leaves`` (an array with the row's leaf number in every tree),
+    ``label`` and ``weight`` (how many training rows it stands for), and is read once
+    per tree.  Residuals are counted to the hundredth of a unit, so the counts of a
+    leaf stay small however many rows it holds.
+    """
+    bounds = [QuantileBound(a, rate) for a in alphas]
+
+    def quantiles() -> list[Column]:
+        return [F.percentile(F.round(F.col("label") - b.predict(F.col("leaves")), 2), b.alpha, F.col("weight")) for b in bounds]
+
+    for bound, start in zip(bounds, rows.agg(*quantiles()).first(), strict=True):
+        bound.start = start or 0.0
+    for tree in range(trees):
+        found = {leaf: values for leaf, *values in rows.groupBy(F.col("leaves")[tree]).agg(*quantiles()).collect()}
+        for k, bound in enumerate(bounds):
+            bound.steps.append([found[leaf][k] if leaf in found else 0.0 for leaf in range(max(found, default=-1) + 1)])
+    return bounds

@@ -6,11 +6,13 @@ import datetime as dt
 
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from result_checks import tables_dir
 from martlens.operators import forecasting as FC
-from martlens.operators.quantile_boost import QuantileBoostRegressor
+from martlens.operators.quantile_boost import fit_bounds
 from martlens.plans import forecast as P
 from martlens.plans.demand import daily_from_tables
 from martlens.operators import series as S
@@ -18,18 +20,34 @@ from martlens.operators import series as S
 SMALL = FC.TrainParams(rounds=4, depth=3)
 
 
-def test_quantile_boost_held_out_coverage(spark):
+def test_boosted_bounds_cover_held_out_rows(spark):
     # Made-up data: y = 10·x + uniform noise in [0, 10), so the 0.9 quantile is 10·x + 9.
     df = (spark.range(40000).select((F.rand(7) * 10).alias("x"), (F.rand(11) * 10).alias("e"))
-          .withColumn("y", F.col("x") * 10 + F.col("e")))
-    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(df)
-    train, test = data.randomSplit([0.5, 0.5], seed=3)
-    model = QuantileBoostRegressor(alpha=0.9, rounds=30, depth=4, rate=0.3).fit(train, label_col="y")
-    scored = model.transform(test, output_col="q")
-    cover = scored.select(F.avg((F.col("y") <= F.col("q")).cast("double"))).first()[0]
-    assert 0.85 <= cover <= 0.95
-    err = scored.select(F.avg(F.abs(F.col("q") - (F.col("x") * 10 + 9)))).first()[0]
-    assert err < 1.5
+          .withColumn("label", F.col("x") * 10 + F.col("e")))
+    train, test = VectorAssembler(inputCols=["x"], outputCol="features").transform(df).randomSplit([0.5, 0.5], seed=3)
+    trees = GBTRegressor(leafCol="leaves", maxIter=30, maxDepth=4, stepSize=0.3, seed=1).fit(train)
+
+    def leaves(part):
+        return trees.transform(part).select("x", "label", vector_to_array("leaves").cast("array<int>").alias("leaves"),
+                                            F.lit(1).alias("weight"))
+
+    low, high = fit_bounds(leaves(train).cache(), [0.1, 0.9], 30, 0.3)
+    scored = leaves(test).select("x", "label", low.predict(F.col("leaves")).alias("low"), high.predict(F.col("leaves")).alias("high"))
+    below, covered, err = scored.select(F.avg((F.col("label") < F.col("low")).cast("double")),
+                                        F.avg((F.col("label") <= F.col("high")).cast("double")),
+                                        F.avg(F.abs(F.col("high") - (F.col("x") * 10 + 9)))).first()
+    assert 0.05 <= below <= 0.15 and 0.85 <= covered <= 0.95 and err < 1.5
+
+
+def test_merged_rows_train_like_single_rows(spark):
+    # Made-up series rows: few distinct values, so most rows merge.
+    few = [F.floor(F.rand(i) * 3).cast("double").alias(c) for i, c in enumerate(["SalesQuantity_lag_7", "UnitPrice_lag_7"])]
+    rows = spark.range(3000).select(*few).withColumn("SalesQuantity", F.col("SalesQuantity_lag_7") * 4 + F.col("UnitPrice_lag_7"))
+    model = FC.train(rows, rows.columns[:2], FC.TrainParams(rounds=3, depth=4, leaf_rows=1))
+    worst = model.predict(rows).select(F.max(F.abs(F.col("predicted") - F.col("SalesQuantity")))).first()[0]
+    assert worst < 1e-6
+    missing = rows.limit(1).withColumn("UnitPrice_lag_7", F.lit(None).cast("double"))
+    assert model.predict(missing).first().predicted is not None
 
 
 @pytest.fixture(scope="module")
@@ -116,38 +134,3 @@ def test_refresh_always_retrains(spark, tmp_path, monkeypatch):
     served = P.model_store(spark, root).serving_record()
     again = P.refresh_model_job(spark, d, root).first()
     assert again == first and P.model_store(spark, root).serving_record()["path"] != served["path"]
-
-
-def test_parsed_tree_matches_spark_predictions(spark):
-    import re
-
-    from pyspark.ml.regression import DecisionTreeRegressor
-    from martlens.operators.quantile_boost import parse_tree, tree_expression
-    # Made-up data with three features, one of them sometimes missing (NaN after assembly).
-    df = (spark.range(5000).select((F.rand(1) * 10).alias("a"), (F.rand(2) * 5 - 2).alias("b"),
-                                   F.when(F.rand(3) > 0.1, F.rand(4)).alias("c"))
-          .withColumn("y", F.col("a") * F.col("b") + F.coalesce("c", F.lit(3.0))))
-    complete = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df.dropna())
-    fitted = DecisionTreeRegressor(labelCol="y", maxDepth=6).fit(complete)
-    tree = parse_tree(fitted.toDebugString)
-    predictions = [float(v) for v in re.findall(r"Predict: (\S+)", fitted.toDebugString)]
-    cols = [F.col(c) for c in ("a", "b", "c")]
-    ours = tree_expression(tree, cols, lambda leaf: F.lit(predictions[leaf]))
-    out = fitted.transform(complete).select((F.abs(F.col("prediction") - ours) > 1e-12).alias("bad"))
-    assert complete.count() > 4000 and out.where("bad").count() == 0
-    assert df.select(ours.alias("p")).where(F.col("p").isNull()).count() == 0
-
-
-def test_flat_ensemble_matches_spark_gbt(spark):
-    from pyspark.ml.regression import GBTRegressor
-    from martlens.operators.quantile_boost import parse_leaf_outputs, parse_tree
-    from martlens.operators.tree_scoring import flatten, score_columns
-    # Made-up data; the flattened ensemble must reproduce Spark ML's predictions.
-    df = (spark.range(4000).select((F.rand(5) * 10).alias("a"), (F.rand(6) * 3).alias("b"))
-          .withColumn("y", F.sin("a") * F.col("b") + F.col("a")))
-    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
-    gbt = GBTRegressor(labelCol="y", maxIter=8, maxDepth=4, seed=1).fit(data)
-    flat = flatten([parse_tree(t.toDebugString) for t in gbt.trees],
-                   [parse_leaf_outputs(t.toDebugString) for t in gbt.trees], list(gbt.treeWeights))
-    out = gbt.transform(data).withColumn("ours", score_columns({"p": flat}, ["a", "b"])["p"])
-    assert out.where(F.abs(F.col("prediction") - F.col("ours")) > 1e-9).count() == 0
