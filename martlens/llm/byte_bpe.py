@@ -1,20 +1,24 @@
 """Byte-level BPE encoding and decoding with a rank queue on a hierarchical bitmap.
 
-Merging a string always takes the adjacent pair with the lowest rank.  Positions
-wait in one bucket per rank; a two-level bitmap marks the ranks with waiting
-positions, and its lowest set bit is the next rank.  Parts form a linked list, so a
-merge touches only its neighbours, and entries outdated by a merge are skipped when
-they come up.  A pre-token of n bytes takes about n steps, however long it is.
+Merging always takes the adjacent pair with the lowest rank.  Positions wait in one
+bucket per rank; a two-level bitmap marks the ranks with waiting positions, and its
+lowest set bit is the next rank.  Parts form a linked list, so a merge touches only
+its neighbours, and entries outdated by a merge are skipped when they come up.  A
+pre-token of n bytes takes about n steps, however long it is.
+
+One queue serves many pre-tokens: they stand in one list, set apart by a byte that
+UTF-8 never holds, so no pair reaches across.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +31,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Bits of a rank that choose within a word of the bitmap; the others choose the word.
 WORD_BITS = 8
 LOW_BITS = (1 << WORD_BITS) - 1
+#: A byte that UTF-8 text never holds.
+BARRIER = b"\xff"
+#: Pre-tokens that share a queue: enough to fill its buckets, few enough for the processor's cache.
+TOGETHER = 3000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -41,6 +49,12 @@ class ByteBPE:
         self.ranks, self.pattern = ranks, pattern
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
+        self.merged = {token: rank for token, rank in ranks.items() if len(token) > 1 and BARRIER not in token}
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        self.pair_ranks = np.full(1 << 16, -1)
+        for token, rank in self.merged.items():
+            if len(token) == 2:
+                self.pair_ranks[token[0] << 8 | token[1]] = rank
 
     def __getstate__(self) -> tuple:
         return self.ranks, self.pattern
@@ -48,68 +62,80 @@ class ByteBPE:
     def __setstate__(self, state: tuple) -> None:
         self.__init__(*state)
 
-    def merge(self, token: bytes) -> list[int]:
-        """Ids of one pre-token."""
-        rank_of, n = self.ranks.get, len(token)
-        if token in self.ranks:
-            return [self.ranks[token]]
-        after, before = list(range(1, n + 2)), list(range(-1, n + 1))  # linked list of parts, by start
-        waiting = [rank_of(token[i:i + 2], -1) for i in range(n - 1)]  # rank of the pair that starts here
-        waiting += [-1, -1]
-        buckets: dict[int, list[int]] = {}
-        summary, words = 0, {}  # of the bitmap: which words have bits, and the words
-        for i, rank in enumerate(waiting):
-            if rank >= 0:
-                if rank in buckets:
-                    buckets[rank].append(i)  # rising positions are a heap
-                else:
-                    buckets[rank] = [i]
-                    high = rank >> WORD_BITS
-                    words[high] = words.get(high, 0) | 1 << (rank & LOW_BITS)
-                    summary |= 1 << high
+    def merge(self, pre_tokens: list[bytes]) -> list[list[int]]:
+        """Ids of each pre-token."""
+        rank_of, data = self.merged.get, BARRIER + b"".join(t + BARRIER for t in pre_tokens)
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        pairs = np.append(self.pair_ranks[codes[:-1] << 8 | codes[1:]], -1)
+        order = np.argsort(pairs, kind="stable")
+        order = order[np.searchsorted(pairs[order], 0):]
+        found, firsts = np.unique(pairs[order], return_index=True)
+        buckets = dict(zip(found.tolist(), map(np.ndarray.tolist, np.split(order, firsts[1:])), strict=False))
+        words: dict[int, int] = {}  # of the bitmap, by their number
+        for rank in buckets:
+            words[rank >> WORD_BITS] = words.get(rank >> WORD_BITS, 0) | 1 << (rank & LOW_BITS)
+        summary = sum(1 << high for high in words)  # which words have bits
+        ids, waiting = self.byte_ids[codes].tolist(), pairs.tolist()  # by start of a part: its id, the rank of its pair
+        after, before = list(range(1, len(data) + 2)), list(range(-1, len(data)))  # linked list of parts
+
         while summary:
             high = (summary & -summary).bit_length() - 1
             word = words[high]
             rank = high << WORD_BITS | (word & -word).bit_length() - 1
-            bucket = buckets[rank]
-            start = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                words[high] = word = word & (word - 1)
-                if not word:
-                    summary &= summary - 1
-            if waiting[start] != rank:
-                continue  # outdated by an earlier merge
-            gone = after[start]
-            waiting[gone] = -1
-            after[start] = end = after[gone]
-            before[end] = start
-            for i in (start, before[start]):
-                if i < 0:
-                    continue
-                second = after[i]
-                waiting[i] = rank = rank_of(token[i:after[second]], -1) if second < n else -1
-                if rank < 0:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    high = rank >> WORD_BITS
-                    words[high] = words.get(high, 0) | 1 << (rank & LOW_BITS)
-                    summary |= 1 << high
-        ids, i = [], 0
-        while i < n:
-            ids.append(self.ranks[token[i:after[i]]])
-            i = after[i]
-        return ids
+            words[high] = word = word & (word - 1)
+            if not word:
+                summary &= summary - 1
+            bucket = buckets.pop(rank)
+            bucket.sort()
+            lower = False
+            for done, start in enumerate(bucket, 1):
+                if waiting[start] != rank:
+                    continue  # outdated by an earlier merge
+                gone = after[start]
+                after[start] = end = after[gone]
+                before[end] = start
+                ids[start], ids[gone], waiting[gone] = rank, -1, -1
+                left = before[start]
+                waiting[start] = right = rank_of(data[start:after[end]], -1)
+                waiting[left] = new = rank_of(data[left:end], -1)
+                if right >= 0 or new >= 0:
+                    for i, new in ((start, right), (left, new)):
+                        if new in buckets:
+                            buckets[new].append(i)
+                        elif new >= 0:
+                            buckets[new] = [i]
+                            high = new >> WORD_BITS
+                            words[high] = words.get(high, 0) | 1 << (new & LOW_BITS)
+                            summary |= 1 << high
+                            lower = lower or new < rank
+                if lower:  # that pair goes first, the rest of this bucket waits
+                    if done < len(bucket):
+                        buckets[rank] = bucket[done:]
+                        high = rank >> WORD_BITS
+                        words[high] |= 1 << (rank & LOW_BITS)
+                        summary |= 1 << high
+                    break
+
+        parts = np.array(ids)
+        parts[codes == BARRIER[0]] = -2
+        parts = parts[parts != -1]
+        ends = np.flatnonzero(parts == -2).tolist()
+        flat = parts.tolist()
+        return [flat[a + 1:b] for a, b in zip(ends, ends[1:])]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text; strings that look like special tokens are ordinary text."""
-        return [[i for t in self.split(x) for i in self.merge(t.encode("utf-8", "replace"))] for x in texts]
+        split = [[t.encode("utf-8", "replace") for t in self.split(x)] for x in texts]
+        ids = {t: [self.ranks[t]] if t in self.ranks else None for t in chain.from_iterable(split)}
+        new = [t for t, known in ids.items() if known is None]
+        for i in range(0, len(new), TOGETHER):
+            ids.update(zip(new[i:i + TOGETHER], self.merge(new[i:i + TOGETHER]), strict=True))
+        return [ids[x[0]] if len(x) == 1 else [i for t in x for i in ids[t]] for x in split]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """Bytes behind each list of ids; null stays null."""
+        table = pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, table.take(ids.values), mask=ids.is_null()), b"")
 
 
 def load_bpe(path: str) -> ByteBPE:
@@ -123,7 +149,7 @@ def encode_column(bpe: ByteBPE, text: Column) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        packed = [cache.value.ids(t) if t else b"" for t in texts.to_pylist()]
+        packed = list(cache.value.ids(texts.to_pylist()))
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
@@ -136,7 +162,7 @@ def decode_column(bpe: ByteBPE, ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else shared.value.decode(x) for x in ids.to_pylist()], pa.binary())
+        return shared.value.decode(ids)
 
     return decode(ids)
 

@@ -8,7 +8,7 @@ therefore be encoded once and looked up afterwards.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -16,11 +16,25 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 ADJACENT_SPACES = re.compile(r"\s\s|^\s|\s\Z")
 
 
+def groups(texts: list[str | None], size: int) -> Iterator[list[str | None]]:
+    """Consecutive texts of about ``size`` characters together."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text)
+        held += len(text or "")
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 class WordCache:
     """Encodes texts with ``encode``, which turns a list of strings into their id lists.
 
-    The most recent words are remembered up to about ``limit`` characters, so
-    memory stays bounded however many different words a corpus has.
+    New words of many texts are encoded together.  The most recent words are
+    remembered up to about ``limit`` characters, so memory stays bounded however
+    many different words a corpus has.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 8_000_000):
@@ -35,29 +49,23 @@ class WordCache:
     def __setstate__(self, state: tuple) -> None:
         self.__init__(*state)
 
-    def packed(self, strings: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self.encode(strings)]
-
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of words as they stand after a space; a closing mark is encoded apart from its word."""
+    def learn(self, words: set[str]) -> None:
+        """Make sure that the ids of these words, as they stand after a space, are among the recent ones."""
         if self.size > self.limit:
             self.older, self.recent, self.size = self.recent, {}, 0
-        known = {w: self.older[w] for w in words if w in self.older}
-        new = [w for w in words if w not in known]
-        ends = {w: w[-1] for w in new if len(w) > 1 and w[-1] in ",." and w[-2].isalpha()}
-        plain = list({w[:-1] if w in ends else w for w in new})
-        known.update(zip(plain, self.packed([" " + w for w in plain]), strict=True))
-        marks = dict(zip(",.", self.packed([",", "."]), strict=True)) if ends else {}
-        known.update({word: known[word[:-1]] + marks[mark] for word, mark in ends.items()})
+        missing = words.difference(self.recent)
+        known = {w: self.older[w] for w in missing if w in self.older}
+        new = [w for w in missing if w not in known]
+        ids = self.encode([" " + w for w in new])
+        known.update((w, np.array(i, "<u4").tobytes()) for w, i in zip(new, ids, strict=True))
         self.recent.update(known)
         self.size += sum(map(len, known))
 
-    def ids(self, text: str) -> bytes:
-        """Ids of the whole text as little-endian unsigned 32-bit numbers."""
-        first, *words = BETWEEN_WORDS.split(text) if ADJACENT_SPACES.search(text) else text.split(" ")
-        distinct = set(words)
-        missing = [w for w in distinct if w not in self.recent]
-        if missing:
-            self.learn(list(distinct) if self.size > self.limit else missing)  # a full cache starts anew
-        start = self.packed([first])[0] if first else b""
-        return start + b"".join(map(self.recent.__getitem__, words))
+    def ids(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each whole text as little-endian unsigned 32-bit numbers; none for a null or empty text."""
+        for group in groups(texts, self.limit // 4):
+            split = [BETWEEN_WORDS.split(t) if ADJACENT_SPACES.search(t) else t.split(" ") for t in (t or "" for t in group)]
+            starts = self.encode([words[0] for words in split])
+            self.learn(set().union(*(words[1:] for words in split)))
+            for start, words in zip(starts, split, strict=True):
+                yield np.array(start, "<u4").tobytes() + b"".join(map(self.recent.__getitem__, words[1:]))

@@ -190,9 +190,9 @@ def test_bpe_agrees_with_another_encoder(spark, documents):
     parts, rng = ["a", "aa", " ", "  ", "\n", "the", "'s", ",", ".", "é", "½", "中", "12", "\t", "\xa0", "\x1c", "🙂", "ab", "_"], random.Random(1)
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000)] + [t or "" for t in odd_texts()] + ["ab" * 20_000]
     cache = byte_bpe.WordCache(bpe.encode, limit=200)
-    for text in texts:
-        ids = other.encode_ordinary(text)
-        assert bpe.encode([text])[0] == ids and np.frombuffer(cache.ids(text), "<u4").tolist() == ids
+    wanted = [other.encode_ordinary(text) for text in texts]
+    assert bpe.encode(texts) == wanted and [bpe.encode([t])[0] for t in texts] == wanted
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in cache.ids([*texts, None])] == [*wanted, []]
     encoded = byte_bpe.encode_documents(documents, bpe)
     decoded = {r.doc_id: r.t for r in encoded.select("doc_id", byte_bpe.decode_column(bpe, F.col("ids")).alias("t")).collect()}
     assert [decoded[i].decode() for i in range(len(odd_texts()))] == [t or "" for t in odd_texts()]
