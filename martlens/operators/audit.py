@@ -20,26 +20,30 @@ RELATIONSHIPS = [
 ]
 
 
-def key_audit(child: DataFrame, parent: DataFrame, column: str, child_name: str, parent_name: str) -> DataFrame:
-    """One row: child rows, NULL keys, orphan rows and keys, and repeated parent keys.
+def key_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per relationship: child rows, NULL keys, orphan rows and keys, and repeated parent keys.
 
-    The child is first reduced to one row per key value (map-side combined),
-    so the join with the parent handles distinct keys, not fact rows.
+    ``tables`` holds every table named in ``RELATIONSHIPS``.  Each is read once: its rows
+    name their keys in all relationships, and one aggregate counts how often a key occurs
+    on either side, so hot keys are combined before the shuffle and nothing is joined.
     """
-    per_key = child.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    parent_keys = parent.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("pn"))
-    joined = per_key.join(parent_keys, column, "left")
-    key = F.col(column)
-    orphan = key.isNotNull() & F.col("pn").isNull()
-    child_stats = joined.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(key.isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
-        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
-        F.count(F.when(orphan, F.lit(1))).alias("orphan_keys"))
-    dup = parent_keys.agg(F.count(F.when(F.col("pn") > 1, F.lit(1))).alias("parent_duplicate_keys"))
-    merged = child_stats.unionByName(dup, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in ("rows", "null_keys", "orphan_rows", "orphan_keys", "parent_duplicate_keys")])
-    return merged.select(F.lit(child_name).alias("child_table"), F.lit(column).alias("child_column"),
-                         F.lit(parent_name).alias("parent_table"),
-                         *[F.col(c).cast("long") for c in ("rows", "null_keys", "orphan_rows", "orphan_keys",
-                                                            "parent_duplicate_keys")])
+    spark = next(iter(tables.values())).sparkSession
+    # One entry without counts each, so that a relationship of empty tables has a row too.
+    uses = spark.createDataFrame([(i, None, 0, 0) for i in range(len(RELATIONSHIPS))],
+                                 "relationship int, key long, in_child int, in_parent int")
+    for name, table in tables.items():
+        uses = uses.union(table.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("relationship"), F.col(column).cast("long").alias("key"),
+                     F.lit(int(name == child)).alias("in_child"), F.lit(int(name == parent)).alias("in_parent"))
+            for i, (child, column, parent) in enumerate(RELATIONSHIPS) if name in (child, parent)]))))
+    per_key = uses.groupBy("relationship", "key").agg(F.sum("in_child").alias("n"), F.sum("in_parent").alias("parents"))
+    known = F.col("key").isNotNull()
+    orphan = known & (F.col("parents") == 0)
+    names = F.array(*[F.struct(*[F.lit(part).alias(column) for part, column in
+                                 zip(r, ("child_table", "child_column", "parent_table"), strict=True)]) for r in RELATIONSHIPS])
+    return (per_key.groupBy("relationship").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("null_keys"),
+        F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"),
+        F.count_if(known & (F.col("parents") > 1)).alias("parent_duplicate_keys"))
+        .select(names[F.col("relationship")].alias("names"), "*").select("names.*", "rows", "null_keys", "orphan_rows",
+                                                                        "orphan_keys", "parent_duplicate_keys"))

@@ -1,6 +1,6 @@
 """Table maintenance: profile, validate, de-duplicate by key, upsert and purge.
 
-Keep-last by key is an aggregation (``max_by`` over a total order of the
+Keep-last by key is an aggregation (the maximum in a total order of the
 rows), not a window: Spark combines map-side, so a key holding a large share
 of the rows — all NULL keys form one group — never lands whole in one task.
 """
@@ -67,12 +67,9 @@ def keep_latest(df: DataFrame, keys: list[str], order: list[Column | str]) -> Da
     Ties in ``order`` fall to the row content, so the result is deterministic
     and identical rows collapse.
     """
-    cols = [c for c in df.columns]
-    rank = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order],
-                    *[F.col(f"`{c}`") for c in cols])
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    return (df.groupBy(*keys).agg(F.max_by(row, rank).alias("_row"))
-            .select(*[F.col("_row")[c].alias(c) for c in cols]))
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    latest = F.max(F.struct(*order, row.alias("_row")))
+    return df.groupBy(*keys).agg(latest["_row"].alias("_row")).select("_row.*")
 
 
 def upsert(old: DataFrame, new: DataFrame, keys: list[str], order_col: str = "UpdateDate",

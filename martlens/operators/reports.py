@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martlens.functions.dates import in_range, quarter_label, sale_time
 from martlens.functions.text import category_name, money_text, whole_dollar_text
 from martlens.operators.common import dense_grid, dsum, one_row, wide
+from martlens.session import checkpoint
 
 
 def _in_range(df: DataFrame, start, end) -> DataFrame:
@@ -37,10 +38,10 @@ def summary_stats(combined: DataFrame, segments: DataFrame, start=None, end=None
     """
     rows = _in_range(combined.select("CustomerKey", "SalesAmount", "DateKey", "channel"), start, end)
     keyed_online = (F.col("channel") == "online") & F.col("CustomerKey").isNotNull()
-    # One aggregate per customer (store rows fall in the NULL group) feeds both
-    # the totals and the active customers, so the facts are read once.
-    per_customer = rows.groupBy("CustomerKey").agg(
-        F.sum("SalesAmount").alias("revenue"), F.count(F.when(keyed_online, F.lit(1))).alias("online_lines"))
+    # One aggregate per customer (store rows fall in the NULL group) feeds both the totals
+    # and the active customers; it is kept, so the facts are read once.
+    per_customer = checkpoint(rows.groupBy("CustomerKey").agg(
+        F.sum("SalesAmount").alias("revenue"), F.count(F.when(keyed_online, F.lit(1))).alias("online_lines")))
     active = per_customer.where(F.col("online_lines") > 0).select("CustomerKey")
     totals = per_customer.agg(
         dsum("revenue").alias("total_revenue"),
@@ -173,14 +174,14 @@ def promotion_impact_wide(combined: DataFrame, promotions: DataFrame, products:
 
 def monthly_sales_kpis(store: DataFrame, online: DataFrame) -> DataFrame:
     """Monthly revenue, cost, margin, transactions, order value and change on the month before."""
-    s = store.select(F.col("SalesKey").cast("string").alias("store_tx"), F.lit(None).cast("string").alias("online_tx"),
-                     "SalesAmount", "TotalCost", "DateKey")
-    o = online.select(F.lit(None).cast("string").alias("store_tx"), F.col("SalesOrderNumber").alias("online_tx"),
-                      "SalesAmount", "TotalCost", "DateKey")
-    rows = s.unionByName(o).withColumn("month", F.trunc(sale_time("DateKey"), "month")).where(F.col("month").isNotNull())
-    monthly = rows.groupBy("month").agg(
-        dsum("SalesAmount").alias("total_sales"), dsum("TotalCost").alias("total_cost"),
-        (F.countDistinct("store_tx") + F.countDistinct("online_tx")).alias("transactions"))
+    # Each channel counts its own transactions, so no row is multiplied for a second distinct count.
+    channels = [rows.select(F.trunc(sale_time("DateKey"), "month").alias("month"), "SalesAmount", "TotalCost", key)
+                .where(F.col("month").isNotNull()).groupBy("month")
+                .agg(dsum("SalesAmount").alias("total_sales"), dsum("TotalCost").alias("total_cost"),
+                     F.countDistinct(key).alias("transactions"))
+                for rows, key in ((store, "SalesKey"), (online, "SalesOrderNumber"))]
+    monthly = channels[0].unionByName(channels[1]).groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("total_sales", "total_cost", "transactions")])
     by_month = Window.partitionBy(F.lit(0)).orderBy("month")
     prev_month = F.lag("month").over(by_month)
     prev_sales = F.lag("total_sales").over(by_month)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martlens.operators.audit import RELATIONSHIPS, key_audit
@@ -14,10 +12,8 @@ from martlens.sources.tables import read_table
 
 def dimension_key_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null and dangling foreign keys per relationship, and repeated parent keys."""
-    parts = [key_audit(read_table(spark, tables_dir, child).select(col),
-                       read_table(spark, tables_dir, parent).select(col), col, child, parent)
-             for child, col, parent in RELATIONSHIPS]
-    return reduce(DataFrame.unionByName, parts)
+    names = sorted({name for child, _, parent in RELATIONSHIPS for name in (child, parent)})
+    return key_audit({name: read_table(spark, tables_dir, name) for name in names})
 
 
 def customer_rfm_job(spark: SparkSession, tables_dir: str, as_of="2010-01-01") -> DataFrame:

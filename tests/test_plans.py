@@ -51,3 +51,10 @@ def test_fact_scan_is_pruned(spark):
     sections = [part for part in text.split("Scan parquet") if "fact_store_sales.parquet" in part.split("ReadSchema")[0]]
     schemas = [part.split("ReadSchema:")[1].splitlines()[0] for part in sections]
     assert schemas and all("UnitCost" not in s and "TotalCost" not in s and "ProductKey" in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["dimension_key_audit", "monthly_sales_kpis", "summary_stats", "sales_by_location"])
+def test_each_fact_is_read_once_at_most(spark, name):
+    text = _plan(JOBS[name](spark, tables_dir("sf0.001"))).split("Subqueries")[0]
+    for fact in ("fact_store_sales", "fact_online_sales"):
+        assert text.count(f"/{fact}.parquet]") <= 1

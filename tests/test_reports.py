@@ -124,3 +124,47 @@ def test_top_country_without_sale_times_keeps_its_zeros(spark):
     assert sorted(map(tuple, year.collect())) == [("Chile", "2008Q1", 5.0), ("Peru", "2008Q1", 0.0)]
     long = sales_by_location(online, customers, places, "2008-01-01", "2008-12-31")
     assert sorted(map(tuple, long.collect())) == [("Chile", "2008Q1", 5.0)]  # 13:00 on the last day is past the range
+
+
+def test_equal_segments_rank_by_name(spark):
+    from martlens.operators.reports import customer_segments, segment_share, summary_stats
+
+    segments = spark.createDataFrame([(1, "Loyal"), (2, "Casual"), (3, "Loyal"), (4, "Casual"), (5, "New"), (6, None)],
+                                     "CustomerKey long, Segment string")
+    online = spark.createDataFrame([(1, "2008-12-31", 5.0), (2, "2008-01-01", 7.0), (2, "2008-01-02", 1.0),
+                                    (3, "2008-12-31 13:00:00", 9.0), (None, "2008-03-01", 2.0)],
+                                   "CustomerKey long, DateKey string, SalesAmount double")
+    every = customer_segments(segments, online)
+    assert sorted(map(tuple, every.collect())) == [("Casual", 2, 1), ("Loyal", 2, 2), ("New", 1, 3)]
+    active = customer_segments(segments, online, "2008-01-01", "2008-12-31")
+    assert sorted(map(tuple, active.collect())) == [("Casual", 1, 1), ("Loyal", 1, 2)]
+    assert sorted(map(tuple, segment_share(every).collect())) == [("Casual", 2, 40.0, 40), ("Loyal", 2, 40.0, 40), ("New", 1, 20.0, 20)]
+    row = summary_stats(online.selectExpr("*", "'online' AS channel"), segments, "2008-01-01", "2008-12-31").first()
+    assert (row.total_revenue, row.total_customers, row.top_segment) == (15.0, 2, "Casual")
+
+
+def test_promotions_of_an_unnamed_category(spark):
+    from martlens.functions.text import category_name
+    from martlens.operators.reports import promotion_impact
+    from pyspark.sql import functions as F
+
+    sales = spark.createDataFrame([(1, 1, 5.0, "2009-01-01"), (2, 2, 7.0, "2009-01-01"), (2, 3, 9.0, "2009-01-01")],
+                                  "PromotionKey long, ProductKey long, SalesAmount double, DateKey string")
+    promotions = spark.createDataFrame([(1, "Spring"), (2, "Autumn")], "PromotionKey long, PromotionName string")
+    products = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "ProductKey long, ProductSubcategoryKey long")
+    kinds = spark.createDataFrame([(10, 1), (20, 9)], "ProductSubcategoryKey long, ProductCategoryKey long")
+    got = {(r.promotion, r.category_key): r.revenue for r in promotion_impact(sales, promotions, products, kinds).collect()}
+    assert got == {("Spring", 1): 5.0, ("Spring", 9): 0.0, ("Autumn", 1): 0.0, ("Autumn", 9): 7.0}
+    assert "9" in spark.range(1).select(category_name(F.lit(9))).first()[0]
+
+
+def test_months_count_both_channels(spark):
+    from martlens.operators.reports import monthly_sales_kpis
+
+    store = spark.createDataFrame([(1, 10.0, 4.0, "2008-01-05"), (1, 10.0, 4.0, "2008-01-05"), (2, None, 1.0, "2008-03-01")],
+                                  "SalesKey long, SalesAmount double, TotalCost double, DateKey string")
+    online = spark.createDataFrame([("a", 20.0, 2.0, "2008-01-31"), ("b", 80.0, 40.0, "2008-02-01"), ("c", 1.0, 1.0, "N/A")],
+                                   "SalesOrderNumber string, SalesAmount double, TotalCost double, DateKey string")
+    got = [(r.month.month, r.total_sales, r.total_cost, r.transactions, r.avg_order_value, r.sales_mom)
+           for r in monthly_sales_kpis(store, online).orderBy("month").collect()]
+    assert got == [(1, 40.0, 10.0, 2, 20.0, None), (2, 80.0, 40.0, 1, 80.0, 1.0), (3, 0.0, 1.0, 1, 0.0, -1.0)]
