@@ -10,7 +10,9 @@ the single commit of its log record.  Of two writers that work at once, the
 second fails to create its record and changes nothing.  A job stopped while
 writing data leaves an uncommitted folder that readers never see.  Backups are log records naming an older
 version with a time and a reason; versions are immutable, so a backup copies
-nothing — which matters when a table is many terabytes.
+nothing — which matters when a table is many terabytes.  A version may also consist of
+parts, some of them folders of older versions, so a small change rewrites only the
+parts it touches.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martlens.session import exists
 
@@ -71,7 +73,8 @@ class TableStore:
             entries = [e for e in entries if e["version"] == version]
         if not entries:
             raise FileNotFoundError(f"table {self.name!r} has no committed version")
-        return self.spark.read.parquet(entries[-1]["path"])
+        parts = entries[-1].get("parts")
+        return self.spark.read.parquet(*(parts.values() if parts else [entries[-1]["path"]]))
 
     def _next_version(self) -> int:
         versions = [e["version"] for e in self.log() if e["kind"] in DATA_KINDS]
@@ -94,13 +97,29 @@ class TableStore:
         return self._commit({"kind": "write", "version": version, "path": path, "reason": reason,
                              "rows": rows, **(info or {})})
 
+    def parts(self) -> dict[str, str]:
+        """Folder of each part of the current version, by the part's name; none unless written by :meth:`replace_parts`."""
+        return (self.current() or {}).get("parts") or {}
+
+    def replace_parts(self, df: DataFrame, part: Column, reason: str, info: dict | None = None) -> dict:
+        """Commit a version with new parts for the values of ``part`` in ``df``; all other parts keep their files.
+
+        The log record lists the parts, so they should be few (months, regions).
+        """
+        version = self._next_version()
+        path = f"{self.root}/v={version:06d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("_part", part).hint("rebalance", "_part").write.partitionBy("_part").parquet(path)
+        names = {file.rsplit("/", 2)[1] for file in self.spark.read.parquet(path).inputFiles()}
+        parts = {**self.parts(), **{name: f"{path}/{name}" for name in sorted(names)}}
+        return self._commit({"kind": "write", "version": version, "path": path, "parts": parts, "reason": reason, **(info or {})})
+
     def backup(self, reason: str) -> dict:
         """Name the current version as a backup, stamped with time and reason."""
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"table {self.name!r} has nothing to back up")
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-        return self._commit({"kind": "backup", "version": cur["version"], "path": cur["path"], "reason": reason,
+        return self._commit({"kind": "backup", "version": cur["version"], "path": cur["path"], "parts": cur.get("parts"), "reason": reason,
                              "backup_name": f"{self.name}_{reason}_{stamp}"})
 
     def backups(self) -> list[dict]:

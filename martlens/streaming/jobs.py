@@ -9,14 +9,14 @@ replaces its own earlier output instead of doubling it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlens.functions.dates import quarter_label, sale_time
 from martlens.operators import maintenance as M
 from martlens.operators.series import DAILY_COLUMNS
 from martlens.plans.sqlparts import quarter, sale_time as sql_time
-from martlens.session import exists, run_folder
+from martlens.session import checkpoint, exists, run_folder
 from martlens.sources.store import TableStore
 from martlens.sources.tables import read_table, table_path
 
@@ -106,19 +106,29 @@ def stream_validate_store_sales_job(spark: SparkSession, tables_dir: str, work:
 
 # -- running aggregates --------------------------------------------------------
 
-def _keyed_table_sink(work: str, keys: list[str]):
-    """foreachBatch sink that replaces the rows of updated keys in a versioned table."""
+def keyed_table_sink(work: str, keys: list[str], part: Column | None = None):
+    """foreachBatch sink that replaces the rows of updated keys in a versioned table.
+
+    ``part`` is a whole number, never null, computed from the keys, such as the month; only the
+    parts that a micro-batch touches are read and rewritten.  Without it the table is one part.
+    """
+    part = F.lit(0) if part is None else part
+
     def each(df, epoch):
         store = TableStore(df.sparkSession, f"{work}/table", "result")
         info = {"stream": stream_id(df), "epoch": epoch}
         if applied(store, **info):
             return
-        if store.current() is None:
-            store.write(df, reason="stream", info=info)
+        updated = checkpoint(df)
+        touched = [f"_part={r[0]}" for r in updated.select(part).distinct().collect()]
+        if not touched:
             return
-        old = store.read()
-        kept = old.join(df.select(*keys), [old[k].eqNullSafe(df[k]) for k in keys], "left_anti")
-        store.write(kept.unionByName(df), reason="stream", info=info)
+        paths = [path for name, path in store.parts().items() if name in touched]
+        if paths:
+            old = df.sparkSession.read.parquet(*paths)
+            new = updated.select(*keys)
+            updated = old.join(new, [old[k].eqNullSafe(new[k]) for k in keys], "left_anti").unionByName(updated)
+        store.replace_parts(updated, part, reason="stream", info=info)
     return each
 
 
@@ -148,7 +158,8 @@ def stream_daily_sales_job(spark: SparkSession, tables_dir: str, work: str | Non
         F.coalesce(F.sum("SalesAmount"), F.lit(0.0)).alias("SalesAmount"),
         F.avg("UnitPrice").alias("UnitPrice"),
         F.coalesce(F.sum("DiscountAmount"), F.lit(0.0)).alias("DiscountAmount")).select(*DAILY_COLUMNS)
-    _run(daily.writeStream.outputMode("update").foreachBatch(_keyed_table_sink(work, ["DateKey", "ProductKey"])),
+    month = F.year("DateKey") * 100 + F.month("DateKey")
+    _run(daily.writeStream.outputMode("update").foreachBatch(keyed_table_sink(work, ["DateKey", "ProductKey"], month)),
          f"{work}/checkpoint")
     return _final(spark, work, "DateKey date, ProductKey long, ProductName string, SalesQuantity long, "
                                "SalesAmount double, UnitPrice double, DiscountAmount double")
@@ -166,7 +177,7 @@ def stream_location_revenue_job(spark: SparkSession, tables_dir: str, work: str
                .join(customers, "CustomerKey").join(geo, "GeographyKey"))
     agg = counted.groupBy("country", quarter_label(F.col("_t")).alias("quarter")).agg(
         F.sum("SalesAmount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(_keyed_table_sink(work, ["country", "quarter"])),
+    _run(agg.writeStream.outputMode("update").foreachBatch(keyed_table_sink(work, ["country", "quarter"])),
          f"{work}/checkpoint")
     return _final(spark, work, "country string, quarter string, revenue double, lines long")
 
@@ -180,7 +191,7 @@ def stream_trending_products_job(spark: SparkSession, tables_dir: str, k: int =
     per_name = (lines.select("ProductKey", "SalesQuantity").join(names, "ProductKey")
                 .where(F.col("name").isNotNull())
                 .groupBy("name").agg(F.sum("SalesQuantity").cast("long").alias("qty")))
-    _run(per_name.writeStream.outputMode("update").foreachBatch(_keyed_table_sink(work, ["name"])),
+    _run(per_name.writeStream.outputMode("update").foreachBatch(keyed_table_sink(work, ["name"])),
          f"{work}/checkpoint")
     totals = _final(spark, work, "name string, qty long")
     order = Window.partitionBy(F.lit(0)).orderBy(F.desc("qty"), F.asc("name"))

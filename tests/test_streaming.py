@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from result_checks import assert_matches_sql, assert_matches_sql_keyed, tables_dir
 from martlens.plans import demand as D
 from martlens.plans import maintenance as MP
@@ -66,3 +68,20 @@ def test_second_stream_into_a_table_is_applied(spark, tmp_path):
         rows.where(part).write.parquet(str(tmp_path / f"in{k}"))
         S.stream_upsert(spark, store, spark.readStream.schema(schema).parquet(str(tmp_path / f"in{k}")), str(tmp_path / f"c{k}"))
     assert sorted(r[0] for r in store.read().select("SalesKey").collect()) == list(range(6))
+
+
+def test_untouched_parts_keep_their_files(spark, tmp_path):
+    sink = S.keyed_table_sink(str(tmp_path), ["month", "k"], F.col("month"))
+    rows = lambda *r: spark.createDataFrame(list(r), "month int, k long, v double")
+    sink(rows((1, 1, 1.0), (1, None, 2.0), (2, 1, 3.0), (3, 1, 4.0)), 0)
+    store = TableStore(spark, f"{tmp_path}/table")
+    before = store.parts()
+    store.backup("check")
+    sink(rows((2, 1, 30.0), (2, 2, 5.0), (4, 1, 6.0)), 1)
+    sink(rows((2, 1, 99.0)), 1)  # the same micro-batch again changes nothing
+    sink(rows().limit(0), 2)
+    after = store.parts()
+    assert [name for name in after if after[name] != before.get(name)] == ["_part=2", "_part=4"]
+    assert sorted(map(str, map(tuple, store.read().collect()))) == [
+        "(1, 1, 1.0)", "(1, None, 2.0)", "(2, 1, 30.0)", "(2, 2, 5.0)", "(3, 1, 4.0)", "(4, 1, 6.0)"]
+    assert store.read(1).count() == 4 and store.backups()[0]["parts"] == before
