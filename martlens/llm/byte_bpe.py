@@ -7,13 +7,15 @@ its neighbours, and entries outdated by a merge are skipped when they come up.
 pre-token of n bytes takes about n steps, however long it is.
 
 One queue serves many pre-tokens: they stand in one list, set apart by a byte that
-UTF-8 never holds, so no pair reaches across.
+UTF-8 never holds, so no pair reaches across.  Pre-tokens do not affect each other, so a
+full bucket is merged in all of them at once, one position in each.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -33,8 +35,10 @@ WORD_BITS = 8
 LOW_BITS = (1 << WORD_BITS) - 1
 #: A byte that UTF-8 text never holds.
 BARRIER = b"\xff"
-#: Pre-tokens that share a queue: enough to fill its buckets, few enough for the processor's cache.
-TOGETHER = 3000
+#: From this many positions on, a bucket is merged in steps of many positions.
+MANY = 48
+#: Pre-tokens that share a queue: enough to fill its buckets.
+TOGETHER = 50_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -42,6 +46,35 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
+def two_views(values: np.ndarray) -> tuple[array, np.ndarray]:
+    """The same memory as an array with fast single access and as a numpy array."""
+    single = array("q", values.astype(np.int64).tobytes())
+    return single, np.frombuffer(single, np.int64)
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it; the first always does."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
+class Neighbours:
+    """Which tokens join with a neighbour on one side, from rows of (token, neighbour, joined token)."""
+
+    def __init__(self, rows: np.ndarray):
+        tokens, self.others, self.joined = rows[np.lexsort((rows[:, 1], rows[:, 0]))].T.copy()
+        self.bounds = np.searchsorted(tokens, np.arange(tokens.max(initial=0) + 2)).tolist()
+
+    def ranks(self, token: int, others: np.ndarray) -> np.ndarray:
+        """Rank of the token joined with each of the others; -1 where they form none."""
+        low, high = self.bounds[token:token + 2] if token + 1 < len(self.bounds) else (0, 0)
+        if low == high:
+            return np.full(len(others), -1)
+        at = low + np.minimum(np.searchsorted(self.others[low:high], others), high - low - 1)
+        return np.where(self.others[at] == others, self.joined[at], -1)
+
+
 class ByteBPE:
     """Encoder and decoder for one table of ranks."""
 
@@ -51,6 +84,9 @@ class ByteBPE:
         self.split = regex.compile(pattern).findall
         self.merged = {token: rank for token, rank in ranks.items() if len(token) > 1 and BARRIER not in token}
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+        splits = np.array([(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in self.merged.items()
+                           for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]).reshape(-1, 3)
+        self.behind, self.ahead = Neighbours(splits), Neighbours(splits[:, [1, 0, 2]])
         self.pair_ranks = np.full(1 << 16, -1)
         for token, rank in self.merged.items():
             if len(token) == 2:
@@ -67,17 +103,35 @@ class ByteBPE:
         rank_of, data = self.merged.get, BARRIER + b"".join(t + BARRIER for t in pre_tokens)
         codes = np.frombuffer(data, np.uint8).astype(np.int64)
         pairs = np.append(self.pair_ranks[codes[:-1] << 8 | codes[1:]], -1)
-        order = np.argsort(pairs, kind="stable")
-        order = order[np.searchsorted(pairs[order], 0):]
-        found, firsts = np.unique(pairs[order], return_index=True)
-        buckets = dict(zip(found.tolist(), map(np.ndarray.tolist, np.split(order, firsts[1:])), strict=False))
+        owner = np.cumsum(codes == BARRIER[0])  # number of the pre-token at each position
+        # By start of a part: its id, the rank of its pair, and the linked list of parts.  Each is
+        # seen twice, for single steps and for steps of many positions.
+        ids, all_ids = two_views(self.byte_ids[codes])
+        waiting, all_waiting = two_views(pairs)
+        after, all_after = two_views(np.arange(1, len(data) + 2))
+        before, all_before = two_views(np.arange(-1, len(data)))
+        buckets: dict[int, list[int]] = {}
         words: dict[int, int] = {}  # of the bitmap, by their number
-        for rank in buckets:
-            words[rank >> WORD_BITS] = words.get(rank >> WORD_BITS, 0) | 1 << (rank & LOW_BITS)
-        summary = sum(1 << high for high in words)  # which words have bits
-        ids, waiting = self.byte_ids[codes].tolist(), pairs.tolist()  # by start of a part: its id, the rank of its pair
-        after, before = list(range(1, len(data) + 2)), list(range(-1, len(data)))  # linked list of parts
-
+        summary = 0  # which words have bits
+
+        def put(ranks: np.ndarray, starts: np.ndarray) -> None:
+            """Let positions wait for their ranks; those below 0 never merge."""
+            nonlocal summary
+            some = np.flatnonzero(ranks >= 0)
+            order = some[np.argsort(ranks[some], kind="stable")]
+            ranks, starts = ranks[order], starts[order].tolist()
+            firsts = np.flatnonzero(changes(ranks))
+            ends = [*firsts[1:].tolist(), len(starts)]
+            for rank, a, b in zip(ranks[firsts].tolist(), firsts.tolist(), ends, strict=False):
+                if rank in buckets:
+                    buckets[rank] += starts[a:b]
+                else:
+                    buckets[rank] = starts[a:b]
+                    high = rank >> WORD_BITS
+                    words[high] = words.get(high, 0) | 1 << (rank & LOW_BITS)
+                    summary |= 1 << high
+
+        put(pairs, np.arange(len(pairs)))
         while summary:
             high = (summary & -summary).bit_length() - 1
             word = words[high]
@@ -87,6 +141,23 @@ class ByteBPE:
                 summary &= summary - 1
             bucket = buckets.pop(rank)
             bucket.sort()
+            if len(bucket) >= MANY:
+                start = np.array(bucket)
+                start = start[all_waiting[start] == rank]
+                first = changes(owner[start])
+                if 2 * np.count_nonzero(first) >= max(MANY, len(start)):
+                    # One merge in each pre-token at once; its other positions wait for their turn.
+                    put(np.full(len(start) - np.count_nonzero(first), rank), start[~first])
+                    start = start[first]
+                    gone, left = all_after[start], all_before[start]
+                    end = all_after[gone]
+                    all_after[start], all_before[end] = end, start
+                    all_ids[start], all_ids[gone], all_waiting[gone] = rank, -1, -1
+                    changed = np.concatenate([start, left])
+                    new = np.concatenate([self.behind.ranks(rank, all_ids[end]), self.ahead.ranks(rank, all_ids[left])])
+                    all_waiting[changed] = new
+                    put(new, changed)
+                    continue
             lower = False
             for done, start in enumerate(bucket, 1):
                 if waiting[start] != rank:
@@ -110,13 +181,10 @@ class ByteBPE:
                             lower = lower or new < rank
                 if lower:  # that pair goes first, the rest of this bucket waits
                     if done < len(bucket):
-                        buckets[rank] = bucket[done:]
-                        high = rank >> WORD_BITS
-                        words[high] |= 1 << (rank & LOW_BITS)
-                        summary |= 1 << high
+                        put(np.full(len(bucket) - done, rank), np.array(bucket[done:]))
                     break
 
-        parts = np.array(ids)
+        parts = all_ids.copy()
         parts[codes == BARRIER[0]] = -2
         parts = parts[parts != -1]
         ends = np.flatnonzero(parts == -2).tolist()
