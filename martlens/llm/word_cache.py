@@ -37,7 +37,7 @@ class WordCache:
     many different words a corpus has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 8_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 5_000_000):
         self.encode, self.limit = encode, limit
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
