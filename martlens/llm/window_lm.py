@@ -4,146 +4,255 @@ A small network predicts each word from the words on both sides of it.  The sum
 these conditional log-probabilities over a text scores it: fluent text is
 predictable from both sides, junk is not.
 
-Words fall into classes: the most frequent words of the corpus have one each, all
-others share classes by length.  Word counts come from all documents.  Training
-goes over all documents too: every partition trains a copy of the network on
-randomly masked words, and the copies are averaged after each round.
+Every word that the corpus holds at least ``LEAST_COUNT`` times is predicted as
+itself, so the vocabulary grows with the corpus.  Rarer words are predicted by
+length, and the words of one length share its probability equally.  The network
+takes yes-or-no decisions down a Huffman tree of all words, about as many as a word
+has bits of information, so a word costs little however large the vocabulary is.
+
+Training goes over all documents: every partition trains a copy of the network on
+randomly masked words, and the changes are averaged after each round.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.sources.tables import read_table
 
-COUNT_BUCKETS = 1 << 16
-FREQUENT, BY_LENGTH = 108, 19
-#: The class beside the ends of a text comes last.
-CLASSES = FREQUENT + BY_LENGTH + 1
-OUTSIDE = CLASSES - 1
+LEAST_COUNT = 5
+BY_LENGTH = 19
 WINDOW = 2
 OFFSETS = tuple(o for o in range(-WINDOW, WINDOW + 1) if o)
+#: Numbers per word and per decision; the last one of a decision is its bias.
 WIDTH = 16
-STEP = 8192
+STEP = 2048
+#: Rows of the weights that are averaged together.
+BLOCK = 1024
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-case words of all texts in one array, and the word count of each text."""
+    split = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    words, owners = pc.list_flatten(split), pc.list_parent_indices(split)
+    filled = pc.not_equal(words, "")
+    return words.filter(filled), np.bincount(owners.filter(filled).to_numpy(), minlength=len(texts))
+
+
+def huffman_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each leaf and decision but the root: twice its parent decision, plus 1 on the yes side.
+
+    Then the depth of each leaf, and the count below each leaf and decision.
+    Decisions are numbered upwards from the deepest, the root comes last.
+    """
+    n = len(counts)
+    order = np.argsort(counts, kind="stable")
+    leaves, weights = [*counts[order].tolist(), np.inf], []
+    parents, names = np.zeros(2 * n - 1, np.int32), order.tolist()
+    leaf = inner = 0
+    for k in range(n - 1):
+        weight = 0
+        for side in (0, 1):
+            if inner == k or leaves[leaf] <= weights[inner]:
+                parents[names[leaf]] = 2 * k + side
+                weight += leaves[leaf]
+                leaf += 1
+            else:
+                parents[n + inner] = 2 * k + side
+                weight += weights[inner]
+                inner += 1
+        weights.append(weight)
+    depths, at = np.zeros(n, np.uint8), np.arange(n)
+    while len(below := np.flatnonzero(at < 2 * n - 2)):
+        depths[below] += 1
+        at[below] = n + (parents[at[below]] >> 1)
+    return parents, depths, np.concatenate([counts, np.array(weights)])
 
 
 @dataclass
 class WindowNetwork:
-    """Word classes, and the weights: an input table per offset, output weights and biases."""
-
-    classes: dict[str, int]
-    inputs: np.ndarray
-    outputs: np.ndarray
-    biases: np.ndarray
-
-    def parameters(self) -> np.ndarray:
-        return np.concatenate([self.inputs.ravel(), self.outputs.ravel(), self.biases])
-
-    def with_parameters(self, flat: np.ndarray) -> WindowNetwork:
-        a, b = self.inputs.size, self.inputs.size + self.outputs.size
-        flat = flat.astype(np.float32)
-        return WindowNetwork(self.classes, flat[:a].reshape(self.inputs.shape), flat[a:b].reshape(self.outputs.shape), flat[b:])
-
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Word classes of all texts in one array, set apart by outside classes, and the word count of each."""
-        flat, sizes, get = [OUTSIDE] * WINDOW, [], self.classes.get
-        for text in texts:
-            words = (text or "").lower().split()
-            flat += [get(w) or FREQUENT + min(len(w), BY_LENGTH) - 1 for w in words]
-            flat += [OUTSIDE] * WINDOW
-            sizes.append(len(words))
-        return np.array(flat, np.int32), np.array(sizes)
-
-    def predict(self, flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values and log-probabilities of all classes at the given places."""
-        hidden = np.tanh(sum(self.inputs[k][flat[at + o]] for k, o in enumerate(OFFSETS)))
-        logits = hidden @ self.outputs + self.biases
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The vocabulary, its tree, and the weights.
+
+    Leaves of the tree are the ``words``, then the lengths of rarer words; ``shares`` has the
+    logarithm of each length's number of words.  Rows of the weights are the vectors of all
+    leaves and of the place beside a text, then those of the decisions, then a matrix per offset.
+    """
+
+    words: pa.Array
+    shares: np.ndarray
+    parents: np.ndarray
+    depths: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+
+    @property
+    def classes(self) -> dict[str, int]:
+        """The words that are predicted as themselves, with their leaves."""
+        return {w: i for i, w in enumerate(self.words.to_pylist())}
+
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Views of the weights: word vectors, decisions, and the matrices of the offsets."""
+        n = len(self.depths)
+        return self.weights[:n + 1], self.weights[n + 1:2 * n], self.weights[2 * n:].reshape(len(OFFSETS), WIDTH, WIDTH)
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Leaves of all texts in one array, set apart by outside places; where words stand in it; word counts."""
+        words, sizes = split_words(texts)
+        lengths = np.minimum(pc.utf8_length(words).to_numpy(), BY_LENGTH) - 1
+        found = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy()
+        places = np.arange(len(words)) + WINDOW * np.repeat(np.arange(1, len(texts) + 1), sizes)
+        flat = np.full(len(words) + WINDOW * (len(texts) + 1), len(self.depths), np.int32)
+        flat[places] = np.where(found < 0, len(self.words) + lengths, found)
+        return flat, places, sizes
+
+    def look_around(self, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Hidden values at the given places; the last one is always 1."""
+        vectors, _, turns = self.parts()
+        hidden = np.tanh(sum(vectors[flat[at + o]] @ turns[k] for k, o in enumerate(OFFSETS)))
+        hidden[:, -1] = 1
+        return hidden
+
+    def deepest_first(self, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return at[np.argsort(255 - self.depths[flat[at]], kind="stable")]
+
+    def climb(self, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Decisions and their sides from the leaves, deepest first, up to the root; leaves at the root drop off the end."""
+        n, at = len(self.depths), leaves
+        ended = np.cumsum(np.bincount(self.depths[leaves]))
+        for level in range(len(ended) - 1):
+            step = self.parents[at[:len(leaves) - ended[level]]]
+            yield step >> 1, step & 1
+            at = n + (step >> 1)
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Word count and summed log-probability of each text."""
-        flat, sizes = self.read(texts)
-        places = np.flatnonzero(flat != OUTSIDE)
-        logs = np.empty(len(places))
+        flat, places, sizes = self.read(texts)
+        decisions, logs = self.parts()[1], np.zeros(len(flat))
         for i in range(0, len(places), STEP):
-            at = places[i:i + STEP]
-            logs[i:i + STEP] = self.predict(flat, at)[1][np.arange(len(at)), flat[at]]
+            at = self.deepest_first(flat, places[i:i + STEP])
+            hidden, found = self.look_around(flat, at), np.zeros(len(at), np.float32)
+            for nodes, sides in self.climb(flat[at]):
+                against = np.einsum("ij,ij->i", decisions[nodes], hidden[:len(nodes)]) * (1 - 2 * sides).astype(np.float32)
+                found[:len(nodes)] -= np.log(1 + np.exp(np.minimum(against, 80)))
+            logs[at] = found
+        rare = flat[places] - len(self.words)
+        logs = logs[places] - np.where(rare < 0, 0, self.shares[np.maximum(rare, 0)])
         sums = np.bincount(np.repeat(np.arange(len(texts)), sizes), weights=logs, minlength=len(texts))
         return sizes, sums.astype(float)  # without any word, bincount counts in integers
 
-    def train(self, texts: list[str | None], rng: np.random.Generator, share: float, rate: float, batch: int = 256) -> int:
+    def train(self, texts: pa.Array, rng: np.random.Generator, share: float, rate: float) -> int:
         """Go once over a random share of the words; gives their number."""
-        flat, _ = self.read(texts)
-        places = np.flatnonzero(flat != OUTSIDE)
+        flat, places, _ = self.read(texts)
         places = rng.permutation(places[rng.random(len(places)) < share])
-        one_hot = np.eye(CLASSES, dtype=np.float32)
-        for i in range(0, len(places), batch):
-            at = places[i:i + batch]
-            hidden, logs = self.predict(flat, at)
-            error = (np.exp(logs) - one_hot[flat[at]]) * (rate / len(at))
-            back = (error @ self.outputs.T) * (1 - hidden * hidden)
-            self.outputs -= hidden.T @ error
-            self.biases -= error.sum(axis=0)
+        vectors, decisions, turns = self.parts()
+        n, size = len(self.depths), min(STEP, max(64, len(places) // 64))
+        # What many words of a batch share moves by their mean, what one word has for itself by its own error.
+        rates = (rate / np.maximum(1, self.counts * (size / self.counts[-1]))).astype(np.float32)
+        rates_in, rates_out = np.append(rates[:n], np.float32(rate / size)), rates[n:]
+        for i in range(0, len(places), size):
+            at = self.deepest_first(flat, places[i:i + size])
+            hidden = self.look_around(flat, at)
+            back = np.zeros_like(hidden)
+            for nodes, sides in self.climb(flat[at]):
+                rows, seen = decisions[nodes], hidden[:len(nodes)]
+                error = 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", rows, seen), 80))) - sides.astype(np.float32)
+                back[:len(nodes)] += error[:, None] * rows
+                add_rows(decisions, nodes, seen * (-error * rates_out[nodes])[:, None])
+            back *= 1 - hidden * hidden
             for k, o in enumerate(OFFSETS):
-                self.inputs[k] -= one_hot[flat[at + o]].T @ back
+                beside = flat[at + o]
+                change = back @ turns[k].T
+                turns[k] -= vectors[beside].T @ back * np.float32(rate / len(at))
+                add_rows(vectors, beside, change * -rates_in[beside][:, None])
         return len(places)
 
 
+def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add to rows of a table, some of them repeatedly."""
+    cells = rows[:, None].astype(np.int64) * WIDTH + np.arange(WIDTH)
+    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+
+
 def count_words(documents: DataFrame) -> DataFrame:
-    """Word counts of all documents by hash bucket, each with its most frequent ``word``."""
+    """Exact counts ``n`` of each ``word`` in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, best = np.zeros(COUNT_BUCKETS, np.int64), {}
         for batch in batches:
-            words = Counter()
-            for text in batch["text"].to_pylist():
-                words.update((text or "").lower().split())
-            for word, n in words.items():
-                bucket = zlib.crc32(word.encode("utf-8", "replace")) % COUNT_BUCKETS
-                totals[bucket] += n
-                if n > best.get(bucket, (0, ""))[0]:
-                    best[bucket] = n, word
-        filled = sorted(best)
-        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(totals[filled]),
-                                          pa.array([best[b][1] for b in filled], pa.string())], ["bucket", "n", "word"])
-
-    counts = documents.select(F.col("text").cast("string")).mapInArrow(count, "bucket int, n long, word string")
-    return counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.max_by("word", F.struct("n", "word")).alias("word"))
+            found = split_words(batch["text"])[0].value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+
+    counts = documents.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def new_network(documents: DataFrame) -> WindowNetwork:
+    """A network that knows how frequent words are, but not yet what stands beside them."""
+    own = F.col("n") >= LEAST_COUNT
+    counts = count_words(documents).groupBy(F.when(own, F.col("word")).alias("word"),
+                                            F.when(~own, F.least(F.length("word"), F.lit(BY_LENGTH))).alias("length"))
+    found = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    frequent, rare = found.filter(pc.is_valid(found["word"])), found.filter(pc.is_valid(found["length"]))
+    # A length's words include one that the corpus does not have.
+    totals, words = np.ones((2, BY_LENGTH), np.int64)
+    totals[rare["length"].to_numpy() - 1] += rare["n"].to_numpy()
+    words[rare["length"].to_numpy() - 1] += rare["words"].to_numpy()
+    parents, depths, below = huffman_tree(np.concatenate([frequent["n"].to_numpy(), totals]))
+    n, rng = len(depths), np.random.default_rng(11)
+    weights = np.zeros((2 * n + len(OFFSETS) * WIDTH, WIDTH), np.float32)
+    weights[:n + 1] = rng.normal(0, 0.5, (n + 1, WIDTH))
+    weights[2 * n:] = rng.normal(0, WIDTH ** -0.5, (len(OFFSETS) * WIDTH, WIDTH))
+    sides = np.zeros(2 * n - 2)
+    sides[parents[:-1]] = below[:-1]
+    weights[n + 1:2 * n, -1] = np.log(sides[1::2] / sides[::2])
+    return WindowNetwork(frequent["word"].combine_chunks(), np.log(words), parents, depths, below, weights)
+
+
+def average_changes(pieces: pa.Table) -> pa.Table:
+    """Mean change of each row of one block, over the copies that changed it, by the words they saw."""
+    total, seen = np.zeros((BLOCK, WIDTH)), np.zeros((BLOCK, 1))
+    for piece in pieces.to_pylist():
+        rows = np.frombuffer(piece["rows"], np.int16)
+        total[rows] += np.frombuffer(piece["changes"], np.float16).reshape(-1, WIDTH) * float(piece["seen"])
+        seen[rows] += piece["seen"]
+    rows = np.flatnonzero(seen)
+    return pa.table({"block": pieces["block"][:1], "rows": [rows.astype(np.int16).tobytes()],
+                     "changes": [(total[rows] / seen[rows]).astype(np.float16).tobytes()], "seen": pieces["seen"][:1]}, CHANGES)
+
+
+CHANGES = pa.schema([("block", pa.int32()), ("rows", pa.binary()), ("changes", pa.binary()), ("seen", pa.int64())])
 
 
 def train_network(documents: DataFrame, rounds: int = 2, share: float = 0.15, rate: float = 0.5) -> WindowNetwork:
     """Train on all documents; ``share`` of all words is masked and predicted in each round."""
-    frequent = count_words(documents).orderBy(F.desc("n"), "word").limit(FREQUENT - 1).collect()
-    rng = np.random.default_rng(11)
-    network = WindowNetwork({r["word"]: i for i, r in enumerate(frequent, 1)},
-                            rng.normal(0, 0.1, (len(OFFSETS), CLASSES, WIDTH)).astype(np.float32),
-                            rng.normal(0, 0.1, (WIDTH, CLASSES)).astype(np.float32), np.zeros(CLASSES, np.float32))
+    network = new_network(documents)
     for turn in range(rounds):
         shared = documents.sparkSession.sparkContext.broadcast(network)
 
         def fit(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             start, seen, rng = shared.value, 0, np.random.default_rng(turn)
-            own = start.with_parameters(start.parameters())
+            own = replace(start, weights=start.weights.copy())
             for batch in batches:
-                seen += own.train(batch["text"].to_pylist(), rng, share, rate / (1 + turn))
-            if seen:
-                values = own.parameters().astype(float)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values * seen),
-                                                  pa.array(np.full(len(values), seen))], ["i", "weighted", "seen"])
-
-        copies = documents.select(F.col("text").cast("string")).mapInArrow(fit, "i int, weighted double, seen long")
-        mean = copies.groupBy("i").agg((F.sum("weighted") / F.sum("seen")).alias("value")).toArrow().sort_by("i")
-        if len(mean):
-            network = network.with_parameters(mean["value"].to_numpy())
+                seen += own.train(batch["text"], rng, share, rate / (1 + turn))
+            for block in range(0, len(own.weights) if seen else 0, BLOCK):
+                changes = own.weights[block:block + BLOCK] - start.weights[block:block + BLOCK]
+                rows = np.flatnonzero(changes.any(axis=1))
+                if len(rows):
+                    yield pa.RecordBatch.from_arrays([pa.array([block // BLOCK], pa.int32()), pa.array([rows.astype(np.int16).tobytes()]),
+                                                      pa.array([changes[rows].astype(np.float16).tobytes()]), pa.array([seen])], schema=CHANGES)
+
+        schema = "block int, rows binary, changes binary, seen long"
+        copies = documents.select(F.col("text").cast("string")).mapInArrow(fit, schema)
+        network = replace(network, weights=network.weights.copy())
+        for mean in copies.groupBy("block").applyInArrow(average_changes, schema).toArrow().to_pylist():
+            rows = np.frombuffer(mean["rows"], np.int16) + mean["block"] * BLOCK
+            network.weights[rows] += np.frombuffer(mean["changes"], np.float16).reshape(-1, WIDTH)
     return network
 
 
@@ -157,7 +266,7 @@ def score_documents(documents: DataFrame, network: WindowNetwork) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums = shared.value.score(batch["text"].to_pylist())
+            sizes, sums = shared.value.score(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sums)],
                                              ["doc_id", "n_words", "log_likelihood"])
 

@@ -210,6 +210,20 @@ def test_language_scores_tell_prose_from_shuffled_words(spark, documents):
     assert window_lm.train_network(fluent.limit(0)).classes == {}
 
 
+def test_language_model_knows_every_repeated_word(spark):
+    words = [f"word{i:03}" for i in range(600)]
+    texts = [" ".join(words[i:] + words[:i]) for i in range(0, 600, 60)] + ["onlyone " + " ".join(["word000"] * 50)]
+    network = window_lm.train_network(frame(spark, texts))
+    assert set(network.classes) == set(words)
+    counts = {r.word: r.n for r in window_lm.count_words(frame(spark, texts)).collect()}
+    assert counts == {w: 10 + 50 * (w == "word000") for w in words} | {"onlyone": 1}
+    tried = frame(spark, ["word300", "madeup7", *words, "onlyone", *(("x" * n) for n in range(1, 20) if n != 7)])
+    scores = [r.log_likelihood for r in window_lm.score_documents(tried, network).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.5
+    # Beside no other words, the probabilities of all words and lengths add up to 1, but for the word that stands for new ones.
+    assert 0.99 < np.exp(scores[2:]).sum() <= 1.0001
+
+
 def test_main_text_of_pages(spark):
     story = "<p>A long first paragraph, with commas, which tells the story.</p><p>Short &amp; sweet.</p><p>Another long one, of some length, to end the story."
     page = ('<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><a href=/>Home</a></header><nav><ul><li>'
