@@ -10,8 +10,9 @@ length, and the words of one length share its probability equally.  The network
 takes yes-or-no decisions down a Huffman tree of all words, about as many as a word
 has bits of information, so a word costs little however large the vocabulary is.
 
-Training goes over all documents: every partition trains a copy of the network on
-randomly masked words, and the changes are averaged after each round.
+Training goes over all words of all documents.  The words of each text are dealt into
+masks, and each round predicts those of the next mask.  Every partition trains a copy
+of the network, and the changes are averaged after each round.
 """
 
 from __future__ import annotations
@@ -89,7 +90,6 @@ class WindowNetwork:
     shares: np.ndarray
     parents: np.ndarray
     depths: np.ndarray
-    counts: np.ndarray
     weights: np.ndarray
 
     @property
@@ -115,7 +115,7 @@ class WindowNetwork:
     def look_around(self, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Hidden values at the given places; the last one is always 1."""
         vectors, _, turns = self.parts()
-        hidden = np.tanh(sum(vectors[flat[at + o]] @ turns[k] for k, o in enumerate(OFFSETS)))
+        hidden = np.tanh(sum(vectors.take(flat[at + o], axis=0) @ turns[k] for k, o in enumerate(OFFSETS)))
         hidden[:, -1] = 1
         return hidden
 
@@ -139,7 +139,7 @@ class WindowNetwork:
             at = self.deepest_first(flat, places[i:i + STEP])
             hidden, found = self.look_around(flat, at), np.zeros(len(at), np.float32)
             for nodes, sides in self.climb(flat[at]):
-                against = np.einsum("ij,ij->i", decisions[nodes], hidden[:len(nodes)]) * (1 - 2 * sides).astype(np.float32)
+                against = np.einsum("ij,ij->i", decisions.take(nodes, axis=0), hidden[:len(nodes)]) * (1 - 2 * sides).astype(np.float32)
                 found[:len(nodes)] -= np.log(1 + np.exp(np.minimum(against, 80)))
             logs[at] = found
         rare = flat[places] - len(self.words)
@@ -147,21 +147,31 @@ class WindowNetwork:
         sums = np.bincount(np.repeat(np.arange(len(texts)), sizes), weights=logs, minlength=len(texts))
         return sizes, sums.astype(float)  # without any word, bincount counts in integers
 
-    def train(self, texts: pa.Array, rng: np.random.Generator, share: float, rate: float) -> int:
-        """Go once over a random share of the words; gives their number."""
-        flat, places, _ = self.read(texts)
-        places = rng.permutation(places[rng.random(len(places)) < share])
+    def count(self, leaves: np.ndarray) -> np.ndarray:
+        """How many of these leaves are each leaf, and lie below each decision."""
+        n = len(self.depths)
+        numbers = np.bincount(leaves, minlength=2 * n - 1)
+        used = self.deepest_first(np.arange(n), np.flatnonzero(numbers[:n]))
+        for nodes, _ in self.climb(used):
+            np.add.at(numbers, n + nodes, numbers[used[:len(nodes)]])
+        return numbers
+
+    def train(self, texts: pa.Array, rng: np.random.Generator, mask: int, masks: int, rate: float) -> int:
+        """Predict the words of one of the masks that every text is dealt into; gives their number."""
+        flat, places, sizes = self.read(texts)
+        in_text = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        places = rng.permutation(places[in_text % masks == mask])
         vectors, decisions, turns = self.parts()
         n, size = len(self.depths), min(STEP, max(64, len(places) // 64))
         # What many words of a batch share moves by their mean, what one word has for itself by its own error.
-        rates = (rate / np.maximum(1, self.counts * (size / self.counts[-1]))).astype(np.float32)
+        rates = (rate / np.maximum(1, self.count(flat[places]) * (size / max(1, len(places))))).astype(np.float32)
         rates_in, rates_out = np.append(rates[:n], np.float32(rate / size)), rates[n:]
         for i in range(0, len(places), size):
             at = self.deepest_first(flat, places[i:i + size])
             hidden = self.look_around(flat, at)
             back = np.zeros_like(hidden)
             for nodes, sides in self.climb(flat[at]):
-                rows, seen = decisions[nodes], hidden[:len(nodes)]
+                rows, seen = decisions.take(nodes, axis=0), hidden[:len(nodes)]
                 error = 1 / (1 + np.exp(np.minimum(-np.einsum("ij,ij->i", rows, seen), 80))) - sides.astype(np.float32)
                 back[:len(nodes)] += error[:, None] * rows
                 add_rows(decisions, nodes, seen * (-error * rates_out[nodes])[:, None])
@@ -169,15 +179,16 @@ class WindowNetwork:
             for k, o in enumerate(OFFSETS):
                 beside = flat[at + o]
                 change = back @ turns[k].T
-                turns[k] -= vectors[beside].T @ back * np.float32(rate / len(at))
+                turns[k] -= vectors.take(beside, axis=0).T @ back * np.float32(rate / len(at))
                 add_rows(vectors, beside, change * -rates_in[beside][:, None])
         return len(places)
 
 
 def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows of a table, some of them repeatedly."""
-    cells = rows[:, None].astype(np.int64) * WIDTH + np.arange(WIDTH)
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    pairs = WIDTH // 2  # two numbers are added as one complex number, which takes half the places
+    cells = np.add.outer(rows.astype(np.int64) * pairs, np.arange(pairs))
+    np.add.at(table.reshape(-1).view(np.complex64), cells.ravel(), values.reshape(-1).view(np.complex64))
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -211,7 +222,7 @@ def new_network(documents: DataFrame) -> WindowNetwork:
     sides = np.zeros(2 * n - 2)
     sides[parents[:-1]] = below[:-1]
     weights[n + 1:2 * n, -1] = np.log(sides[1::2] / sides[::2])
-    return WindowNetwork(frequent["word"].combine_chunks(), np.log(words), parents, depths, below, weights)
+    return WindowNetwork(frequent["word"].combine_chunks(), np.log(words), parents, depths, weights)
 
 
 def average_changes(pieces: pa.Table) -> pa.Table:
@@ -229,9 +240,12 @@ def average_changes(pieces: pa.Table) -> pa.Table:
 CHANGES = pa.schema([("block", pa.int32()), ("rows", pa.binary()), ("changes", pa.binary()), ("seen", pa.int64())])
 
 
-def train_network(documents: DataFrame, rounds: int = 2, share: float = 0.15, rate: float = 0.5) -> WindowNetwork:
-    """Train on all documents; ``share`` of all words is masked and predicted in each round."""
-    network = new_network(documents)
+def train_network(documents: DataFrame, rounds: int = 2, share: float = 0.5, rate: float = 0.5) -> WindowNetwork:
+    """Train on all documents; each round predicts the next ``share`` of every text's words.
+
+    As many rounds as there are such shares predict every word once.
+    """
+    network, masks = new_network(documents), round(1 / share)
     for turn in range(rounds):
         shared = documents.sparkSession.sparkContext.broadcast(network)
 
@@ -239,7 +253,7 @@ def train_network(documents: DataFrame, rounds: int = 2, share: float = 0.15, ra
             start, seen, rng = shared.value, 0, np.random.default_rng(turn)
             own = replace(start, weights=start.weights.copy())
             for batch in batches:
-                seen += own.train(batch["text"], rng, share, rate / (1 + turn))
+                seen += own.train(batch["text"], rng, turn % masks, masks, rate / (1 + turn))
             for block in range(0, len(own.weights) if seen else 0, BLOCK):
                 changes = own.weights[block:block + BLOCK] - start.weights[block:block + BLOCK]
                 rows = np.flatnonzero(changes.any(axis=1))
@@ -251,7 +265,7 @@ def train_network(documents: DataFrame, rounds: int = 2, share: float = 0.15, ra
         copies = documents.select(F.col("text").cast("string")).mapInArrow(fit, schema)
         network = replace(network, weights=network.weights.copy())
         for mean in copies.groupBy("block").applyInArrow(average_changes, schema).toArrow().to_pylist():
-            rows = np.frombuffer(mean["rows"], np.int16) + mean["block"] * BLOCK
+            rows = np.frombuffer(mean["rows"], np.int16).astype(np.int64) + mean["block"] * BLOCK
             network.weights[rows] += np.frombuffer(mean["changes"], np.float16).reshape(-1, WIDTH)
     return network
 

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -224,6 +225,13 @@ def test_language_model_knows_every_repeated_word(spark):
     assert 0.99 < np.exp(scores[2:]).sum() <= 1.0001
 
 
+def test_masks_cover_every_word_once(spark):
+    texts = [prose(1), None, prose(2, 7), "", prose(3, 1)]
+    network = window_lm.new_network(frame(spark, texts))
+    seen = [network.train(pa.array(texts), np.random.default_rng(0), mask, 3, 0.1) for mask in range(3)]
+    assert seen == [40 + 3 + 1, 40 + 2, 40 + 2]
+
+
 def test_main_text_of_pages(spark):
     story = "<p>A long first paragraph, with commas, which tells the story.</p><p>Short &amp; sweet.</p><p>Another long one, of some length, to end the story."
     page = ('<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><a href=/>Home</a></header><nav><ul><li>'
