@@ -1,15 +1,17 @@
 """Main text of web pages by scoring the element tree.
 
 Paragraphs pass points for their length and commas to their ancestors, halved
-per level and discounted by the share of link text.  The element with the most
-points is the article's container; siblings that read like part of the article
-are kept with it.  Menus, headers, footers, sidebars, notices, adverts, forms
+per level and discounted by the share of link text.  If the element with the most
+points lies in an <article> or <main>, that is the container, and siblings that read
+like part of the article are kept with it.  Otherwise the container is the smallest
+element around it that holds all titles and paragraphs, and all its text is kept.  Menus, headers, footers, sidebars, notices, adverts, forms
 and reader comments are cut off before scoring.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -161,7 +163,12 @@ def main_text(html: str | None) -> str:
     if not best.points:
         best = blocks[0][1].lineage()[-1]
     articles = [e for e in best.lineage() if e.tag in ("article", "main")]
-    best = articles[0] if articles else best
+    if articles:
+        best = articles[0]
+    else:
+        lines = [owner.lineage() for text, owner in blocks if len(text) >= SCORED_FROM and owner.link_share() < 0.5 or owner.tag == "h1"]
+        held = Counter(id(e) for line in lines for e in line)
+        best = next(e for e in best.lineage() if held[id(e)] == len(lines))
 
     def part_of_article(e: Element) -> bool:
         if e is best or e.tag in ("h1", "h2"):
@@ -176,8 +183,10 @@ def main_text(html: str | None) -> str:
     kept = []
     for text, owner in blocks:
         line = owner.lineage()
-        if best.parent is None:
-            inside = line[:-1]
+        if not articles:
+            if best not in line:
+                continue
+            inside = line[:line.index(best)]
         else:
             top = next((e for e in line if e.parent is best.parent), None)
             if top is None or not part_of_article(top):

@@ -247,6 +247,15 @@ def test_main_text_of_pages(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("<", 1)}
 
 
+def test_pages_without_article_element_keep_all_sections():
+    parts = [f"Part {i} of the story, told at some length, with commas, and then some more of it." for i in range(5)]
+    first, second = ("".join(f"<p>{p}</p>" for p in ps) for ps in (parts[:2], parts[2:]))
+    menu = "<ul>" + "<li><a href=/x>Some other page to read</a>" * 4 + "</ul>"
+    page = (f"<body>{menu}<div><h1>Title</h1><section><div>{first}</div></section><section><div>{second}</div></section></div>"
+            f"<div><p>A short last word, to end it.</p></div><div class=ad>Buy this, that, and all the other things.</div>")
+    assert page_text.main_text(page) == "\n".join(["Title", *parts, "A short last word, to end it."])
+
+
 def test_digests_are_of_whole_texts(spark):
     text = prose(8, 50_000)
     got = syncmers.compare_texts(spark.createDataFrame([(1, text, text, "")], "doc_id long, text string, edited_text string, next_text string"))
