@@ -5,7 +5,8 @@ per level and discounted by the share of link text.  If the element with the mos
 points lies in an <article> or <main>, that is the container, and siblings that read
 like part of the article are kept with it.  Otherwise the container is the smallest
 element around it that holds all titles and paragraphs, and all its text is kept.  Menus, headers, footers, sidebars, notices, adverts, forms
-and reader comments are cut off before scoring.
+and reader comments are cut off before scoring.  A part that only its name marks as
+such stays if it holds a title or most of the page's paragraphs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising banne
                           "consent contentinfo cookie cookies disqus dialog footer gdpr login masthead menu modal nav navbar "
                           "navigation newsletter notice notices pagination popup promo promotion related replies respond "
                           "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them that mark what readers wrote, which can be longer than the article.
+READERS_NAMES = frozenset("comment comments disqus replies respond".split())
+#: Forms that tell how a part is laid out, not what it is.
+LAYOUT = re.compile(r"\b(?:has|with|without|no)(?:[-_]+[a-z]+)+")
 #: An opening tag of the first kind ends an open element of the second, unless a boundary lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BOUNDARIES = frozenset("article blockquote body div dl main ol section table td th ul li".split())
@@ -43,10 +48,10 @@ SCORED_FROM = 25
 class Element:
     """An element of the page: its texts are kept in page order by the page, not by the element."""
 
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "linked", "links")
+    __slots__ = ("tag", "parent", "dropped", "names", "titled", "points", "chars", "linked", "links")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.names, self.titled = tag, parent, dropped, names, False
         self.points, self.chars, self.linked, self.links = 0.0, 0, 0, 0
 
     def link_share(self) -> float:
@@ -60,18 +65,40 @@ class Element:
         return found
 
 
-def marked_as_dropped(tag: str, attributes: str, in_article: bool) -> bool:
+def marked_as_dropped(tag: str, attributes: str, in_article: bool) -> tuple[bool, frozenset[str]]:
+    """Whether an element is dropped in any case, and the names that mark it as a part to drop."""
     if tag in DROPPED:
-        return not (tag == "header" and in_article)
+        return not (tag == "header" and in_article), frozenset()
+    names = frozenset()
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and HIDDEN.search(value):
-            return True
+            return True, names
         if name in ("class", "id", "role") and tag not in ("html", "body", "main"):
-            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
-            if not DROPPED_NAMES.isdisjoint(words) or words in (["header"], ["site", "header"], ["page", "header"]):
-                return True
-    return False
+            words = re.findall(r"[a-z]+", LAYOUT.sub(" ", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower()))
+            names |= DROPPED_NAMES.intersection(words)
+            if words in (["header"], ["site", "header"], ["page", "header"]):
+                names |= {"header"}
+    return tag in INLINE and bool(names), names
+
+
+def without_marked_parts(blocks: list[tuple[str, Element, int]]) -> list[tuple[str, Element]]:
+    """Leave out what stands in parts marked by name, unless they hold a title or most paragraphs; measure the elements."""
+    lines, held, total = [owner.lineage() for _, owner, _ in blocks], Counter(), 0
+    for (text, _, linked), line in zip(blocks, lines, strict=True):
+        if len(text) >= SCORED_FROM and linked < len(text) / 2 and all(READERS_NAMES.isdisjoint(e.names) for e in line):
+            total += len(text)
+            for e in line:
+                if e.names:
+                    held[id(e)] += len(text)
+    kept = []
+    for (text, owner, linked), line in zip(blocks, lines, strict=True):
+        if all(not e.names or e.titled or held[id(e)] > total / 2 for e in line):
+            kept.append((text, owner))
+            for e in line:
+                e.chars += len(text)
+                e.linked += min(linked, len(text))
+    return kept
 
 
 def read_blocks(html: str) -> list[tuple[str, Element]]:
@@ -84,10 +111,7 @@ def read_blocks(html: str) -> list[tuple[str, Element]]:
         text = " ".join("".join(words).split())
         if text:
             owner = next(e for e in reversed(stack) if e.tag not in INLINE)
-            blocks.append((text, owner))
-            for e in owner.lineage():
-                e.chars += len(text)
-                e.linked += min(linked, len(text))
+            blocks.append((text, owner, linked))
         words.clear()
         linked = 0
 
@@ -138,14 +162,17 @@ def read_blocks(html: str) -> list[tuple[str, Element]]:
                         break
                 elif i < len(stack) and stack[i].tag in BOUNDARIES:
                     break
-        dropped = stack[-1].dropped or marked_as_dropped(tag, m[3].strip(), any(e.tag in ("article", "main") for e in stack))
-        element = Element(tag, stack[-1], dropped)
+        dropped, names = marked_as_dropped(tag, m[3].strip(), any(e.tag in ("article", "main") for e in stack))
+        element = Element(tag, stack[-1], dropped or stack[-1].dropped, names)
+        if tag in ("h1", "main") and not element.dropped:
+            for e in [*stack, element]:
+                e.titled = True
         if tag == "a":
             for e in stack:
                 e.links += 1
         stack.append(element)
     flush()
-    return blocks
+    return without_marked_parts(blocks)
 
 
 def main_text(html: str | None) -> str:

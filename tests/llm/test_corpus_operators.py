@@ -256,6 +256,16 @@ def test_pages_without_article_element_keep_all_sections():
     assert page_text.main_text(page) == "\n".join(["Title", *parts, "A short last word, to end it."])
 
 
+@pytest.mark.parametrize("around", ['class="content has-sidebar"', 'id="page-widget"', 'class="withSidebar"', 'class="no-ads"'])
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<p>Title</p>"])
+def test_names_of_parts_do_not_drop_the_article(around, title):
+    story = "A story of some length, with commas, which is what the page is about."
+    readers = "<p>A reader's view, which is long, and longer than the story itself, by far.</p>" * 5
+    page = (f'<body><div {around}><article>{title}<p>{story}</p><div class="share">Tell all of your friends about it.</div></article></div>'
+            f'<div class="promo"><p>Buy this, or that, today.</p></div><div class="comments">{readers}</div>')
+    assert page_text.main_text(page) == f"Title\n{story}"
+
+
 def test_digests_are_of_whole_texts(spark):
     text = prose(8, 50_000)
     got = syncmers.compare_texts(spark.createDataFrame([(1, text, text, "")], "doc_id long, text string, edited_text string, next_text string"))
