@@ -267,6 +267,7 @@ def train_network(documents: DataFrame, rounds: int = 2, share: float = 0.5, rat
         for mean in copies.groupBy("block").applyInArrow(average_changes, schema).toArrow().to_pylist():
             rows = np.frombuffer(mean["rows"], np.int16).astype(np.int64) + mean["block"] * BLOCK
             network.weights[rows] += np.frombuffer(mean["changes"], np.float16).reshape(-1, WIDTH)
+        shared.destroy()  # each executor holds a copy on its disk
     return network
 
 
