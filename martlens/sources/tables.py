@@ -41,3 +41,12 @@ def read_optional(spark: SparkSession, tables_dir: str, name: str, schema: Struc
         return read_table(spark, tables_dir, name)
     except FileNotFoundError:
         return spark.createDataFrame([], schema)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new folder and read it back.
+
+    This cuts its lineage, and Spark then knows its size, so a join broadcasts it only if it is small.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
