@@ -39,9 +39,9 @@ def test_proofs_match_a_plain_tree(spark, monkeypatch, step):
     monkeypatch.setattr(manifest, "STEP", step)
     rows = rows_of({"en": 37, None: 1, "de": 4, "": 5, "fr": 2}) + [(None, None, "en", None, None, "x", "x", "x")] * 2 + [(7, "s", "en", 1, "a" * 100_000, *"xxx")]
     documents = spark.createDataFrame(rows, SCHEMA)
-    folder = tempfile.mkdtemp() + "/m"
-    proofs = manifest.build_manifest(documents, folder)
-    got = manifest.fold_proofs(proofs.withColumn("changed", F.when(F.col("doc_id") == 7, F.sha2("leaf", 256)).otherwise(F.col("leaf"))), "changed").collect()
+    proofs = manifest.build_manifest(documents, tempfile.mkdtemp() + "/m")
+    changed = F.when(F.col("doc_id") == 7, F.sha2("leaf", 256)).otherwise(F.col("leaf"))
+    got = proofs.withColumn("folded", manifest.fold(changed, F.col("path"))).collect()
     want, subroots = [], []
     langs = sorted({r[2] for r in rows}, key=lambda x: (x is not None, (x or "").encode()))
     for lang in langs:
@@ -51,8 +51,8 @@ def test_proofs_match_a_plain_tree(spark, monkeypatch, step):
         want += [(r[0], leaf_of(r), subroot, path, lang) for r, path in zip(own, paths)]
     root, tops = tree(subroots)
     want = sorted((str(i), leaf, sub, root, "".join(path + tops[langs.index(lang)])) for i, leaf, sub, path, lang in want)
-    assert sorted((str(r.doc_id), r.leaf, r.subroot, r.root, r.siblings) for r in got) == want
-    assert all((r.folded_root == root) == (r.doc_id != 7) for r in got)
+    assert sorted((str(r.doc_id), r.leaf, r.subroot, r.root, "".join(s.digest for s in r.path)) for r in got) == want
+    assert all((r.folded == root) == (r.doc_id != 7) for r in got)
 
 
 def test_empty_and_single_tables(spark):
@@ -60,4 +60,4 @@ def test_empty_and_single_tables(spark):
     assert manifest.build_manifest(empty, tempfile.mkdtemp() + "/m").count() == 0
     one = spark.createDataFrame([(1, None, None, None, "", *"xxx")], SCHEMA)
     got = manifest.build_manifest(one, tempfile.mkdtemp() + "/m").first()
-    assert got.root == got.subroot == got.leaf == h("1:1", "-", "-", "-", "0:") and got.siblings == ""
+    assert got.root == got.subroot == got.leaf == h("1:1", "-", "-", "-", "0:") and got.path == []
