@@ -35,8 +35,7 @@ def whole_dollar_text(amount: Column) -> Column:
 
 
 def short_money(amount: Column, dollar: bool = True, thousands: str = "k") -> Column:
-    """Axis form: ``$1.5M``, ``$250k`` (or without ``$`` and with ``K``)."""
-    sign = F.lit("$" if dollar else "")
-    return (F.when(F.abs(amount) >= 1e6, F.concat(sign, F.format_number(amount / 1e6, 1), F.lit("M")))
-            .when(F.abs(amount) >= 1e3, F.concat(sign, F.format_number(amount / 1e3, 0), F.lit(thousands)))
-            .otherwise(F.concat(sign, F.format_number(amount, 0))))
+    """Axis form: ``$1.5M`` from a million on, else thousands: ``$250.5k`` (or without ``$`` and with ``K``)."""
+    number = lambda x: F.call_function("format_number", x, F.lit("0.######"))
+    text = F.when(amount >= 1e6, F.concat(number(amount / 1e6), F.lit("M"))).otherwise(F.concat(number(amount / 1e3), F.lit(thousands)))
+    return F.concat(F.lit("$" if dollar else ""), text)

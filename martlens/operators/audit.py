@@ -47,3 +47,38 @@ def key_audit(tables: dict[str, DataFrame]) -> DataFrame:
         F.count_if(known & (F.col("parents") > 1)).alias("parent_duplicate_keys"))
         .select(names[F.col("relationship")].alias("names"), "*").select("names.*", "rows", "null_keys", "orphan_rows",
                                                                         "orphan_keys", "parent_duplicate_keys"))
+
+
+# The column of each table in which no value should occur twice.
+UNIQUE_KEYS = {
+    "fact_store_sales": "SalesKey",
+    "store_sales_batch": "SalesKey",
+    "fact_online_sales": "OnlineSalesKey",
+    "dim_product": "ProductKey",
+    "dim_product_subcategory": "ProductSubcategoryKey",
+    "dim_promotion": "PromotionKey",
+    "dim_customer": "CustomerKey",
+    "customer_segments": "CustomerKey",
+    "dim_geography": "GeographyKey",
+    "dim_store": "StoreKey",
+}
+
+
+def repeated_keys(table: DataFrame, key: str) -> DataFrame:
+    """Key values that more than one row holds: ``key_value``, ``rows``, and how many different ``versions`` they have.
+
+    NULL is a value like any other.  Only the rows of repeated keys are compared as a whole.
+    """
+    counts = table.groupBy(F.col(key).cast("long").alias("key_value")).agg(F.count("*").alias("rows")).where("rows > 1")
+    content = table.select(F.col(key).cast("long").alias("key"), F.struct(*table.columns).alias("content"))
+    held = content.join(counts, F.col("key").eqNullSafe(F.col("key_value")))
+    return (held.groupBy("key_value", "rows", "content").agg(F.lit(1).alias("one")).groupBy("key_value", "rows")
+            .agg(F.count("*").alias("versions")))
+
+
+def assert_unique(table: DataFrame, key: str, name: str = "table") -> DataFrame:
+    """The table itself, if no value of ``key`` occurs twice; else an error that names some that do."""
+    found = repeated_keys(table, key).orderBy("key_value").limit(5).collect()
+    if found:
+        raise ValueError(f"{key} of {name} is not unique: " + ", ".join(f"{r.key_value} ({r.rows} rows)" for r in found))
+    return table

@@ -55,7 +55,7 @@ def with_split(rows: DataFrame, share: float = 0.8) -> DataFrame:
 
 def temporal_split(rows: DataFrame, share: float = 0.8) -> DataFrame:
     """``ProductKey, DateKey, split`` for every row, time-ordered 80/20 by default."""
-    return with_split(rows, share).select("ProductKey", "DateKey", "split")
+    return with_split(rows.select("ProductKey", "DateKey"), share)
 
 
 def _clip(c: Column, lo: float, hi: float) -> Column:

@@ -36,7 +36,7 @@ class TrainParams:
     lower_alpha: float = 0.05
     upper_alpha: float = 0.95
     max_bins: int = 32
-    leaf_rows: int = 20
+    leaf_rows: int = 20  # sale days behind each leaf, at least
 
 
 @dataclass
@@ -111,31 +111,38 @@ def feature_bins(rows: DataFrame, features: list[str], max_bins: int) -> Bucketi
     return Bucketizer(splitsArray=edges, inputCols=features, outputCols=[f"{f}_bin" for f in features], handleInvalid="keep")
 
 
-def train(rows: DataFrame, features: list[str] | None = None, params: TrainParams | None = None,
-          product_key: int | None = None) -> DemandModel:
-    """Fit the mean and both quantile models on ``rows`` (feature columns + SalesQuantity).
+def fit_mean(rows: DataFrame, features: list[str], p: TrainParams) -> tuple[PipelineModel, DataFrame]:
+    """Fit boosted trees for the mean; returns them with their merged, weighted training rows.
 
     Trees see features by bin only, so rows that agree in all bins and in demand
     are merged into one row with a weight before the fit.  Most product-days are
-    quiet and merge; the fit is the same as on the single rows.
+    quiet and merge; leaves are limited by weight, so the fit is the same as on the single rows.
     """
-    p = params or TrainParams()
-    feats = features or feature_names()
-    data = rows.select(*[F.col(f).cast("double").alias(f) for f in feats], F.col(TARGET).cast("double").alias("label"))
-    bins = feature_bins(data, [f for f in feats if f not in CALENDAR], p.max_bins)
-    inputs = [f if f in CALENDAR else f"{f}_bin" for f in feats]
+    data = rows.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(TARGET).cast("double").alias("label"))
+    bins = feature_bins(data, [f for f in features if f not in CALENDAR], p.max_bins)
+    inputs = [f if f in CALENDAR else f"{f}_bin" for f in features]
     # Without the bins' metadata, trees take bin numbers as ordered values, not as categories.
     binned = bins.transform(data).select(*[F.col(c).alias(c, metadata={}) for c in inputs], "label")
     merged = checkpoint(binned.groupBy(*inputs, "label").agg(F.count(F.lit(1)).alias("weight")))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     vectors = assembler.transform(merged).select("features", "label", "weight")
-    trees = GBTRegressor(weightCol="weight", leafCol="leaves", maxIter=p.rounds, maxDepth=p.depth, stepSize=p.rate,
-                         seed=p.seed, maxBins=p.max_bins, minInstancesPerNode=p.leaf_rows).fit(vectors)
+    days = merged.agg(F.sum("weight")).first()[0] or 1
+    trees = GBTRegressor(weightCol="weight", leafCol="leaves", maxIter=p.rounds, maxDepth=p.depth, stepSize=p.rate, seed=p.seed,
+                         maxBins=p.max_bins, minInstancesPerNode=1, minWeightFractionPerNode=min(p.leaf_rows / days, 0.49)).fit(vectors)
+    return PipelineModel([bins, assembler, trees]), vectors
+
+
+def train(rows: DataFrame, features: list[str] | None = None, params: TrainParams | None = None,
+          product_key: int | None = None) -> DemandModel:
+    """Fit the mean and both quantile models on ``rows`` (feature columns + SalesQuantity)."""
+    p = params or TrainParams()
+    feats = features or feature_names()
+    mean, vectors = fit_mean(rows, feats, p)
+    trees = mean.stages[-1]
     leaves = checkpoint(trees.transform(vectors).select(vector_to_array("leaves").cast("array<int>").alias("leaves"),
                                                         "label", "weight"))
     lower, upper = fit_bounds(leaves, [p.lower_alpha, p.upper_alpha], trees.getNumTrees, p.rate)
-    return DemandModel(feats, PipelineModel([bins, assembler, trees]), lower, upper, product_key,
-                       dt.datetime.now(dt.timezone.utc).isoformat(), asdict(p))
+    return DemandModel(feats, mean, lower, upper, product_key, dt.datetime.now(dt.timezone.utc).isoformat(), asdict(p))
 
 
 def evaluate(model: DemandModel, rows: DataFrame, split_col: str = "split") -> DataFrame:

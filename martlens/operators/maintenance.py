@@ -99,6 +99,24 @@ def upsert(old: DataFrame, new: DataFrame, keys: list[str], order_col: str = "Up
     return untouched.unionByName(merged, allowMissingColumns=True).select(*both_cols).drop("_src")
 
 
+def upsert_bucketed(old: DataFrame, new: DataFrame, key: str, order_col: str = "UpdateDate") -> DataFrame:
+    """Merge ``new`` into ``old`` as :func:`upsert` does, where ``old`` is bucketed by ``key`` and has each key once.
+
+    Only ``new`` is shuffled, to the buckets of ``old``.  NULL keys, at most one row of
+    ``old``, are compared by themselves: a join never matches them.
+    """
+    extra = [c for c in new.columns if c not in old.columns]
+    columns = [*old.columns, *extra]
+    table = old.select("*", *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in extra])
+    batch = keep_latest(new.where(F.col(key).isNotNull()), [key], [order_col])
+    t, b = table.where(F.col(key).isNotNull()).alias("t"), batch.alias("b")
+    newer = F.col(f"b.{key}").isNotNull() & (F.col(f"t.{key}").isNull() | (F.col(f"b.{order_col}") >= F.col(f"t.{order_col}")))
+    value = lambda c: F.when(newer, F.col(f"b.{c}") if c in new.columns else F.lit(None)).otherwise(F.col(f"t.{c}"))
+    merged = t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full").select(*[value(c).alias(c) for c in columns])
+    unkeyed = upsert(table.where(F.col(key).isNull()), new.where(F.col(key).isNull()), [key], order_col)
+    return merged.unionByName(unkeyed)
+
+
 def purge_dates(df: DataFrame, start=None, end=None, allow_all: bool = False,
                 date_col: str = "DateKey") -> DataFrame:
     """Rows to keep after deleting those whose sale time lies in ``[start, end]``.

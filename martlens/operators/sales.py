@@ -1,12 +1,10 @@
-"""The combined sales view and date filtering of sales rows."""
+"""The combined sales view."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlens.functions.dates import in_range, sale_time
-
 SHARED_COLUMNS = ["ProductKey", "PromotionKey", "SalesQuantity", "SalesAmount", "DateKey"]
 
 
@@ -21,17 +19,3 @@ def combine_sales(store: DataFrame, online: DataFrame) -> DataFrame:
     o = online.select(*SHARED_COLUMNS, F.lit("online").alias("channel"),
                       F.col("CustomerKey").cast("long"))
     return s.unionByName(o)
-
-
-def with_sale_time(df: DataFrame, source: str = "DateKey", name: str = "sale_time") -> DataFrame:
-    """Add the leniently read sale time of the raw text column."""
-    return df.withColumn(name, sale_time(source))
-
-
-def filter_by_date(df: DataFrame, start=None, end=None, time_col: str = "sale_time") -> DataFrame:
-    """Rows with ``start <= time <= end`` (bounds at 00:00, either optional).
-
-    No bound keeps every row, including rows without a time.
-    """
-    cond = in_range(F.col(time_col), start, end)
-    return df if cond is None else df.where(cond)

@@ -9,6 +9,8 @@ by the data volume.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ DAILY_COLUMNS = ["DateKey", "ProductKey", "ProductName", "SalesQuantity", "Sales
                  "DiscountAmount"]
 
 
+def product_names(products: DataFrame) -> DataFrame:
+    """Name and list price by product key; of a key listed more than once the first name by alphabet."""
+    row = F.min(F.struct(F.col("ProductName").isNull(), "ProductName", "UnitPrice"))
+    return (products.groupBy("ProductKey").agg(row.alias("_row"))
+            .select("ProductKey", F.col("_row.ProductName").alias("_name"), F.col("_row.UnitPrice").alias("_price"),
+                    F.lit(True).alias("_known")))
+
+
 def prepare_sales(fact: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sale day, product name and preferred unit price of each store line.
 
@@ -30,10 +40,7 @@ def prepare_sales(fact: DataFrame, products: DataFrame) -> tuple[DataFrame, Data
     timed = fact.withColumn("_t", sale_time("DateKey"))
     bad = F.col("_t").isNull() | F.col("ProductKey").isNull()
     rejects = timed.where(bad).drop("_t")
-    dim = products.select(
-        "ProductKey", F.col("ProductName").alias("_name"), F.col("UnitPrice").alias("_price"),
-        F.lit(True).alias("_known"))
-    rows = (timed.where(~bad).join(dim, "ProductKey", "left")
+    rows = (timed.where(~bad).join(product_names(products), "ProductKey", "left")
             .select(F.col("SalesKey").cast("long"), F.to_date("_t").alias("DateKey"), F.col("ProductKey").cast("long"),
                     F.when(F.col("_known"), F.col("_name"))
                     .otherwise(F.concat(F.lit("Unknown Product "), F.col("ProductKey").cast("string")))
@@ -90,8 +97,8 @@ def require_eligible(daily: DataFrame, product_key: int, min_obs: int = 30) -> N
         raise ValueError(f"product {product_key} has {days} sale days; at least {min_obs} are needed")
 
 
-def fill_missing_dates(daily: DataFrame) -> DataFrame:
-    """Every product's series from first to last sale day, with zero-demand days added.
+def fill_missing_dates(daily: DataFrame, until: dt.date | None = None) -> DataFrame:
+    """Every product's series from first to last sale day, or to ``until`` if that is later, with zero-demand days added.
 
     Added days get 0 units, revenue and discount; a missing price becomes the
     mean of the product's daily prices (each day once).  All products are
@@ -105,7 +112,7 @@ def fill_missing_dates(daily: DataFrame) -> DataFrame:
     """
     parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_product = daily.repartition(parts, "ProductKey").groupBy("ProductKey").agg(
-        F.min("DateKey").alias("_first"), F.max("DateKey").alias("_last"),
+        F.min("DateKey").alias("_first"), F.greatest(F.max("DateKey"), F.lit(until).cast("date")).alias("_last"),
         F.first("ProductName", ignorenulls=True).alias("ProductName"),
         F.avg("UnitPrice").alias("_mean_price"),
         F.map_from_entries(F.collect_list(F.struct(
@@ -127,3 +134,16 @@ def recent_history(filled: DataFrame, n: int = 90) -> DataFrame:
     return (filled.select("ProductKey", "DateKey", "SalesQuantity", "UnitPrice", "DiscountAmount",
                           F.datediff(last, F.col("DateKey")).alias("days_back"))
             .where(F.col("days_back") < n))
+
+
+def demand_anomalies(daily: DataFrame, eligible: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Sale days on which a product's demand was more than ``limit`` standard deviations from its mean.
+
+    Mean and deviation are those of the product's own sale days, the judged day included.
+    """
+    days = Window.partitionBy("ProductKey")
+    judged = daily.join(eligible.select("ProductKey"), "ProductKey", "left_semi").withColumns({
+        "usual": F.avg("SalesQuantity").over(days), "spread": F.stddev_samp("SalesQuantity").over(days)})
+    off = F.col("SalesQuantity") - F.col("usual")
+    return judged.where(F.abs(off) > limit * F.col("spread")).select(
+        "ProductKey", "DateKey", "ProductName", "SalesQuantity", "usual", "spread", (off / F.col("spread")).alias("score"))

@@ -51,6 +51,12 @@ def list_products_job(spark: SparkSession, tables_dir: str, limit: int = 10) ->
     return S.list_products(daily_from_tables(spark, tables_dir), limit)
 
 
+def demand_anomalies_job(spark: SparkSession, tables_dir: str, limit: float = 3.0) -> DataFrame:
+    """Days with demand far from a product's usual level, such as bulk orders."""
+    daily = daily_from_tables(spark, tables_dir)
+    return S.demand_anomalies(daily, S.eligible_series(daily), limit)
+
+
 def available_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product keys with any daily demand."""
     return S.available_products(daily_from_tables(spark, tables_dir))
@@ -88,7 +94,8 @@ def recent_history_job(spark: SparkSession, tables_dir: str, n: int = 90) -> Dat
 
 def naive_forecast_metrics_job(spark: SparkSession, tables_dir: str, share: float = 0.8) -> DataFrame:
     """Fit metrics of the seasonal naive forecast (demand 7 days earlier) per split."""
-    rows = E.with_split(X.model_rows(forecast_features_job(spark, tables_dir), "all"), share)
+    complete = X.model_rows(forecast_features_job(spark, tables_dir), "all")
+    rows = E.with_split(complete.select("ProductKey", "DateKey", "SalesQuantity", *X.TARGET_LAGS), share)
     lags = [F.col(c) for c in X.TARGET_LAGS]
     scored = rows.select("split", F.col("SalesQuantity").cast("double").alias("actual"),
                          F.col("SalesQuantity_lag_7").alias("predicted"),
@@ -258,3 +265,11 @@ SELECT split, count(*) AS rows,
        avg(CAST(lo <= y AND y <= hi AS DOUBLE)) AS interval_coverage
 FROM s GROUP BY split
 """
+
+
+DEMAND_ANOMALIES_SQL = f"""
+WITH d AS (SELECT *, avg(SalesQuantity) OVER p AS usual, stddev_samp(SalesQuantity) OVER p AS spread, count(*) OVER p AS days
+           FROM ({DAILY_SALES_SQL}) WINDOW p AS (PARTITION BY ProductKey))
+SELECT ProductKey, DateKey, ProductName, SalesQuantity, usual, spread, (SalesQuantity - usual) / spread AS score
+FROM d WHERE days >= 30 AND abs(SalesQuantity - usual) > 3 * spread
+"""

@@ -1,4 +1,4 @@
-"""Forecasting jobs: train, explain, score and roll forward the demand model.
+"""Forecasting jobs: train, explain, test, score and roll forward the demand model.
 
 The global model is trained once per state of the input tables and kept in
 a model store (inside the shared work folder); scoring jobs use the serving
@@ -7,6 +7,10 @@ model trained on the same data, and train it when there is none.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from martlens.operators import series as S
 from martlens.plans.demand import daily_from_tables
 from martlens.session import checkpoint, work_dir
 from martlens.sources.models import ModelStore, data_fingerprint
-from martlens.sources.tables import table_path
+from martlens.sources.tables import read_table
 
 
 def model_store(spark: SparkSession, root: str | None = None) -> ModelStore:
@@ -25,8 +29,8 @@ def model_store(spark: SparkSession, root: str | None = None) -> ModelStore:
 
 
 def _fingerprint(spark, tables_dir, params: FC.TrainParams, share: float) -> str:
-    return data_fingerprint(spark, [table_path(tables_dir, "fact_store_sales"), table_path(tables_dir, "dim_product")],
-                            f"{sorted(params.__dict__.items())}|{share}")
+    tables = [read_table(spark, tables_dir, name) for name in ("fact_store_sales", "dim_product")]
+    return data_fingerprint(tables, f"{sorted(params.__dict__.items())}|{share}")
 
 
 def training_rows(filled: DataFrame, share: float = 0.8) -> DataFrame:
@@ -107,19 +111,18 @@ def forecast_window(model: FC.DemandModel, daily: DataFrame, product_key: int, d
 
 
 def forecast_recent_job(spark: SparkSession, tables_dir: str, product: int = 1462, days: int = 7,
-                        store_root: str | None = None) -> DataFrame:
+                        store_root: str | None = None, train_if_missing: bool = True) -> DataFrame:
     """Fitted demand of one product's last 1–30 days, as the forecast service answers it.
 
     An ineligible product or a window outside 1–30 days is an error.  When no
-    model serves these tables yet, one is trained first; call
-    :func:`serving_model` with ``train_if_missing=False`` to make that an
-    error instead.
+    model serves these tables yet, one is trained first, or with
+    ``train_if_missing=False`` that is an error.
     """
     if not isinstance(days, int) or not 1 <= days <= 30:
         raise ValueError("days must be an integer from 1 to 30")
     daily = daily_from_tables(spark, tables_dir)
     S.require_eligible(daily, product)
-    model = serving_model(spark, tables_dir, store_root=store_root)
+    model = serving_model(spark, tables_dir, store_root=store_root, train_if_missing=train_if_missing)
     return forecast_window(model, daily, product, days)
 
 
@@ -178,3 +181,99 @@ def train_product_model_job(spark: SparkSession, tables_dir: str, product: int =
     """Fit metrics of the three models trained on one product."""
     _, metrics = train_product(spark, tables_dir, product)
     return metrics.select(F.lit(int(product)).cast("long").alias("product_key"), "*")
+
+
+# -- tests on days not seen ----------------------------------------------------
+
+def forecast_unseen(daily: DataFrame, cutoff: str, days: int, params: FC.TrainParams | None = None) -> tuple[DataFrame, DataFrame]:
+    """Train on the days up to ``cutoff`` alone and forecast the ``days`` after it.
+
+    Returns the completed series up to the cutoff, and one row per product and forecast day:
+    the forecast with its bounds and ``actual`` demand.  Products need 30 known sale days.
+    The model is not saved, so the one in service stays.
+    """
+    last = dt.date.fromisoformat(cutoff)
+    known = daily.where(F.col("DateKey") <= F.lit(last))
+    series = checkpoint(S.fill_missing_dates(known, last))
+    model = FC.train(X.model_rows(X.add_features(series, include_current=False), "all"), X.feature_names(), params)
+    forecast = FC.recursive_forecast(model, series, S.eligible_series(known), days)
+    sold = daily.where(F.col("DateKey") > F.lit(last)).select("ProductKey", "DateKey", F.col("SalesQuantity").alias("_sold"))
+    return series, (forecast.join(sold, ["ProductKey", "DateKey"], "left")
+                    .withColumn("actual", F.coalesce("_sold", F.lit(0))).drop("_sold"))
+
+
+def backtest_recursive_forecast_job(spark: SparkSession, tables_dir: str, cutoff: str = "2009-12-24", days: int = 7,
+                                    params: FC.TrainParams | None = None) -> DataFrame:
+    """Errors of the forecast per day ahead, beside those of the demand seven days earlier."""
+    series, tested = forecast_unseen(checkpoint(daily_from_tables(spark, tables_dir)), cutoff, days, params)
+    earlier = series.select("ProductKey", F.date_add("DateKey", 7).alias("DateKey"), F.col("SalesQuantity").alias("naive"))
+    rows = tested.join(earlier, ["ProductKey", "DateKey"], "left")
+
+    def errors(name: str, prefix: str) -> list:
+        off, actual = F.col(name) - F.col("actual"), F.sum(F.abs("actual"))
+        return [F.sqrt(F.avg(off * off)).alias(f"{prefix}rmse"), F.when(actual != 0, F.sum(F.abs(off)) / actual).alias(f"{prefix}wape")]
+
+    return rows.groupBy("step", "DateKey").agg(
+        F.count("*").alias("products"), F.sum("actual").cast("long").alias("actual_units"), *errors("predicted", ""), *errors("naive", "naive_"),
+        F.avg(F.col("actual").between(F.col("lower_bound"), F.col("upper_bound")).cast("double")).alias("interval_coverage"))
+
+
+def simple_forecasts(series: DataFrame) -> DataFrame:
+    """Three simple forecasts from each product's completed series.
+
+    ``last_week`` holds the last seven days, which repeat; ``average`` is the mean of the
+    last 28 days; ``smoothed`` is a level that moves by 0.3 of the way to each day's demand.
+    """
+    demand = F.transform(F.array_sort(F.collect_list(F.struct("DateKey", "SalesQuantity"))), lambda d: d["SalesQuantity"].cast("double"))
+    held = series.groupBy("ProductKey").agg(demand.alias("demand"))
+    last = lambda n: F.slice("demand", F.greatest(F.size("demand") - n + 1, F.lit(1)), n)
+    level = F.aggregate("demand", F.get("demand", F.lit(0)), lambda level, d: 0.3 * d + 0.7 * level)
+    return held.select("ProductKey", last(7).alias("last_week"), level.alias("smoothed"),
+                       (F.aggregate(last(28), F.lit(0.0), lambda total, d: total + d) / F.size(last(28))).alias("average"))
+
+
+def choose_forecast_method_job(spark: SparkSession, tables_dir: str, cutoff: str = "2009-12-03", days: int = 28,
+                               params: FC.TrainParams | None = None) -> DataFrame:
+    """Per product the errors of four forecasting methods on days not seen, and the method that errs least."""
+    series, tested = forecast_unseen(checkpoint(daily_from_tables(spark, tables_dir)), cutoff, days, params)
+    rows = tested.join(simple_forecasts(series), "ProductKey").withColumns({
+        "last_week": F.get("last_week", (F.col("step") - 1) % 7), "model": F.col("predicted")})
+    methods = ["last_week", "average", "smoothed", "model"]
+    off = lambda m: F.col(m) - F.col("actual")
+    errors = rows.groupBy("ProductKey").agg(F.sum("actual").cast("long").alias("actual_units"),
+                                            *[F.sqrt(F.avg(off(m) * off(m))).alias(f"{m}_error") for m in methods])
+    least = F.least(*[f"{m}_error" for m in methods])
+    return errors.withColumn("best_method", F.coalesce(*[F.when(F.col(f"{m}_error") == least, m) for m in methods]))
+
+
+def holiday_demand_gain_job(spark: SparkSession, tables_dir: str, params: FC.TrainParams | None = None) -> DataFrame:
+    """Errors of the mean model on the same test rows, trained without and with the knowledge of public holidays."""
+    params = params or FC.TrainParams()
+    holidays = read_table(spark, tables_dir, "dim_date").where("IsHoliday = 1").select("DateKey", F.lit(1).alias("_holiday")).distinct()
+    rows = (training_rows(S.fill_missing_dates(daily_from_tables(spark, tables_dir))).join(holidays, "DateKey", "left")
+            .withColumn("holiday", F.coalesce("_holiday", F.lit(0))).drop("_holiday"))
+    rows = checkpoint(rows)
+    results = []
+    for name, features in (("without_holiday", X.feature_names()), ("with_holiday", [*X.feature_names(), "holiday"])):
+        model: PipelineModel = FC.fit_mean(rows.where("split = 'train'"), features, params)[0]
+        test = rows.where("split = 'test'").withColumn("actual", F.col("SalesQuantity").cast("double"))
+        scored = model.transform(test.select("actual", F.col("holiday").alias("on_holiday"), *[F.col(f).cast("double") for f in features]))
+        rmse = lambda y: E.metric_columns(y, F.col("prediction"))[1]
+        results.append(scored.agg(
+            F.count("*").alias("test_rows"), rmse(F.col("actual")).alias("test_rmse"), F.count_if(F.col("on_holiday") == 1).alias("holiday_rows"),
+            rmse(F.when(F.col("on_holiday") == 1, F.col("actual"))).alias("holiday_rmse"))
+            .select(F.lit(name).alias("model"), F.lit(len(features)).alias("features"), "test_rows", "test_rmse", "holiday_rows",
+                    F.when(F.col("holiday_rows") > 0, F.col("holiday_rmse")).alias("holiday_rmse")))
+    return results[0].unionByName(results[1])
+
+
+def model_scoring_latency_job(spark: SparkSession, tables_dir: str, product: int = 1462, store_root: str | None = None) -> DataFrame:
+    """Seconds that the serving model takes to score all days of one product, from daily sales in hand to the rows delivered."""
+    daily = checkpoint(daily_from_tables(spark, tables_dir))
+    S.require_eligible(daily, product)
+    model = serving_model(spark, tables_dir, store_root=store_root)
+    start = time.perf_counter()
+    scored = score(model, S.fill_missing_dates(daily.where(F.col("ProductKey") == int(product)))).collect()
+    seconds = time.perf_counter() - start
+    return spark.createDataFrame([(int(product), len(scored), seconds, seconds < 1)],
+                                 "product_key long, scored_days long, seconds double, sub_second boolean")

@@ -1,59 +1,69 @@
-"""Table-maintenance jobs on managed (versioned) tables.
+"""Table-maintenance jobs on managed tables of Spark's catalog.
 
-The managed tables live under a store folder: the one given, whose tables keep
-their changes from job to job, or a new one for the run inside the cluster's
-shared checkpoint folder.  A table's first job copies the delivery in as its first
-version, so backups never depend on a file that the next delivery replaces.
+The managed tables live in a database: the one given, whose tables keep their
+changes from job to job, or a new one for the run.  A table's first job copies the
+delivery in as its first version, so backups never depend on a file that the next
+delivery replaces.  Reports read a managed table when they are given
+``catalog:<database>|<folder>`` as their tables folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martlens.functions.dates import sale_time
+from martlens.functions.dates import required_day, sale_time
 from martlens.operators import maintenance as M
 from martlens.plans.sqlparts import in_range, sale_time as sql_time
 from martlens.session import run_folder
-from martlens.sources.registry import Registry, apply_types, default_registry
-from martlens.sources.store import TableStore
-from martlens.sources.tables import read_table
+from martlens.sources.deliveries import read_delivery
+from martlens.sources.managed import ManagedTable, open_database
+from martlens.sources.registry import Registry, TableEntry, apply_types, default_registry
+from martlens.sources.tables import CATALOG, read_table, stored
 
 
-def store_for(spark: SparkSession, table: str, store_root: str | None = None) -> TableStore:
-    root = store_root or run_folder(spark, "store")
-    return TableStore(spark, f"{root.rstrip('/')}/{table}", table)
-
-
-def managed_from_delivery(spark: SparkSession, tables_dir: str, table: str,
-                          store_root: str | None = None) -> TableStore:
+def managed_from_delivery(spark: SparkSession, tables_dir: str, table: str, database: str | None = None) -> ManagedTable:
     """The managed table; a new one starts with a copy of the delivered table of ``tables_dir``."""
-    store = store_for(spark, table, store_root)
-    if store.current() is None:
-        store.write(read_table(spark, tables_dir, table), reason="delivery")
-    return store
+    managed = ManagedTable(spark, open_database(spark, database), table)
+    if not managed.exists():
+        managed.replace(read_table(spark, tables_dir, table))
+    return managed
 
 
 # -- load --------------------------------------------------------------------
 
-def load_sales(raw: DataFrame, registry: Registry | None = None) -> DataFrame:
-    """Raw store lines typed by the registry, sale time parsed, one row per SalesKey (latest UpdateDate)."""
+def load_sales(raw: DataFrame, registry: Registry | None = None, strict: bool = False) -> DataFrame:
+    """Raw store lines typed by the registry, sale time parsed, one row per SalesKey (latest UpdateDate).
+
+    An unreadable sale date becomes NULL; ``strict`` fails on any text but a real ``yyyy-MM-dd`` day, and names it.
+    """
     entry = (registry or default_registry())["FactSales"]
-    typed = apply_types(raw, entry, parse_dates=sale_time)
+    typed = apply_types(raw, entry, parse_dates=required_day if strict else sale_time)
     return M.keep_latest(typed, entry.primary_keys, ["UpdateDate"])
 
 
-def load_store_sales_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def load_store_sales_job(spark: SparkSession, tables_dir: str, database: str | None = None, strict: bool = False) -> DataFrame:
     """Load raw store sales into the managed table as a new version; returns that version.
 
-    The managed version is partitioned by nothing and keyed by SalesKey; a
-    rerun on the same input writes an identical version.
+    A rerun on the same input writes the same rows.
     """
-    store = store_for(spark, "fact_store_sales", store_root)
+    managed = ManagedTable(spark, open_database(spark, database), "fact_store_sales")
     raw = read_table(spark, tables_dir, "fact_store_sales", schema=default_registry()["FactSales"].schema(raw_dates=True))
-    store.write(load_sales(raw), reason="load",
-                info={"unique_keys": ["SalesKey"]})
-    return store.read()
+    managed.replace(load_sales(raw, strict=strict), unique_key="SalesKey")
+    return managed.read()
+
+
+def load_sales_csv(spark: SparkSession, path: str, schema: StructType, out_dir: str | None = None) -> DataFrame:
+    """Take in a delivery of text files: sound records and broken ones go to tables of their own; returns both.
+
+    See :func:`martlens.sources.deliveries.read_delivery` for what counts as broken.
+    """
+    out = out_dir or run_folder(spark, "csv-delivery")
+    records = stored(read_delivery(spark, path, schema), f"{out}/records")
+    records.where("reason IS NULL").drop("reason", "line").write.parquet(f"{out}/accepted")
+    records.where("reason IS NOT NULL").select("reason", "line").write.parquet(f"{out}/rejected")
+    return records
 
 
 # -- validate ----------------------------------------------------------------
@@ -84,84 +94,122 @@ def preview_incoming_file_job(spark: SparkSession, tables_dir: str, table: str =
 
 # -- upsert ------------------------------------------------------------------
 
-def ingest(store: TableStore, batch: DataFrame, keys: list[str], order_col: str = "UpdateDate") -> tuple[dict, int]:
-    """Back up the current version, merge ``batch`` in, commit; returns (commit record, row count).
+def ingest(managed: ManagedTable, batch: DataFrame, key: str, order_col: str = "UpdateDate") -> int:
+    """Back up the current version, merge ``batch`` in as a new one; returns the new row count.
 
-    A version this library wrote as one row per key is recorded as such; an
-    upsert into it shuffles only the rows whose keys arrive in ``batch``.
+    If the current version is known to have each key once, only the rows whose keys
+    arrive in ``batch`` are shuffled.
     """
-    current = store.current()
-    if current is None:
-        merged = M.keep_latest(batch, keys, [order_col])
+    if managed.exists():
+        managed.backup("upsert")
+        merged = M.upsert(managed.read(), batch, [key], order_col, old_is_unique=managed.unique_key() == key)
     else:
-        store.backup("backup")
-        unique = current.get("unique_keys") == list(keys)
-        merged = M.upsert(store.read(), batch, keys, order_col, old_is_unique=unique)
-    record = store.write(merged, reason="upsert", info={"unique_keys": list(keys)})
-    return record, record["rows"]
+        merged = M.keep_latest(batch, [key], [order_col])
+    managed.replace(merged, unique_key=key)
+    return managed.read().count()
 
 
-def upsert_store_sales_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def upsert_store_sales_job(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Merge the incoming batch into the store-sales table; returns the new version."""
-    store = managed_from_delivery(spark, tables_dir, "fact_store_sales", store_root)
-    ingest(store, read_table(spark, tables_dir, "store_sales_batch"), ["SalesKey"])
-    return store.read()
+    managed = managed_from_delivery(spark, tables_dir, "fact_store_sales", database)
+    ingest(managed, read_table(spark, tables_dir, "store_sales_batch"), "SalesKey")
+    return managed.read()
+
+
+def upsert_store_sales_incremental_job(spark: SparkSession, tables_dir: str, database: str | None = None,
+                                       buckets: int | None = None) -> DataFrame:
+    """Merge the incoming batch into a table bucketed by SalesKey, moving only the batch; returns the new version.
+
+    A new table starts with the delivery, one row per SalesKey.  More buckets suit larger tables.
+    """
+    managed = ManagedTable(spark, open_database(spark, database), "fact_store_sales")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not managed.exists():
+        delivery = M.keep_latest(read_table(spark, tables_dir, "fact_store_sales"), ["SalesKey"], ["UpdateDate"])
+        managed.replace(delivery, unique_key="SalesKey", buckets=buckets)
+    managed.backup("upsert")
+    merged = M.upsert_bucketed(managed.read(), read_table(spark, tables_dir, "store_sales_batch"), "SalesKey")
+    managed.replace(merged, unique_key="SalesKey", buckets=buckets)
+    return managed.read()
 
 
 # -- purge -------------------------------------------------------------------
 
-def purge(store: TableStore, entry, start=None, end=None, value=None, allow_all: bool = False) -> dict:
+def purge(managed: ManagedTable, entry: TableEntry, start=None, end=None, value=None, allow_all: bool = False) -> dict:
     """Purge a managed table by its registry rule; backs up first; returns the counts."""
-    before = store.read()
-    rows_before = before.count()
+    before = managed.read()
+    rows_before, unique = before.count(), managed.unique_key()
     if entry.deletion_strategy == "DATE_RANGE":
-        store.backup("prepurge")
         kept = M.purge_dates(before, start, end, allow_all, entry.date_column or "DateKey")
     elif entry.deletion_strategy == "CATEGORY":
-        store.backup("prepurge")
         kept = M.purge_category(before, value, entry.category_column or "BrandName")
     else:
-        return {"table_name": entry.name, "strategy": entry.deletion_strategy, "deleted": 0,
-                "remaining": rows_before}
-    record = store.write(kept, reason="purge")
-    return {"table_name": entry.name, "strategy": entry.deletion_strategy,
-            "deleted": rows_before - record["rows"], "remaining": record["rows"]}
+        return {"table_name": entry.name, "strategy": entry.deletion_strategy, "deleted": 0, "remaining": rows_before}
+    managed.backup("purge")
+    managed.replace(kept, unique_key=unique)
+    remaining = managed.read().count()
+    return {"table_name": entry.name, "strategy": entry.deletion_strategy, "deleted": rows_before - remaining, "remaining": remaining}
 
 
 def purge_sales_by_date_job(spark: SparkSession, tables_dir: str, start="2008-01-01", end="2008-12-31",
-                            allow_all: bool = False, store_root: str | None = None) -> DataFrame:
+                            allow_all: bool = False, database: str | None = None) -> DataFrame:
     """Delete store lines of a date range; returns the remaining rows (the new version)."""
     entry = default_registry()["FactSales"]
-    store = managed_from_delivery(spark, tables_dir, entry.table, store_root)
-    purge(store, entry, start=start, end=end, allow_all=allow_all)
-    return store.read()
+    managed = managed_from_delivery(spark, tables_dir, entry.table, database)
+    purge(managed, entry, start=start, end=end, allow_all=allow_all)
+    return managed.read()
 
 
-def purge_products_by_brand_job(spark: SparkSession, tables_dir: str, brand="Harlowe",
-                                store_root: str | None = None) -> DataFrame:
+def purge_products_by_brand_job(spark: SparkSession, tables_dir: str, brand="Harlowe", database: str | None = None) -> DataFrame:
     """Delete the products of one brand; returns the remaining rows (the new version)."""
     entry = default_registry()["DimProduct"]
-    store = managed_from_delivery(spark, tables_dir, entry.table, store_root)
-    purge(store, entry, value=brand)
-    return store.read()
+    managed = managed_from_delivery(spark, tables_dir, entry.table, database)
+    purge(managed, entry, value=brand)
+    return managed.read()
 
 
-def purge_table_job(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+def purge_table_job(spark: SparkSession, tables_dir: str, database: str | None = None,
                     calls: list[dict] | None = None) -> DataFrame:
     """Purge registered tables by their own rules; one row of counts per call."""
-    registry = default_registry()
+    registry, database = default_registry(), open_database(spark, database)
     calls = calls or [{"table": "FactSales", "start": "2008-01-01", "end": "2008-12-31"},
                       {"table": "DimProduct", "value": "Harlowe"}]
     out = []
     for call in calls:
         entry = registry[call["table"]]
-        store = managed_from_delivery(spark, tables_dir, entry.table, store_root)
-        res = purge(store, entry, start=call.get("start"), end=call.get("end"), value=call.get("value"),
-                    allow_all=call.get("allow_all", False))
+        managed = managed_from_delivery(spark, tables_dir, entry.table, database)
+        res = purge(managed, entry, **{name: v for name, v in call.items() if name != "table"})
         out.append((res["table_name"], res["strategy"], int(res["deleted"]), int(res["remaining"])))
     return spark.createDataFrame(out, "table_name string, strategy string, deleted long, remaining long")
 
 
+# -- a sequence of changes ---------------------------------------------------
+
+def maintain_sales_table_job(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Take a delivery in, purge a year, merge a batch, then undo the merge; the table's figures after each change.
+
+    Each change starts from the table as the one before left it.  The figures are read
+    the way reports read the managed table.
+    """
+    database = open_database(spark, database)
+    managed = managed_from_delivery(spark, tables_dir, "fact_store_sales", database)
+    stages = []
+
+    def report(change: str) -> None:
+        sales = read_table(spark, f"{CATALOG}{database}|{tables_dir}", "fact_store_sales")
+        figures = sales.agg(F.count("*").alias("rows"), F.coalesce(F.sum("SalesAmount"), F.lit(0.0)).alias("revenue")).first()
+        stages.append((len(stages) + 1, change, figures.rows, figures.revenue))
+
+    report("delivered")
+    purge(managed, default_registry()["FactSales"], start="2007-01-01", end="2007-12-31")
+    report("purged")
+    ingest(managed, read_table(spark, tables_dir, "store_sales_batch"), "SalesKey")
+    report("merged")
+    managed.restore(managed.backups()[-1])
+    report("restored")
+    return spark.createDataFrame(stages, "stage int, change string, rows long, revenue double")
+
+
 def list_brands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct product brands, ascending."""
     return M.distinct_values(read_table(spark, tables_dir, "dim_product"), "BrandName")
@@ -249,4 +297,10 @@ SELECT 'DimProduct', 'CATEGORY', count(*) FILTER (BrandName = '{brand}'),
 """
 
 
+#: The first two stages of the managed sales table: as delivered, and without the year 2007.
+PURGE_STAGES_SQL = f"""
+SELECT 1 AS stage, 'delivered' AS change, count(*) AS rows, coalesce(sum(SalesAmount), 0) AS revenue FROM fact_store_sales
+UNION ALL SELECT 2, 'purged', count(*), coalesce(sum(SalesAmount), 0) FROM ({purged_sales_sql("2007-01-01", "2007-12-31")})
+"""
+
 BRANDS_SQL = "SELECT DISTINCT BrandName FROM dim_product WHERE BrandName IS NOT NULL ORDER BY BrandName"

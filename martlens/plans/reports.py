@@ -9,6 +9,7 @@ from martlens.functions.dates import sale_time, strict_day, year_range
 from martlens.operators import reports as R
 from martlens.operators.sales import combine_sales
 from martlens.plans.sqlparts import in_range, quarter, sale_time as sql_time
+from martlens.sources.managed import ManagedTable, open_database
 from martlens.sources.tables import read_optional, read_table
 
 SEGMENTS_SCHEMA = "CustomerKey long, Segment string"
@@ -290,19 +291,13 @@ FROM t LEFT JOIN dim_store s ON t.StoreKey = s.StoreKey
 """
 
 
-def year_dashboard_job(spark: SparkSession, tables_dir: str, year="all", out_root: str | None = None) -> DataFrame:
-    """Refresh every report for one year filter and write each as a dashboard table version.
+def year_dashboard_job(spark: SparkSession, tables_dir: str, year="all", database: str | None = None) -> DataFrame:
+    """Refresh every report for one year filter and write each as a managed table for the dashboard.
 
-    Returns one row per report: its name, the year filter, rows written and
-    the folder of the new version.
+    Returns one row per report: its name, the year filter, rows written and the table written.
     """
-    from martlens.session import work_dir
-    from martlens.sources.store import TableStore
-
-    root = out_root or work_dir(spark, "martlens-dashboard")
-    label = str(year).lower()
-    out = []
+    database, label, out = open_database(spark, database), str(year).lower(), []
     for name, df in year_reports(spark, tables_dir, year).items():
-        record = TableStore(spark, f"{root.rstrip('/')}/{label}/{name}", name).write(df, reason=f"year={label}")
-        out.append((name, label, int(record["rows"]), record["path"]))
-    return spark.createDataFrame(out, "report string, year string, rows long, path string")
+        table = ManagedTable(spark, database, f"{name}_{label}").replace(df)
+        out.append((name, label, spark.table(table).count(), table.replace("`", "")))
+    return spark.createDataFrame(out, "report string, year string, rows long, table string")

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martlens.session import exists
+from martlens.sources.managed import ManagedTable
+
+#: Start of a tables folder that names a database of managed tables first.
+CATALOG = "catalog:"
 
 
 def table_path(tables_dir: str, name: str, ext: str = "parquet") -> str:
@@ -23,7 +27,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, schema: Struc
 
     CSV files are read with the given schema (no inference) and encoding;
     dimension exports in ISO-8859-1 are read with ``encoding="ISO-8859-1"``.
+
+    ``catalog:<database>|<folder>`` reads the managed table of that database, if there
+    is one of this name, and otherwise the folder's.
     """
+    if tables_dir.startswith(CATALOG):
+        database, _, tables_dir = tables_dir.removeprefix(CATALOG).partition("|")
+        managed = ManagedTable(spark, database, name)
+        if managed.exists():
+            return managed.read()
     parquet = table_path(tables_dir, name)
     if exists(spark, parquet):
         return spark.read.parquet(parquet)

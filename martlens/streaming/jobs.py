@@ -2,9 +2,8 @@
 
 Each job reads a file source with Structured Streaming and keeps its
 progress in a checkpoint folder, so a stopped job resumes where it stopped.
-Outputs are written per micro-batch inside ``foreachBatch``; every write is
-keyed by the micro-batch id, so a micro-batch replayed after a failure
-replaces its own earlier output instead of doubling it.
+Outputs are written per micro-batch inside ``foreachBatch``; a micro-batch
+replayed after a failure replaces its own earlier output instead of doubling it.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 
 from martlens.functions.dates import quarter_label, sale_time
 from martlens.operators import maintenance as M
-from martlens.operators.series import DAILY_COLUMNS
+from martlens.operators.series import DAILY_COLUMNS, product_names
 from martlens.plans.sqlparts import quarter, sale_time as sql_time
 from martlens.session import checkpoint, exists, run_folder
-from martlens.sources.store import TableStore
+from martlens.sources.managed import ManagedTable, open_database
 from martlens.sources.tables import read_table, table_path
 
 
@@ -40,49 +39,43 @@ def _run(stream_writer, checkpoint: str):
 
 # -- upsert ------------------------------------------------------------------
 
-def stream_id(batch: DataFrame) -> str:
-    """Identity of the running stream, kept in its checkpoint folder: a new checkpoint starts a new stream."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-
-
-def applied(store: TableStore, stream: str, epoch: int) -> bool:
-    """Whether the table already holds this micro-batch of this stream."""
-    return any((e.get("stream"), e.get("epoch")) == (stream, epoch) for e in store.log() if e["kind"] == "write")
-
-
-def merge_batch(store: TableStore, batch: DataFrame, epoch: int, stream: str = "", keys=("SalesKey",), order_col="UpdateDate",
-                marker_col="ETLLoadID") -> None:
-    """Merge one micro-batch into the managed table, once per stream and micro-batch id.
+def merge_batch(managed: ManagedTable, batch: DataFrame, key: str = "SalesKey", order_col: str = "UpdateDate",
+                marker_col: str = "ETLLoadID") -> None:
+    """Merge one micro-batch into the managed table as a new version.
 
     Rows carrying ``marker_col`` came from a batch and beat table rows with
-    the same stamp, whatever micro-batch brought them, so the result does not
-    depend on how the stream was split.
+    the same stamp, whatever micro-batch brought them.  So the result does not
+    depend on how the stream was split, and a micro-batch replayed after a stop
+    changes nothing.
     """
-    if applied(store, stream, epoch):
-        return
-    current = store.read()
+    current = managed.read()
     for c in batch.columns:
         if c not in current.columns:
             current = current.withColumn(c, F.lit(None).cast(dict(batch.dtypes)[c]))
     cols = current.columns
     both = current.unionByName(batch.select(*[c for c in cols if c in batch.columns]), allowMissingColumns=True)
-    merged = M.keep_latest(both, list(keys), [F.col(order_col), F.col(marker_col).isNotNull()])
-    store.write(merged.select(*cols), reason="stream-upsert", info={"stream": stream, "epoch": epoch})
+    merged = M.keep_latest(both, [key], [F.col(order_col), F.col(marker_col).isNotNull()])
+    managed.replace(merged.select(*cols), unique_key=key)
 
 
-def stream_upsert(spark: SparkSession, store: TableStore, stream: DataFrame, checkpoint: str) -> DataFrame:
+def stream_upsert(managed: ManagedTable, stream: DataFrame, checkpoint: str) -> DataFrame:
     """Apply a stream of incoming rows to a managed table as keyed upserts."""
-    _run(stream.writeStream.foreachBatch(lambda df, epoch: merge_batch(store, df, epoch, stream_id(df))), checkpoint)
-    return store.read()
+    _run(stream.writeStream.foreachBatch(lambda df, _: merge_batch(managed, df)), checkpoint)
+    return managed.read()
+
 
+def stream_upsert_store_sales_job(spark: SparkSession, tables_dir: str, work: str | None = None,
+                                  database: str | None = None) -> DataFrame:
+    """Merge the incoming store-sales files into the managed table as a stream; returns the final table.
 
-def stream_upsert_store_sales_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Merge the incoming store-sales files into the table as a stream; returns the final table."""
-    work = work or run_folder(spark, "stream-upsert")
-    store = TableStore(spark, f"{work}/table", "fact_store_sales")
-    if store.current() is None:
-        store.adopt(table_path(tables_dir, "fact_store_sales"), reason="delivery")
-    return stream_upsert(spark, store, file_stream(spark, tables_dir, "store_sales_batch", 1), f"{work}/checkpoint")
+    ``work`` keeps the stream's progress and ``database`` the table, so give both or neither.
+    """
+    work, managed = work or run_folder(spark, "stream-upsert"), ManagedTable(spark, open_database(spark, database), "fact_store_sales")
+    if not managed.exists():
+        if exists(spark, f"{work}/checkpoint"):
+            raise RuntimeError(f"the stream in {work} has made progress, but its table is not in the catalog")
+        managed.replace(read_table(spark, tables_dir, "fact_store_sales"))
+    return stream_upsert(managed, file_stream(spark, tables_dir, "store_sales_batch", 1), f"{work}/checkpoint")
 
 
 # -- validation ----------------------------------------------------------------
@@ -107,42 +100,40 @@ def stream_validate_store_sales_job(spark: SparkSession, tables_dir: str, work:
 # -- running aggregates --------------------------------------------------------
 
 def keyed_table_sink(work: str, keys: list[str], part: Column | None = None):
-    """foreachBatch sink that replaces the rows of updated keys in a versioned table.
+    """foreachBatch sink that replaces the rows of updated keys in a table kept by ``part``.
 
-    ``part`` is a whole number, never null, computed from the keys, such as the month; only the
-    parts that a micro-batch touches are read and rewritten.  Without it the table is one part.
+    ``part`` is computed from the keys, such as the month; only the parts that a micro-batch
+    touches are read and rewritten.  Without it the table is one part.  The new
+    content of these parts is written beside the table first.  So after a stop at any
+    point the replayed micro-batch finds either the old parts or their full new content.
     """
     part = F.lit(0) if part is None else part
 
     def each(df, epoch):
-        store = TableStore(df.sparkSession, f"{work}/table", "result")
-        info = {"stream": stream_id(df), "epoch": epoch}
-        if applied(store, **info):
-            return
-        updated = checkpoint(df)
-        touched = [f"_part={r[0]}" for r in updated.select(part).distinct().collect()]
-        if not touched:
-            return
-        paths = [path for name, path in store.parts().items() if name in touched]
-        if paths:
-            old = df.sparkSession.read.parquet(*paths)
-            new = updated.select(*keys)
-            updated = old.join(new, [old[k].eqNullSafe(new[k]) for k in keys], "left_anti").unionByName(updated)
-        store.replace_parts(updated, part, reason="stream", info=info)
+        spark, table, change = df.sparkSession, f"{work}/table", f"{work}/changes/{epoch}"
+        schema = df.withColumn("_part", part).schema
+        if not exists(spark, f"{change}/_SUCCESS"):
+            updated = checkpoint(df.withColumn("_part", part))
+            if exists(spark, table):
+                touched = [r[0] for r in updated.select("_part").distinct().collect()]
+                old, new = spark.read.schema(schema).parquet(table).where(F.col("_part").isin(touched)), updated.select(*keys)
+                updated = old.join(new, [old[k].eqNullSafe(new[k]) for k in keys], "left_anti").unionByName(updated)
+            updated.write.mode("overwrite").partitionBy("_part").parquet(change)
+        (spark.read.schema(schema).parquet(change).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_part").parquet(table))
     return each
 
 
 def _final(spark: SparkSession, work: str, schema: str) -> DataFrame:
-    store = TableStore(spark, f"{work}/table", "result")
-    return store.read() if store.current() is not None else spark.createDataFrame([], schema)
+    if not exists(spark, f"{work}/table"):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{work}/table").drop("_part")
 
 
 def stream_daily_sales_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Daily demand per product kept current while store lines stream in (late lines included)."""
     work = work or run_folder(spark, "stream-daily")
-    products = read_table(spark, tables_dir, "dim_product").select(
-        "ProductKey", F.col("ProductName").alias("_name"), F.col("UnitPrice").alias("_price"),
-        F.lit(True).alias("_known"))
+    products = product_names(read_table(spark, tables_dir, "dim_product"))
     lines = file_stream(spark, tables_dir, "fact_store_sales")
     prepared = (lines.withColumn("_t", sale_time("DateKey"))
                 .where(F.col("_t").isNotNull() & F.col("ProductKey").isNotNull())

@@ -43,7 +43,7 @@ def test_merged_rows_train_like_single_rows(spark):
     # Made-up series rows: few distinct values, so most rows merge.
     few = [F.floor(F.rand(i) * 3).cast("double").alias(c) for i, c in enumerate(["SalesQuantity_lag_7", "UnitPrice_lag_7"])]
     rows = spark.range(3000).select(*few).withColumn("SalesQuantity", F.col("SalesQuantity_lag_7") * 4 + F.col("UnitPrice_lag_7"))
-    model = FC.train(rows, rows.columns[:2], FC.TrainParams(rounds=3, depth=4, leaf_rows=1))
+    model = FC.train(rows, rows.columns[:2], FC.TrainParams(rounds=3, depth=4))  # nine merged rows, each of some 300
     worst = model.predict(rows).select(F.max(F.abs(F.col("predicted") - F.col("SalesQuantity")))).first()[0]
     assert worst < 1e-6
     missing = rows.limit(1).withColumn("UnitPrice_lag_7", F.lit(None).cast("double"))
@@ -134,3 +134,50 @@ def test_refresh_always_retrains(spark, tmp_path, monkeypatch):
     served = P.model_store(spark, root).serving_record()
     again = P.refresh_model_job(spark, d, root).first()
     assert again == first and P.model_store(spark, root).serving_record()["path"] != served["path"]
+
+
+def test_forecast_of_unseen_days(spark):
+    d = tables_dir("sf0.001")
+    daily = daily_from_tables(spark, d)
+    rows = P.backtest_recursive_forecast_job(spark, d, params=SMALL).orderBy("step").collect()
+    products = S.eligible_series(daily.where("DateKey <= '2009-12-24'")).select("ProductKey")
+    assert [(r.step, str(r.DateKey)) for r in rows] == [(i, f"2009-12-{24 + i}") for i in range(1, 8)]
+    for r in rows:
+        sold = lambda day: {x.ProductKey: x.SalesQuantity for x in daily.where(F.col("DateKey") == F.lit(day)).join(products, "ProductKey").collect()}
+        actual, before = sold(r.DateKey), sold(r.DateKey - dt.timedelta(days=7))
+        off = [before.get(p.ProductKey, 0) - actual.get(p.ProductKey, 0) for p in products.collect()]
+        assert r.products == len(off) and r.actual_units == sum(actual.values()) and 0 <= r.interval_coverage <= 1
+        assert r.naive_rmse == pytest.approx((sum(x * x for x in off) / len(off)) ** 0.5)
+
+
+def test_simple_forecasts_by_hand(spark):
+    days = [(1, dt.date(2009, 1, 1) + dt.timedelta(days=i), i % 7 + (i > 30)) for i in range(40)]
+    got = P.simple_forecasts(spark.createDataFrame(days, "ProductKey long, DateKey date, SalesQuantity long")).first()
+    demand, level = [q for _, _, q in days], days[0][2]
+    for q in demand[1:]:
+        level = 0.3 * q + 0.7 * level
+    assert got.last_week == demand[-7:] and got.average == pytest.approx(sum(demand[-28:]) / 28) and got.smoothed == pytest.approx(level)
+
+
+def test_best_method_and_holidays(spark, small_model):
+    d = tables_dir("sf0.001")
+    for r in P.choose_forecast_method_job(spark, d, days=8, params=SMALL).collect():
+        errors = {m: r[f"{m}_error"] for m in ("last_week", "average", "smoothed", "model")}
+        assert r.best_method == min(errors, key=errors.get)
+    without, with_holidays = P.holiday_demand_gain_job(spark, d, SMALL).collect()
+    assert (without.features, with_holidays.features) == (21, 22) and without.model == "without_holiday"
+    assert without[2] == with_holidays[2] == small_model[2].test_rows and without.holiday_rows == with_holidays.holiday_rows
+    assert without.test_rmse == pytest.approx(small_model[2].test_rmse)
+
+
+def test_strict_service_needs_a_model(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="no trained model"):
+        P.forecast_recent_job(spark, tables_dir("sf0.001"), store_root=str(tmp_path), train_if_missing=False)
+
+
+def test_product_listed_twice_keeps_one_series(spark):
+    products = spark.createDataFrame([(1, "b", 2.0), (1, "a", 3.0)], "ProductKey long, ProductName string, UnitPrice double")
+    sales = spark.createDataFrame([(i, f"2009-01-0{i}", 1, 9.0, 2, 5.0, 0.0) for i in (1, 3)], "SalesKey long, DateKey string, ProductKey long, "
+                                  "UnitPrice double, SalesQuantity long, SalesAmount double, DiscountAmount double")
+    filled = S.fill_missing_dates(S.daily_sales(S.prepare_sales(sales, products)[0]))
+    assert [(r.ProductName, r.SalesQuantity, r.UnitPrice) for r in filled.orderBy("DateKey").collect()] == [("a", 2, 3.0), ("a", 0, 3.0), ("a", 2, 3.0)]

@@ -35,14 +35,14 @@ def test_ranges_and_labels(spark):
 
 
 def test_money_and_categories(spark):
-    df = spark.createDataFrame([(1234.5, 1), (1500000.5, 9), (999.4, None)], "x double, k long")
+    df = spark.createDataFrame([(250500.0, 1), (1500000.0, 9), (999.4, None)], "x double, k long")
     got = df.select(money_text(F.col("x")).alias("m"), whole_dollar_text(F.col("x")).alias("w"),
                     short_money(F.col("x")).alias("s"), short_money(F.col("x"), False, "K").alias("s2"),
                     category_name(F.col("k")).alias("c")).collect()
-    assert [r.m for r in got] == ["$1,234.50", "$1,500,000.50", "$999.40"]
-    assert [r.w for r in got] == ["$1,235", "$1,500,001", "$999"]
-    assert [r.s for r in got] == ["$1k", "$1.5M", "$999"]
-    assert [r.s2 for r in got] == ["1K", "1.5M", "999"]
+    assert [r.m for r in got] == ["$250,500.00", "$1,500,000.00", "$999.40"]
+    assert [r.w for r in got] == ["$250,500", "$1,500,000", "$999"]
+    assert [r.s for r in got] == ["$250.5k", "$1.5M", "$0.9994k"]
+    assert [r.s2 for r in got] == ["250.5K", "1.5M", "0.9994K"]
     assert [r.c for r in got] == ["Audio Devices", "Category 9", None]
 
 

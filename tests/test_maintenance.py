@@ -9,26 +9,27 @@ from result_checks import assert_matches_sql, assert_matches_sql_keyed, tables_d
 from martlens.operators import maintenance as M
 from martlens.plans import maintenance as P
 from martlens.sources.registry import default_registry
-from martlens.sources.store import TableStore
+from martlens.sources.managed import ManagedTable, open_database
 
 FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.fixture()
-def store_root(tmp_path):
-    return str(tmp_path / "store")
+def database(spark):
+    return open_database(spark)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_load_store_sales(spark, duck_factory, folder, store_root):
+def test_load_store_sales(spark, duck_factory, folder, database):
     d = tables_dir(folder)
     con = duck_factory(d)
-    loaded = P.load_store_sales_job(spark, d, store_root)
+    loaded = P.load_store_sales_job(spark, d, database)
     assert_matches_sql_keyed(loaded, con, P.LOADED_SALES_SQL, ["SalesKey"])
-    again = P.load_store_sales_job(spark, d, store_root)
+    again = P.load_store_sales_job(spark, d, database)
     assert again.exceptAll(loaded).count() == 0 and loaded.exceptAll(again).count() == 0
-    store = P.store_for(spark, "fact_store_sales", store_root)
-    assert [e["version"] for e in store.log()] == [1, 2]
+    assert ManagedTable(spark, database, "fact_store_sales").versions() == ["fact_store_sales_v0001", "fact_store_sales_v0002"]
+    with pytest.raises(Exception, match="not a day"):
+        P.load_store_sales_job(spark, d, database, strict=True)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -56,14 +57,13 @@ def test_preview_errors(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_upsert(spark, duck_factory, folder, store_root):
+def test_upsert(spark, duck_factory, folder, database):
     d = tables_dir(folder)
     con = duck_factory(d)
-    merged = P.upsert_store_sales_job(spark, d, store_root)
+    merged = P.upsert_store_sales_job(spark, d, database)
     assert_matches_sql_keyed(merged, con, P.UPSERTED_SALES_SQL, ["SalesKey"])
-    store = P.store_for(spark, "fact_store_sales", store_root)
-    assert [e["kind"] for e in store.log()] == ["write", "backup", "write"]
-    assert store.backups()[0]["backup_name"].startswith("fact_store_sales_backup_")
+    managed = ManagedTable(spark, database, "fact_store_sales")
+    assert len(managed.versions()) == 2 and len(managed.backups()) == 1 and managed.unique_key() == "SalesKey"
     # Merging the same batch again changes nothing, on both merge paths.
     batch = spark.read.parquet(f"{d}/store_sales_batch.parquet")
     for unique in (False, True):
@@ -86,18 +86,18 @@ def test_upsert_odd_rows(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_purges(spark, duck_factory, folder, store_root):
+def test_purges(spark, duck_factory, folder, database):
     d = tables_dir(folder)
     con = duck_factory(d)
-    assert_matches_sql(P.purge_sales_by_date_job(spark, d, store_root=f"{store_root}1"), con, P.purged_sales_sql())
-    assert_matches_sql(P.purge_sales_by_date_job(spark, d, None, "2007-06-30", store_root=f"{store_root}2"), con,
+    assert_matches_sql(P.purge_sales_by_date_job(spark, d), con, P.purged_sales_sql())
+    assert_matches_sql(P.purge_sales_by_date_job(spark, d, None, "2007-06-30"), con,
                        P.purged_sales_sql(None, "2007-06-30"))
-    assert_matches_sql(P.purge_products_by_brand_job(spark, d, store_root=f"{store_root}3"), con, P.purged_products_sql())
-    assert_matches_sql(P.purge_table_job(spark, d, store_root=f"{store_root}4"), con, P.purge_counts_sql())
+    assert_matches_sql(P.purge_products_by_brand_job(spark, d), con, P.purged_products_sql())
+    assert_matches_sql(P.purge_table_job(spark, d), con, P.purge_counts_sql())
     assert_matches_sql(P.list_brands_job(spark, d), con, P.BRANDS_SQL)
     with pytest.raises(ValueError, match="allow_all"):
-        P.purge_sales_by_date_job(spark, d, None, None, store_root=f"{store_root}5")
-    assert P.purge_sales_by_date_job(spark, d, None, None, allow_all=True, store_root=f"{store_root}6").count() == 0
+        P.purge_sales_by_date_job(spark, d, None, None)
+    assert P.purge_sales_by_date_job(spark, d, None, None, allow_all=True).count() == 0
 
 
 def test_purge_edges(spark):
@@ -113,52 +113,60 @@ def test_purge_edges(spark):
     assert M.distinct_values(brands.withColumnRenamed("BrandName", "x")).count() == 0
 
 
-def test_store_versions_and_rerun(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "t"))
-    with pytest.raises(FileNotFoundError):
-        store.read()
-    store.write(spark.range(3), "first")
-    store.write(spark.range(5), "second")
-    assert store.read().count() == 5 and store.read(1).count() == 3
-    # An uncommitted folder (a stopped write) is invisible and rewritten by the rerun.
-    spark.range(99).write.parquet(str(tmp_path / "t" / "v=000003"))
-    assert store.read().count() == 5
-    store.write(spark.range(7), "rerun")
-    assert store.read().count() == 7
-    assert store.history().where(F.col("kind") == "write").count() == 3
-
-
-def test_ingest_into_loaded_table_is_incremental(spark, duck_factory, store_root):
+def test_versions_backups_and_restore(spark, database):
+    managed = ManagedTable(spark, database, "Numbers")
+    with pytest.raises(LookupError, match="Numbers"):
+        managed.read()
+    managed.replace(spark.range(3), unique_key="id", buckets=4)
+    backup = managed.backup("check")
+    managed.replace(spark.range(5))
+    assert managed.read().count() == 5 and managed.unique_key() is None
+    managed.restore(backup)
+    assert managed.read().count() == 3 and len(managed.versions()) == 3
+    # Another table whose name starts alike is not mixed up with this one.
+    ManagedTable(spark, database, "numbers_v").replace(spark.range(9))
+    assert managed.read().count() == 3 and managed.backups() == [backup]
+
+
+def test_second_writer_of_a_version_fails(spark, database):
+    first, late = ManagedTable(spark, database, "t"), ManagedTable(spark, database, "t")
+    taken = late._next()
+    first.replace(spark.range(4))
+    late._next = lambda: taken  # as it saw the table before the other change
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        late.replace(spark.range(5))
+    assert first.read().count() == 4
+
+
+def test_ingest_into_loaded_table(spark, database):
     d = tables_dir("sf0.001")
-    store = P.store_for(spark, "fact_store_sales", store_root)
-    P.load_store_sales_job(spark, d, store_root)
+    managed = ManagedTable(spark, database, "fact_store_sales")
+    P.load_store_sales_job(spark, d, database)
     batch = P.load_sales(spark.read.parquet(f"{d}/store_sales_batch.parquet").drop("ETLLoadID"))
-    record, rows = P.ingest(store, batch, ["SalesKey"])
-    assert record["unique_keys"] == ["SalesKey"] and rows == store.read().count()
+    rows = P.ingest(managed, batch, "SalesKey")
     full = M.keep_latest(P.load_sales(spark.read.parquet(f"{d}/fact_store_sales.parquet"))
                          .unionByName(batch), ["SalesKey"], ["UpdateDate"])
-    assert store.read().select(full.columns).exceptAll(full).count() == 0
-    assert store.read().select("SalesKey").distinct().count() == rows
-
-
-def test_changes_build_on_each_other(spark, tmp_path):
-    root, tables = str(tmp_path / "store"), tables_dir("sf0.001")
-    upserted = P.upsert_store_sales_job(spark, tables, store_root=root)
-    batch = set(r[0] for r in upserted.join(spark.read.parquet(f"{tables}/store_sales_batch.parquet").select("SalesKey"), "SalesKey")
-                .where("DateKey LIKE '2009%'").select("SalesKey").collect())
-    P.purge_sales_by_date_job(spark, tables, store_root=root)
-    store = P.store_for(spark, "fact_store_sales", root)
-    assert [e["reason"] for e in store.log()] == ["delivery", "backup", "upsert", "prepurge", "purge"]
-    assert batch <= {r[0] for r in store.read().select("SalesKey").collect()}
-    assert all(e["path"].startswith(root) for e in store.backups())
-
-
-def test_second_writer_of_a_version_fails(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "t"))
-    store.write(spark.range(3), reason="first")
-    log = store.log()
-    store.log = lambda: log  # as another writer saw it before the next commit
-    TableStore(spark, store.root).write(spark.range(4), reason="second")
-    with pytest.raises(Exception, match="exist"):
-        store.write(spark.range(5), reason="late")
-    assert TableStore(spark, store.root).read().count() == 4
+    assert managed.read().select(full.columns).exceptAll(full).count() == 0
+    assert managed.read().select("SalesKey").distinct().count() == rows == managed.read().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_changes_build_on_each_other(spark, duck_factory, folder, database, tmp_path):
+    d = tables_dir(folder)
+    delivered = str(tmp_path / "delivery")
+    for name in ("fact_store_sales", "store_sales_batch"):
+        spark.read.parquet(f"{d}/{name}.parquet").write.parquet(f"{delivered}/{name}.parquet")
+    assert_matches_sql(P.maintain_sales_table_job(spark, delivered, database).where("stage < 3"), duck_factory(d), P.PURGE_STAGES_SQL)
+    # A new delivery replaces the file; the backups do not depend on it.
+    spark.range(1).write.mode("overwrite").parquet(f"{delivered}/fact_store_sales.parquet")
+    managed = ManagedTable(spark, database, "fact_store_sales")
+    first, before_merge = managed.backups()
+    purged = spark.table(f"{database}.{before_merge}")
+    assert managed.read().exceptAll(purged).count() == 0 and managed.read().count() == purged.count() < spark.table(f"{database}.{first}").count()
+    merged = spark.table(f"{database}.{managed.versions()[-2]}")
+    keys = purged.select("SalesKey").union(spark.read.parquet(f"{d}/store_sales_batch.parquet").select("SalesKey")).distinct()
+    assert merged.count() == merged.select("SalesKey").distinct().count() == keys.count()
+    # Reports of the managed table see the purge.
+    from martlens.plans.reports import summary_stats_job
+    assert summary_stats_job(spark, f"catalog:{database}|{d}", "2007-01-01", "2007-12-30").first().total_revenue < \
+        summary_stats_job(spark, d, "2007-01-01", "2007-12-30").first().total_revenue

@@ -100,15 +100,15 @@ def test_wide_forms(spark):
 
 
 @pytest.mark.parametrize("year", [2008, "all"])
-def test_year_dashboard(spark, tmp_path, year):
+def test_year_dashboard(spark, year):
     d = tables_dir("sf0.001")
-    index = {r.report: r for r in P.year_dashboard_job(spark, d, year, str(tmp_path)).collect()}
+    index = {r.report: r for r in P.year_dashboard_job(spark, d, year).collect()}
     assert set(index) == {"summary", "location", "segments", "segment_share", "trending", "promotion"}
     for r in index.values():
-        assert spark.read.parquet(r.path).count() == r.rows
+        assert spark.table(r.table).count() == r.rows
     assert index["summary"].rows == 1
     if year == 2008:
-        quarters = {q.quarter for q in spark.read.parquet(index["location"].path).collect()}
+        quarters = {q.quarter for q in spark.table(index["location"].table).collect()}
         assert quarters and all(q.startswith("2008") for q in quarters)
 
 
@@ -155,7 +155,7 @@ def test_promotions_of_an_unnamed_category(spark):
     kinds = spark.createDataFrame([(10, 1), (20, 9)], "ProductSubcategoryKey long, ProductCategoryKey long")
     got = {(r.promotion, r.category_key): r.revenue for r in promotion_impact(sales, promotions, products, kinds).collect()}
     assert got == {("Spring", 1): 5.0, ("Spring", 9): 0.0, ("Autumn", 1): 0.0, ("Autumn", 9): 7.0}
-    assert "9" in spark.range(1).select(category_name(F.lit(9))).first()[0]
+    assert spark.range(1).select(category_name(F.lit(9))).first()[0] == "Category 9"
 
 
 def test_months_count_both_channels(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from result_checks import assert_matches_sql, assert_matches_sql_keyed, tables_dir
 from martlens.plans import demand as D
 from martlens.plans import maintenance as MP
-from martlens.sources.store import TableStore
+from martlens.sources.managed import ManagedTable, open_database
 from martlens.streaming import jobs as S
 
 FOLDER = "sf0.001"
@@ -15,23 +15,24 @@ FOLDER = "sf0.001"
 def test_stream_upsert_restart_and_split(spark, duck_factory, tmp_path):
     d = tables_dir(FOLDER)
     con = duck_factory(d)
-    work = str(tmp_path / "w")
-    first = S.stream_upsert_store_sales_job(spark, d, work)
+    work, database = str(tmp_path / "w"), open_database(spark)
+    managed = ManagedTable(spark, database, "fact_store_sales")
+    first = S.stream_upsert_store_sales_job(spark, d, work, database)
     assert_matches_sql_keyed(first, con, MP.UPSERTED_SALES_SQL, ["SalesKey"])
-    versions = len(TableStore(spark, f"{work}/table").log())
-    again = S.stream_upsert_store_sales_job(spark, d, work)  # restart: nothing new to apply
-    assert len(TableStore(spark, f"{work}/table").log()) == versions
+    versions = managed.versions()
+    again = S.stream_upsert_store_sales_job(spark, d, work, database)  # restart: nothing new to apply
+    assert managed.versions() == versions
     assert again.exceptAll(first).count() == 0
     # The same batch delivered as four files, in four micro-batches.
     split_dir = tmp_path / "split"
     spark.read.parquet(f"{d}/store_sales_batch.parquet").repartition(4).write.parquet(
         str(split_dir / "store_sales_batch.parquet"))
-    store = TableStore(spark, str(tmp_path / "w2" / "table"))
-    store.adopt(f"{d}/fact_store_sales.parquet")
+    other = ManagedTable(spark, open_database(spark), "fact_store_sales")
+    other.replace(spark.read.parquet(f"{d}/fact_store_sales.parquet"))
     stream = spark.readStream.schema(first.schema).option("maxFilesPerTrigger", 1).parquet(
         str(split_dir / "store_sales_batch.parquet"))
-    split = S.stream_upsert(spark, store, stream, str(tmp_path / "w2" / "checkpoint"))
-    assert len([e for e in store.log() if e["kind"] == "write"]) == 4
+    split = S.stream_upsert(other, stream, str(tmp_path / "w2" / "checkpoint"))
+    assert len(other.versions()) == 5
     assert_matches_sql_keyed(split, con, MP.UPSERTED_SALES_SQL, ["SalesKey"])
 
 
@@ -61,27 +62,26 @@ def test_stream_upsert_on_odd_rows(spark, duck_factory, tmp_path):
 
 
 def test_second_stream_into_a_table_is_applied(spark, tmp_path):
-    store, schema = TableStore(spark, str(tmp_path / "t")), "SalesKey long, UpdateDate timestamp, ETLLoadID long"
+    managed, schema = ManagedTable(spark, open_database(spark), "t"), "SalesKey long, UpdateDate timestamp, ETLLoadID long"
     rows = spark.sql("SELECT id AS SalesKey, timestamp'2009-01-01' AS UpdateDate, 1L AS ETLLoadID FROM range(6)")
-    store.write(rows.where("SalesKey < 2"), reason="delivery")
+    managed.replace(rows.where("SalesKey < 2"))
     for k, part in enumerate(("SalesKey IN (2, 3)", "SalesKey IN (4, 5)")):
         rows.where(part).write.parquet(str(tmp_path / f"in{k}"))
-        S.stream_upsert(spark, store, spark.readStream.schema(schema).parquet(str(tmp_path / f"in{k}")), str(tmp_path / f"c{k}"))
-    assert sorted(r[0] for r in store.read().select("SalesKey").collect()) == list(range(6))
+        S.stream_upsert(managed, spark.readStream.schema(schema).parquet(str(tmp_path / f"in{k}")), str(tmp_path / f"c{k}"))
+    assert sorted(r[0] for r in managed.read().select("SalesKey").collect()) == list(range(6))
 
 
 def test_untouched_parts_keep_their_files(spark, tmp_path):
     sink = S.keyed_table_sink(str(tmp_path), ["month", "k"], F.col("month"))
     rows = lambda *r: spark.createDataFrame(list(r), "month int, k long, v double")
+    files = lambda: {f.split("_part=")[1] for f in spark.read.parquet(f"{tmp_path}/table").inputFiles()}
     sink(rows((1, 1, 1.0), (1, None, 2.0), (2, 1, 3.0), (3, 1, 4.0)), 0)
-    store = TableStore(spark, f"{tmp_path}/table")
-    before = store.parts()
-    store.backup("check")
+    before = files()
+    sink(rows((2, 1, 30.0), (2, 2, 5.0), (4, 1, 6.0)), 1)
+    assert {f[0] for f in files() - before} == {"2", "4"} and {f[0] for f in before - files()} == {"2"}
+    # After a stop between the two writes, a part may be missing; the micro-batch comes again.
+    spark.createDataFrame([], "month int, k long, v double").write.mode("overwrite").parquet(f"{tmp_path}/table/_part=2")
     sink(rows((2, 1, 30.0), (2, 2, 5.0), (4, 1, 6.0)), 1)
-    sink(rows((2, 1, 99.0)), 1)  # the same micro-batch again changes nothing
     sink(rows().limit(0), 2)
-    after = store.parts()
-    assert [name for name in after if after[name] != before.get(name)] == ["_part=2", "_part=4"]
-    assert sorted(map(str, map(tuple, store.read().collect()))) == [
+    assert sorted(map(str, map(tuple, spark.read.parquet(f"{tmp_path}/table").drop("_part").collect()))) == [
         "(1, 1, 1.0)", "(1, None, 2.0)", "(2, 1, 30.0)", "(2, 2, 5.0)", "(3, 1, 4.0)", "(4, 1, 6.0)"]
-    assert store.read(1).count() == 4 and store.backups()[0]["parts"] == before
