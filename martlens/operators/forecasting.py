@@ -36,7 +36,8 @@ class TrainParams:
     lower_alpha: float = 0.05
     upper_alpha: float = 0.95
     max_bins: int = 32
-    leaf_rows: int = 20  # sale days behind each leaf, at least
+    leaf_rows: int = 20  # each leaf stands for at least so many sale days,
+    leaf_share: float = 0.0005  # and for this share of all
 
 
 @dataclass
@@ -127,8 +128,9 @@ def fit_mean(rows: DataFrame, features: list[str], p: TrainParams) -> tuple[Pipe
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     vectors = assembler.transform(merged).select("features", "label", "weight")
     days = merged.agg(F.sum("weight")).first()[0] or 1
+    least = min(max(p.leaf_rows / days, p.leaf_share), 0.49)
     trees = GBTRegressor(weightCol="weight", leafCol="leaves", maxIter=p.rounds, maxDepth=p.depth, stepSize=p.rate, seed=p.seed,
-                         maxBins=p.max_bins, minInstancesPerNode=1, minWeightFractionPerNode=min(p.leaf_rows / days, 0.49)).fit(vectors)
+                         maxBins=p.max_bins, minInstancesPerNode=1, minWeightFractionPerNode=least).fit(vectors)
     return PipelineModel([bins, assembler, trees]), vectors
 
 
