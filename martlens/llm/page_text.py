@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 
 from martlens.sources.tables import read_table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.S)
+# A quote that is still open after 4096 characters is taken as a stray one, so that many of them cost little.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]++|"[^"]{0,4096}+"|'[^']{0,4096}+')*+|[^>]*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""([a-zA-Z][\w-]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 HIDDEN = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe svg".split())
+#: Those of them whose content is markup: without an end tag, only the tag itself is skipped.
+RAW_MARKUP = frozenset("noscript template svg".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var".split())
 #: Elements that are never part of an article's text.
-DROPPED = frozenset("nav footer aside form head button select menu dialog header object video audio canvas".split())
+DROPPED = frozenset("nav footer aside head button select menu dialog header object video audio canvas".split())
 #: Words in class, id or role that mark such parts.
 DROPPED_NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                           "consent contentinfo cookie cookies disqus dialog footer gdpr login masthead menu modal nav navbar "
@@ -43,6 +46,8 @@ LAYOUT = re.compile(r"\b(?:has|with|without|no)(?:[-_]+[a-z]+)+")
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 BOUNDARIES = frozenset("article blockquote body div dl main ol section table td th ul li".split())
 SCORED_FROM = 25
+#: Elements nested deeper than this count as part of the one around them, as in browsers.
+DEEPEST = 512
 
 
 class Element:
@@ -69,7 +74,7 @@ def marked_as_dropped(tag: str, attributes: str, in_article: bool) -> tuple[bool
     """Whether an element is dropped in any case, and the names that mark it as a part to drop."""
     if tag in DROPPED:
         return not (tag == "header" and in_article), frozenset()
-    names = frozenset()
+    names = frozenset({"form"} if tag == "form" else ())  # some pages lie in one form as a whole
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and HIDDEN.search(value):
@@ -104,7 +109,7 @@ def without_marked_parts(blocks: list[tuple[str, Element, int]]) -> list[tuple[s
 def read_blocks(html: str) -> list[tuple[str, Element]]:
     """The text blocks of a page in page order, each with its innermost block element."""
     root = Element("html", None, False)
-    stack, blocks, words, linked = [root], [], [], 0
+    stack, blocks, words, linked, skipped = [root], [], [], 0, Counter()
 
     def flush() -> None:
         nonlocal linked
@@ -123,7 +128,7 @@ def read_blocks(html: str) -> list[tuple[str, Element]]:
             if any(e.tag == "a" for e in stack):
                 linked += len(data.strip())
 
-    at, size = 0, len(html)
+    at, size, unclosed = 0, len(html), set()
     while at < size:
         m = TAG.search(html, at)
         add(html[at:m.start() if m else size])
@@ -134,8 +139,12 @@ def read_blocks(html: str) -> list[tuple[str, Element]]:
             continue
         closing, tag = bool(m[1]), m[2].lower()
         if tag in RAW and not closing:
-            end = re.compile(f"</{tag}", re.I).search(html, at)
-            at = end.start() if end else size
+            if not (tag == "svg" and m[0].endswith("/>")) and tag not in unclosed:
+                end = re.compile(f"</{tag}", re.I).search(html, at)
+                if not end and tag in RAW_MARKUP:
+                    unclosed.add(tag)
+                else:
+                    at = end.start() if end else size
             continue
         if tag == "br" or tag in VOID:
             words.append(" " if tag in ("br", "hr", "img") else "")
@@ -145,6 +154,9 @@ def read_blocks(html: str) -> list[tuple[str, Element]]:
         block = tag not in INLINE
         if block:
             flush()
+        if closing and skipped[tag]:
+            skipped[tag] -= 1
+            continue
         if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
@@ -162,6 +174,9 @@ def read_blocks(html: str) -> list[tuple[str, Element]]:
                         break
                 elif i < len(stack) and stack[i].tag in BOUNDARIES:
                     break
+        if len(stack) >= DEEPEST:
+            skipped[tag] += 1
+            continue
         dropped, names = marked_as_dropped(tag, m[3].strip(), any(e.tag in ("article", "main") for e in stack))
         element = Element(tag, stack[-1], dropped or stack[-1].dropped, names)
         if tag in ("h1", "main") and not element.dropped:
@@ -219,7 +234,7 @@ def main_text(html: str | None) -> str:
             if top is None or not part_of_article(top):
                 continue
             inside = line[:line.index(top)]
-        if not any(map(menu, inside)):
+        if articles or not any(map(menu, inside)):
             kept.append(text)
     return "\n".join(kept)
 
@@ -228,6 +243,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of every page and its length ``n_chars``.
 
     Null, empty and textless pages give an empty text; repeated rows are read alike; other columns are ignored.
+    Pages are read whole, in time proportional to their length.
     """
 
     @F.pandas_udf("string")
