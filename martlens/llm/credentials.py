@@ -29,7 +29,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ACCOUNT = re.compile(r"""(?ai:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@_.-]{3,}""")
 SECRET = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/_-]{32,}={0,2}")
-ENDPOINT = re.compile(r"""[a-z][a-z0-9+]*://[^\s"'<>]+""")
+# Words without an address are matched too, and left out, so that no word is tried more than once.
+ENDPOINT = re.compile(r"""([a-z][a-z0-9+]*+://[^\s"'<>]+)|[a-z][a-z0-9+]*+""")
 #: Parts at most this many characters apart are in the same scope.
 SCOPE = 400
 
@@ -78,7 +79,7 @@ def find_spans(text: str | None, scope: int = SCOPE) -> list[Span]:
         keys = [s for s in strong if s[2] != "access"] + secrets
         linked = secrets + near(accounts, keys, scope)
         if "://" in text:
-            endpoints = [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text)]
+            endpoints = [(*m.span(), "endpoint") for m in ENDPOINT.finditer(text) if m[1]]
             linked += near(near(endpoints, identifiers, scope), keys, scope)
     return sorted(strong + linked, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
@@ -87,6 +88,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id`` and its ``spans`` (start, end, kind; in code points, end exclusive), one row per document.
 
     Null and empty texts have no spans; repeated rows are scanned alike; other columns are ignored.
+    Texts are scanned whole, in time proportional to their length.
     """
 
     @F.pandas_udf("array<struct<start:long,end:long,kind:string>>")
@@ -97,7 +99,10 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 
 
 def redact(documents: DataFrame, mark: str = "[removed]") -> DataFrame:
-    """The documents with every finding in ``text`` replaced by ``mark``; a column ``n_chars`` follows the text."""
+    """The documents with every finding in ``text`` replaced by ``mark``; a column ``n_chars`` follows the text.
+
+    Null texts stay null, repeated rows stay.
+    """
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
