@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -18,17 +19,38 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from martlens.llm.byte_bpe import PATTERN
 from martlens.sources.tables import read_table
 
 END_OF_TEXT = 0
-#: Documents per group: enough for tight packing, few enough for one task's memory.
-GROUP_DOCUMENTS = 4096
+#: Pieces per group, at most about so many: enough for tight packing, few enough for one task's memory.
+GROUP_PIECES = 16384
+#: White space of this length is more than the fast encoder can take.
+LONG_SPACE = 50_000
 
 
-def read_tokenizer(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a tokenizer's JSON file; gives the same ids as the tokenizers library, faster.
+class DocumentTokenizer:
+    """Byte-level BPE from a tokenizer's JSON file.
+
+    The ids are those of the tokenizers library.  A faster encoder gives the same ones,
+    except for texts with very long white space, which it cannot read.
+    """
+
+    def __init__(self, path: str):
+        self.exact = Tokenizer.from_file(path)
+        self.exact.encode_special_tokens = True
+        self.fast = fast_encoder(path)
+
+    def ids(self, text: str) -> np.ndarray:
+        if len(text) >= LONG_SPACE and re.search(rf"(?<!\s)\s{{{LONG_SPACE}}}", text):
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids)
+        return self.fast.encode_to_numpy(text, disallowed_special=())
+
+
+def fast_encoder(path: str) -> tiktoken.Encoding:
+    """The same vocabulary for the fast encoder.
 
     The file writes bytes as characters: printable ones as themselves, the rest as
     the characters from 256 on.
@@ -66,7 +88,7 @@ def first_fit_decreasing(lengths: list[int], room: int) -> tuple[list[int], list
     return sequences, offsets
 
 
-def tokenize_pieces(documents: DataFrame, tokenizer: tiktoken.Encoding, room: int, with_ids: bool) -> DataFrame:
+def tokenize_pieces(documents: DataFrame, tokenizer: DocumentTokenizer, room: int, with_ids: bool) -> DataFrame:
     """Pieces of every document: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and perhaps ``ids``."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
 
@@ -74,7 +96,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: tiktoken.Encoding, room: in
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(tokenizer.ids(text or ""), END_OF_TEXT).astype("<u4")
                 for start in range(0, len(ids), room):
                     piece = ids[start:start + room].tobytes()
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), piece)[:5 + with_ids])
@@ -86,7 +108,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: tiktoken.Encoding, room: in
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
-def pack_documents(documents: DataFrame, tokenizer: tiktoken.Encoding, room: int = 1024, with_ids: bool = True) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer: DocumentTokenizer, room: int = 1024, with_ids: bool = True) -> DataFrame:
     """Place every token of every document in a sequence of at most ``room`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (tokens of its document before it),
@@ -94,8 +116,11 @@ def pack_documents(documents: DataFrame, tokenizer: tiktoken.Encoding, room: int
     sequence, and with ``with_ids`` the token ``ids`` as little-endian unsigned
     32-bit numbers.  Each document ends with token 0, which is all that null and
     empty texts have.  Repeated rows are packed once each; other columns are ignored.
+    Texts of any length are packed whole.
     """
-    groups = 1 + documents.count() // GROUP_DOCUMENTS
+    # A token has at least one byte, so there are no more pieces than this.
+    size = documents.agg(F.count("*") + F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0)) / room).first()[0]
+    groups = 1 + int(size) // GROUP_PIECES
     pieces = tokenize_pieces(documents, tokenizer, room, with_ids)
     dealt = pieces.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
 
@@ -112,5 +137,5 @@ def pack_documents(documents: DataFrame, tokenizer: tiktoken.Encoding, room: int
 
 def pack_documents_job(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Place all documents in sequences of at most 1024 tokens."""
-    tokenizer = read_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = DocumentTokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, with_ids=False)
