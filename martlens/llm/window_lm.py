@@ -5,13 +5,13 @@ these conditional log-probabilities over a text scores it: fluent text is
 predictable from both sides, junk is not.
 
 Every word that the corpus holds at least ``LEAST_COUNT`` times is predicted as
-itself, so the vocabulary grows with the corpus.  Rarer words are predicted by
+itself, up to ``MOST_WORDS`` of them, so the vocabulary grows with the corpus.  Rarer words are predicted by
 length, and the words of one length share its probability equally.  The network
 takes yes-or-no decisions down a Huffman tree of all words, about as many as a word
 has bits of information, so a word costs little however large the vocabulary is.
 
-Training goes over all words of all documents.  The words of each text are dealt into
-masks, and each round predicts those of the next mask.  Every partition trains a copy
+Training goes over all words of all documents, by default in one round.  With more rounds the words of
+each text are dealt into masks, and each round predicts those of the next mask.  Every partition trains a copy
 of the network, and the changes are averaged after each round.
 """
 
@@ -26,9 +26,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.sources.tables import read_table
+from martlens.session import run_folder
+from martlens.sources.tables import read_table, stored
 
 LEAST_COUNT = 5
+#: The driver and every task hold the vocabulary, so it stops growing at so many words; only the most frequent count then.
+MOST_WORDS = 400_000
 BY_LENGTH = 19
 WINDOW = 2
 OFFSETS = tuple(o for o in range(-WINDOW, WINDOW + 1) if o)
@@ -205,8 +208,12 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 def new_network(documents: DataFrame) -> WindowNetwork:
     """A network that knows how frequent words are, but not yet what stands beside them."""
-    own = F.col("n") >= LEAST_COUNT
-    counts = count_words(documents).groupBy(F.when(own, F.col("word")).alias("word"),
+    known = stored(count_words(documents), run_folder(documents.sparkSession, "words"))
+    # How many words are so frequent: as many numbers as there are different counts.
+    ranks = known.where(F.col("n") >= LEAST_COUNT).groupBy("n").agg(F.count("*").alias("words")).toArrow().sort_by([("n", "descending")])
+    fits = ranks.filter(pc.less_equal(pc.cumulative_sum(ranks["words"]), MOST_WORDS))["n"]
+    own = F.col("n") >= (fits[-1].as_py() if len(fits) else LEAST_COUNT)
+    counts = known.groupBy(F.when(own, F.col("word")).alias("word"),
                                             F.when(~own, F.least(F.length("word"), F.lit(BY_LENGTH))).alias("length"))
     found = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     frequent, rare = found.filter(pc.is_valid(found["word"])), found.filter(pc.is_valid(found["length"]))
@@ -240,7 +247,7 @@ def average_changes(pieces: pa.Table) -> pa.Table:
 CHANGES = pa.schema([("block", pa.int32()), ("rows", pa.binary()), ("changes", pa.binary()), ("seen", pa.int64())])
 
 
-def train_network(documents: DataFrame, rounds: int = 2, share: float = 0.5, rate: float = 0.5) -> WindowNetwork:
+def train_network(documents: DataFrame, rounds: int = 1, share: float = 1.0, rate: float = 0.5) -> WindowNetwork:
     """Train on all documents; each round predicts the next ``share`` of every text's words.
 
     As many rounds as there are such shares predict every word once.

@@ -161,7 +161,7 @@ def test_weak_secrets_need_their_other_parts(spark, documents):
 
 def test_packing_places_every_token_once(spark, documents):
     folder = os.environ["TOKENIZER_DIR"]
-    ours = packing.read_tokenizer(os.path.join(folder, "byte_bpe_50k.json"))
+    ours = packing.DocumentTokenizer(os.path.join(folder, "byte_bpe_50k.json"))
     theirs = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     theirs.encode_special_tokens = True
     pieces = packing.pack_documents(documents, ours).toPandas()
@@ -175,6 +175,14 @@ def test_packing_places_every_token_once(spark, documents):
     assert packing.pack_documents(documents.limit(0), ours).count() == 0
 
 
+def test_long_white_space_is_packed(spark):
+    tokenizer = packing.DocumentTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = "a" + " " * 1_000_000 + "b\n"
+    pieces = packing.pack_documents(frame(spark, [text, "\t" * 60_000]), tokenizer).toPandas()
+    ids = np.frombuffer(b"".join(pieces[pieces.doc_id == 0].sort_values("start").ids), "<u4")
+    assert tokenizer.exact.decode(ids[:-1].tolist(), skip_special_tokens=False) == text and set(pieces.doc_id) == {0, 1}
+
+
 def test_first_fit_matches_a_plain_search():
     lengths = sorted((random.Random(3).randint(1, 100) for _ in range(500)), reverse=True)
     free, want = [], []
@@ -247,6 +255,24 @@ def test_main_text_of_pages(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("<", 1)}
 
 
+def test_odd_pages_are_read_whole():
+    story = "<p>A story of some length, with commas, which is what the page is about.</p>"
+    text = "A story of some length, with commas, which is what the page is about."
+    assert page_text.main_text(f"<body><form><h1>Title</h1>{story}</form></body>") == f"Title\n{text}"
+    assert page_text.main_text(f"<body><form>Name<input></form><article><svg/>{story}<svg><path d='M0'>{story}</article>") == f"{text}\n{text}"
+    links = "<ul>" + "<li><a href=/x>One of the sources</a>" * 3 + "</ul>"
+    assert page_text.main_text(f"<article>{story}{links}</article>") == "\n".join([text, *["One of the sources"] * 3])
+    assert page_text.main_text("<div>" * 200_000 + story + "</div>" * 200_000 + "<footer>Foot") == text
+    assert page_text.main_text(f"<article>{story}" + "<a title=\"x>" * 80_000).startswith(text)
+    assert page_text.main_text(f"<article>{story}" + "<svg>" * 200_000) == text
+
+
+def test_long_words_are_scanned_once():
+    # A made-up access key and address before a million letters.
+    text = "AKIA" + "Q7" * 8 + " token=abcdefgh12 9http://a.example/x " + "x" * 1_000_000
+    assert [k for _, _, k in credentials.find_spans(text)] == ["access", "assign", "endpoint"]
+
+
 def test_pages_without_article_element_keep_all_sections():
     parts = [f"Part {i} of the story, told at some length, with commas, and then some more of it." for i in range(5)]
     first, second = ("".join(f"<p>{p}</p>" for p in ps) for ps in (parts[:2], parts[2:]))
