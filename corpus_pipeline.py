@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlens.llm.credentials import redact
 from martlens.llm.jaccard_join import keep_one_of_each
-from martlens.llm.packing import pack_documents, read_tokenizer
+from martlens.llm.packing import DocumentTokenizer, pack_documents
 from martlens.llm.quality_grades import keep_good, train_grades
 from martlens.llm.risk_rules import keep_accepted
 from martlens.session import run_folder
@@ -41,7 +41,7 @@ def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
-    return pack_documents(docs, read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    return pack_documents(docs, DocumentTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
 STAGES = [("quality classifier", quality_classifier), ("quality rules", quality_rules), ("near duplicates", near_duplicates),
