@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.session import checkpoint
@@ -54,18 +54,23 @@ def signature(runs: np.ndarray) -> bytes:
     return (low >> np.uint64(32)).astype(">u4").tobytes()
 
 
+def text_key() -> Column:
+    """A number that tells apart the texts of rows that share an id."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def sign_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, a digest of its shingle set and its signature; both null for a text without words."""
+    """``doc_id``, ``text_key``, a digest of the shingle set and its signature; both null for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs = [shingles(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([xxhash.xxh3_128_digest(r.tobytes()) if len(r) else None for r in runs], pa.binary()),
-                 pa.array([signature(r) if len(r) else None for r in runs], pa.binary())], ["doc_id", "content", "signature"])
+                [batch["doc_id"], batch["text_key"], pa.array([xxhash.xxh3_128_digest(r.tobytes()) if len(r) else None for r in runs], pa.binary()),
+                 pa.array([signature(r) if len(r) else None for r in runs], pa.binary())], ["doc_id", "text_key", "content", "signature"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sign, "doc_id long, content binary, signature binary")
+    return documents.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string")).mapInArrow(
+        sign, "doc_id long, text_key long, content binary, signature binary")
 
 
 def find_probability(similarity: np.ndarray, depth: int) -> np.ndarray:
@@ -130,7 +135,8 @@ def compare_block(table: pa.Table, threshold: float, depth: int) -> pa.Table:
 def find_links(documents: DataFrame, texts: DataFrame, threshold: float, depth: int) -> DataFrame:
     """Verified links among distinct texts whose signatures share a prefix of ``depth`` values in some tree.
 
-    ``texts`` has one row per distinct text: ``rep`` (its smallest id), ``copies`` and ``signature``.
+    ``texts`` has one row per distinct text: its number ``rep``, ``copies``, ``signature``, and ``first``, the
+    ``doc_id`` and ``text_key`` of a document with this text.
     """
     branches = texts.select("rep", F.posexplode(F.array(*[
         F.xxhash64(F.lit(t), F.substring("signature", 1 + 4 * DEPTH * t, 4 * depth)) for t in range(TREES)])).alias("tree", "branch"))
@@ -157,8 +163,9 @@ def find_links(documents: DataFrame, texts: DataFrame, threshold: float, depth:
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    read = documents.select(F.col("doc_id").cast("long").alias("rep"), F.col("text").cast("string")).join(wanted, "rep")
-    return read.mapInArrow(deal, schema).groupBy("branch", "one", "other").applyInArrow(
+    here = (F.col("id").eqNullSafe(F.col("first.doc_id"))) & (F.col("text_key") == F.col("first.text_key"))
+    read = documents.select(F.col("doc_id").cast("long").alias("id"), text_key().alias("text_key"), F.col("text").cast("string")).join(wanted, here)
+    return read.select("rep", "copies", "signature", "branches", "text").mapInArrow(deal, schema).groupBy("branch", "one", "other").applyInArrow(
         lambda table: compare_block(table, threshold, depth), "rep long, links long, low long, found double, expected double")
 
 
@@ -179,19 +186,16 @@ def connected(edges: DataFrame) -> DataFrame:
     return state.select("a", F.col("b").alias("low"))
 
 
-def join_near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """Groups of near-duplicate documents: ``doc_id``, ``class_id``, ``n_copies`` and ``n_links``, one row per document.
-
-    ``class_id`` is the smallest id that a document is linked to over any number of
-    links, or its own.  ``n_copies`` counts the documents with the same shingles,
-    itself included, and ``n_links`` all other documents at least ``threshold`` similar.
+def group_near_duplicates(documents: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """One row per document: ``doc_id``, ``text_key``, ``first`` of its group, ``n_copies`` and ``n_links``.
 
-    Null, empty and blank texts have no shingles and no links.  Rows that share an
-    id are one document.  Other columns are ignored.
+    ``first`` is the least ``doc_id`` and ``text_key`` of the group; null for a text without words.
     """
     signed = checkpoint(sign_documents(documents))
-    texts = (signed.where("content IS NOT NULL").groupBy("content")
-             .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("signature").alias("signature")))
+    # Texts go by numbers of their own, so documents that share an id are no trouble.
+    texts = checkpoint(signed.where("content IS NOT NULL").groupBy("content").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+    ).withColumn("rep", F.monotonically_increasing_id())
     for depth in range(DEPTH - 1, 0, -1):
         links = checkpoint(find_links(documents, texts.drop("content"), threshold, depth))
         found, expected = links.agg(F.sum("found"), F.sum("expected")).first()
@@ -199,16 +203,45 @@ def join_near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: f
             break
     counts = links.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = connected(links.select(F.col("rep").alias("a"), F.col("low").alias("b"))).withColumnRenamed("a", "rep")
-    classes = texts.drop("signature").join(counts, "rep", "left").join(groups, "rep", "left")
-    return signed.select("doc_id", "content").join(classes, "content", "left").select(
-        "doc_id", F.coalesce("low", "rep", "doc_id").alias("class_id"), F.coalesce("copies", F.lit(1)).alias("n_copies"),
+    placed = checkpoint(texts.drop("signature").join(counts, "rep", "left").join(groups, "rep", "left")
+                        .withColumn("group", F.coalesce("low", "rep")))
+    linked = placed.where("links > 0").groupBy("group").agg(F.min("first").alias("least"))
+    classes = placed.join(linked, "group", "left").select("content", "copies", "links", F.coalesce("least", "first").alias("first"))
+    return signed.select("doc_id", "text_key", "content").join(classes, "content", "left").select(
+        "doc_id", "text_key", "first", F.coalesce("copies", F.lit(1)).alias("n_copies"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
 
 
-def keep_one_of_each(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller id in their group, with all their columns."""
-    others = join_near_duplicates(documents, threshold).where("doc_id <> class_id").select(F.col("doc_id").alias("_other"))
-    return documents.join(others, documents["doc_id"] == others["_other"], "left_anti")
+def join_near_duplicates(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """Groups of near-duplicate documents: ``doc_id``, ``class_id``, ``n_copies`` and ``n_links``, one row per document.
+
+    ``class_id`` is the smallest id that a document is linked to over any number of
+    links, or its own.  ``n_copies`` counts the documents with the same shingles,
+    itself included, and ``n_links`` all other documents at least ``threshold`` similar.
+
+    Null, empty and blank texts have no shingles and no links.  Repeated rows are copies of
+    each other, and texts that share an id are compared like any others.  Texts of any length are
+    compared whole.  Other columns are ignored.
+    """
+    return group_near_duplicates(documents, threshold, recall).select(
+        "doc_id", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"), "n_copies", "n_links")
+
+
+def keep_one_of_each(documents: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """One document of each group of near-duplicates, the one of least id, with all its columns.
+
+    A group holds all documents tied by links, also over others in between.  Of a row that
+    is repeated one stays.  Documents without words all stay.
+    """
+    grouped = group_near_duplicates(documents, threshold, recall)
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    kept = (grouped.where(F.col("first").isNull() | is_first)
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+            (F.first(F.col("first").isNotNull()) & (F.count("*") > 1)).alias("_repeated")))
+    marked = documents.withColumn("_own", text_key())
+    left = marked.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_key")))
+    once = left.where("NOT _repeated").unionByName(left.where("_repeated").dropDuplicates(["_id", "_key"]))
+    return once.select(*documents.columns)
 
 
 def join_near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,6 +110,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert jaccard_join.join_near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_with_shared_ids(spark):
+    a, b, c = (prose(i, 200) for i in (71, 72, 73))
+    near = lambda text: text + " one more word"
+    # Two texts share id 1, one row is repeated, ids are missing.
+    rows = [(1, a), (1, b), (2, near(a)), (3, near(b)), (4, c), (4, c), (None, near(c)), (None, None), (None, None), (5, "")]
+    documents = spark.createDataFrame([(i, t, None, 0, *"xxx", 5, "x") for i, t in rows], SCHEMA)
+    got = sorted((str(r.doc_id), str(r.class_id), r.n_links) for r in jaccard_join.join_near_duplicates(documents).collect())
+    assert got == sorted([("1", "1", 1)] * 2 + [("2", "1", 1), ("3", "1", 1), ("4", "None", 2), ("4", "None", 2), ("None", "None", 2)]
+                         + [("None", "None", 0)] * 2 + [("5", "5", 0)])
+    kept = jaccard_join.keep_one_of_each(documents)
+    assert kept.columns == documents.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == sorted(
+        [("1", a), ("1", b), ("None", near(c)), ("None", "None"), ("None", "None"), ("5", "")])
+
+
 def test_large_branches_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 4)
     base = prose(5, 300).split()
@@ -131,6 +146,15 @@ def test_fingerprints_follow_common_passages(spark):
         assert (placed[i] is not None) == (min(hashes[i - 1:i + 2]) in (hashes[i - 1], hashes[i + 1]))
 
 
+def test_fingerprints_of_any_white_space_and_script(spark):
+    lines = prose(13, 300).replace(" ", "\n")
+    rng = random.Random(6)
+    han = "".join(chr(rng.randint(0x4E00, 0x6000)) for _ in range(3000))
+    rows = spark.createDataFrame([(1, lines, lines[:len(lines) * 9 // 10], ""), (2, han, han[:2700], ""), (None, "a", "a", "b")],
+                                 "doc_id long, text string, edited_text string, next_text string")
+    assert [r.near_edited > 0.7 for r in syncmers.compare_texts(rows).collect()] == [True] * 3
+
+
 def test_chats_are_read_back_from_windows(spark):
     # Made-up chat turns, some of which imitate control strings.
     turns = [(1, 0, "system", "Be kind."), *[(1, i, ("assistant", "user")[i % 2], f"<|end|>\n & &lt; {i} " * 9) for i in range(1, 40)],
