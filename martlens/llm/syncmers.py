@@ -1,6 +1,6 @@
 """Document fingerprints from closed syncmers.
 
-A text is a row of words, each hashed.  Of all runs of three words, those whose
+A text is a row of words, each hashed; in scripts without spaces each character is a word.  Of all runs of three words, those whose
 smallest hash stands at an edge are anchors (closed syncmers).  Whether a run is an
 anchor depends on the run alone, so a passage keeps its anchors wherever it
 stands, and edits elsewhere do not move them.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Anchors in a fingerprint; texts with fewer are compared exactly.
 SKETCH = 64
+#: Where a text is split: at white space, and after each character of a script that is written without it.
+SPLIT = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def anchors(text: Column) -> Column:
@@ -25,15 +27,14 @@ def anchors(text: Column) -> Column:
     A text of fewer than three words is one anchor as a whole; null counts as empty.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
-    hashes = F.transform(F.split(text, " "), lambda w: F.xxhash64(w))
+    hashes = F.transform(F.array_remove(F.split(text, SPLIT), ""), lambda w: F.xxhash64(w))
 
     def around(h: Column) -> Column:
         # get() is null beyond the ends, where an anchor has two words.
-        return F.transform(h, lambda x, i: F.when((x >= F.get(h, i - 1)) | (x >= F.get(h, i + 1)),
-                                                  F.hash(F.get(h, i - 1), x, F.get(h, i + 1))))
+        return F.when(F.size(h) < 3, F.array(F.hash(text))).otherwise(F.transform(h, lambda x, i: F.when((x >= F.get(h, i - 1)) | (x >= F.get(h, i + 1)),
+                                                  F.hash(F.get(h, i - 1), x, F.get(h, i + 1)))))
 
-    inner = F.get(F.transform(F.array(hashes), around), F.lit(0))  # binds the hashes once
-    return F.when(F.substring_index(text, " ", 2) == text, F.array(F.hash(text))).otherwise(inner)
+    return F.get(F.transform(F.array(hashes), around), F.lit(0))  # binds the hashes once
 
 
 def sketch(text: Column) -> Column:
