@@ -54,6 +54,13 @@ def signature(runs: np.ndarray) -> bytes:
     return (low >> np.uint64(32)).astype(">u4").tobytes()
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, because each text is spread over many rows."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def text_key() -> Column:
     """A number that tells apart the texts of rows that share an id."""
     return F.xxhash64(F.col("text").cast("string"))
@@ -63,7 +70,7 @@ def sign_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, a digest of the shingle set and its signature; both null for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             runs = [shingles(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_key"], pa.array([xxhash.xxh3_128_digest(r.tobytes()) if len(r) else None for r in runs], pa.binary()),
@@ -150,7 +157,7 @@ def find_links(documents: DataFrame, texts: DataFrame, threshold: float, depth:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in schema.split(", ")]
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for r in batch.to_pylist():
                 runs = shingles(r["text"]).tobytes()
