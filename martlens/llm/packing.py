@@ -35,34 +35,38 @@ class DocumentTokenizer:
     """Byte-level BPE from a tokenizer's JSON file.
 
     The ids are those of the tokenizers library.  A faster encoder gives the same ones,
-    except for texts with very long white space, which it cannot read.
+    except for texts with very long white space, which it cannot read.  Only these
+    load the library's own tokenizer, which takes much memory.
     """
 
     def __init__(self, path: str):
-        self.exact = Tokenizer.from_file(path)
-        self.exact.encode_special_tokens = True
-        self.fast = fast_encoder(path)
+        with open(path, encoding="utf-8") as f:
+            self.content = f.read()
+        self.fast = fast_encoder(os.path.basename(path), json.loads(self.content))
+
+    def exact(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.content)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def ids(self, text: str) -> np.ndarray:
         if len(text) >= LONG_SPACE and re.search(rf"(?<!\s)\s{{{LONG_SPACE}}}", text):
-            return np.array(self.exact.encode(text, add_special_tokens=False).ids)
+            return np.array(self.exact().encode(text, add_special_tokens=False).ids)
         return self.fast.encode_to_numpy(text, disallowed_special=())
 
 
-def fast_encoder(path: str) -> tiktoken.Encoding:
+def fast_encoder(name: str, content: dict) -> tiktoken.Encoding:
     """The same vocabulary for the fast encoder.
 
     The file writes bytes as characters: printable ones as themselves, the rest as
     the characters from 256 on.
     """
-    with open(path, encoding="utf-8") as f:
-        content = json.load(f)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in printable}
     byte_of.update({chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printable)))})
     special = {t["content"] for t in content.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def first_fit_decreasing(lengths: list[int], room: int) -> tuple[list[int], list[int]]:

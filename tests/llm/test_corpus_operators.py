@@ -204,7 +204,7 @@ def test_long_white_space_is_packed(spark):
     text = "a" + " " * 1_000_000 + "b\n"
     pieces = packing.pack_documents(frame(spark, [text, "\t" * 60_000]), tokenizer).toPandas()
     ids = np.frombuffer(b"".join(pieces[pieces.doc_id == 0].sort_values("start").ids), "<u4")
-    assert tokenizer.exact.decode(ids[:-1].tolist(), skip_special_tokens=False) == text and set(pieces.doc_id) == {0, 1}
+    assert tokenizer.exact().decode(ids[:-1].tolist(), skip_special_tokens=False) == text and set(pieces.doc_id) == {0, 1}
 
 
 def test_first_fit_matches_a_plain_search():
