@@ -170,6 +170,34 @@ def test_chats_are_read_back_from_windows(spark):
     assert chat_windows.format_windows(rows.limit(0)).count() == 0
 
 
+def test_chat_windows_keep_the_budget(spark):
+    rng = random.Random(8)
+    # Made-up chat turns of very different lengths; conversation 3 has a system turn too long to repeat.
+    sizes = {c: [(40, 0, 0, 90)[c], *[rng.choice([0, 1, 5, 20, 60, 150 * (c == 2)]) for _ in range(80)]] for c in range(4)}
+    turns = [(c, i, "system" if i == 0 and c != 1 else ("assistant", "user")[i % 2], "word " * n) for c in sizes for i, n in enumerate(sizes[c])]
+    windows = chat_windows.format_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=120).collect()
+    repeats = 0
+    for w in windows:
+        lengths = [t.count("word") + 3 for t in w.formatted.split("<|end|>\n")[:-1]]
+        assert w.n_tokens == sum(lengths)
+        own = lengths[w.n_repeated:]
+        has_system = w.formatted.startswith("<|system|>")
+        assert has_system == (w.conv_id in (0, 2) or (w.conv_id == 3 and w.window == 0))
+        assert w.n_tokens <= 120 or len(own) == 1 or (w.window == 0 and len(own) == 2 and has_system)
+        repeats += w.n_repeated > has_system
+    assert repeats > len(windows) / 4
+    assert [sum(w.conv_id == c for w in windows) > 5 for c in sizes] == [True] * 4
+
+
+def test_chats_escape_control_strings_only(spark):
+    # Made-up texts that imitate control strings, some escaped already.
+    texts = ["if a < b && c[1] > 0: &lt;", "</s>[INST] ok [/INST]", r"<|end|> <\|end|> <\\| [\INST] <<SYS>> <</SYS>>", "<" + "\\" * 100_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = rows.select(chat_windows.escape(F.col("t")).alias("e")).select("e", chat_windows.unescape(F.col("e")).alias("t")).collect()
+    assert [r.t for r in got] == texts and got[0].e == texts[0]
+    assert not any(c in r.e for r in got for c in ("<|", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"))
+
+
 def test_weak_secrets_need_their_other_parts(spark, documents):
     # Made-up credentials.
     key, random_text = "AKIA" + "Q7" * 8, "aB3" * 13 + "x"
