@@ -121,11 +121,12 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false: float = 0.0
                   confidence: float = 0.95) -> dict[str, float]:
     """Cutoff per stratum, from all rated documents; strata without a safe cutoff are left out.
 
-    Abusive documents say nothing about form and are not used.  Only counts per
-    stratum and cutoff reach the driver (languages are few).
+    Good documents that are not among ``measured`` do not count in the share.  Abusive
+    documents say nothing about form and are not used.  Only counts per stratum and
+    cutoff reach the driver (languages are few).
     """
     level = sum((F.col("severity") <= c).cast("int") for c in CUTOFFS)
-    counts = (measured.where(~base_failed("m")).select("doc_id", "stratum", level.alias("level"))
+    counts = (measured.select("doc_id", "stratum", level.alias("level"))
               .join(ratings(labels).where("grade > 0"), "doc_id").groupBy("stratum", "level")
               .agg(F.count_if(F.col("grade") == 2).alias("good"), F.count_if(F.col("grade") == 1).alias("poor"))
               .collect())
@@ -137,37 +138,51 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false: float = 0.0
     return {s: c for s, c in chosen.items() if c is not None}
 
 
-def accepted(cutoffs: dict[str, float]) -> Column:
-    """Whether the rules keep a measured document; strata without a cutoff face only the fixed rules."""
+def within_cutoff(cutoffs: dict[str, float]) -> Column:
+    """Whether a measured document is no more severe than its stratum allows; without a cutoff all are."""
     passes = F.lit(True)
     for stratum, cutoff in sorted(cutoffs.items()):
         passes = F.when(F.col("stratum") == stratum, F.col("severity") <= cutoff).otherwise(passes)
-    return ~base_failed("m") & passes
+    return passes
+
+
+def split_ratings(labels: DataFrame, held_out: float = 0.25) -> tuple[DataFrame, DataFrame]:
+    """Ratings to train other models on, and a share of the documents' ratings held out for the cutoffs.
+
+    All ratings of a document fall on one side; those without a document are in neither.
+    """
+    place = F.pmod(F.xxhash64(F.lit("held out"), F.col("doc_id").cast("long")), F.lit(10_000))
+    known, limit = labels.where("doc_id IS NOT NULL"), int(held_out * 10_000)
+    return known.where(place >= limit), known.where(place < limit)
 
 
 def apply_rules(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Measures and verdict of every document.
+    """Measures and verdict of every document, by fixed rules and then by the learned cutoffs.
 
+    The limit on false rejections holds for documents that pass the fixed rules.
     Null and empty texts have no words and fail; a null stratum is a stratum of
     its own; repeated rows get the same verdict; other columns are ignored.
     Texts are read once: their measures go to the checkpoint folder.
     """
     measured = checkpoint(measure_documents(documents, stratum))
-    cutoffs = learn_cutoffs(measured, labels)
+    cutoffs = learn_cutoffs(measured.where(~base_failed("m")), labels)
     return measured.select("doc_id", *[f"m.{m}" for m in MEASURES], F.round("severity", 6).alias("severity"),
-                           base_failed("m").alias("base_failed"), accepted(cutoffs).alias("kept"))
+                           base_failed("m").alias("base_failed"), (~base_failed("m") & within_cutoff(cutoffs)).alias("kept"))
 
 
 def keep_accepted(documents: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The documents that the rules keep, with all their columns.
+    """The documents within the learned cutoffs, with all their columns.
 
-    Texts are measured again for the verdict, which is cheaper than moving them
+    No text is dropped for being short, so the limit on false rejections holds for all
+    good documents, if ``labels`` had no part in choosing ``documents`` (see
+    :func:`split_ratings`).  Null texts and others without a word are dropped.  Repeated
+    rows share one verdict, and a null stratum is a stratum of its own.  Texts are measured again for the verdict, which is cheaper than moving them
     to meet a table of verdicts.
     """
-    cutoffs = learn_cutoffs(measure_documents(documents, stratum), labels)
+    cutoffs = learn_cutoffs(measure_documents(documents, stratum).where("m.n_words > 0"), labels)
     rows = documents.select(F.struct("*").alias("row"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                             measures(F.col("text")).alias("m"))
-    return rows.withColumn("severity", severity("m")).where(accepted(cutoffs)).select("row.*")
+    return rows.withColumn("severity", severity("m")).where((F.col("m.n_words") > 0) & within_cutoff(cutoffs)).select("row.*")
 
 
 def apply_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -87,7 +87,22 @@ def test_rules_limit_false_rejection(spark, rated, documents):
     assert risk_rules.binomial_tail(2, 40, 0.1) == pytest.approx(exact)
     assert risk_rules.apply_rules(documents, rated[1]).count() == documents.count()
     left = risk_rules.keep_accepted(documents, rated[1])
-    assert left.columns == documents.columns and {5, 6, 7} <= {r.doc_id for r in left.collect()}
+    assert left.columns == documents.columns
+    assert {r.doc_id for r in left.collect()} == {i for i, t in enumerate(odd_texts()) if (t or "").strip()}
+
+
+def test_cutoffs_hold_for_documents_not_rated(spark):
+    # Made-up texts: good ones are short, long or somewhat repetitive; poor ones say one line over and over.
+    good = lambda i: prose(i, 5 + i % 150) + (" as they walk home" * 2) * (i % 10 == 0)
+    texts = [good(i) if i % 4 else "buy stones now\n" * 30 for i in range(6000)]
+    documents = frame(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(4000)] + [(None, 1, 0)], "doc_id long, quality int, toxic int")
+    rest, held_out = risk_rules.split_ratings(labels, 0.5)
+    assert rest.count() + held_out.count() == 4000 and rest.join(held_out, "doc_id").count() == 0 and 1800 < rest.count() < 2200
+    kept = {r.doc_id for r in risk_rules.keep_accepted(documents, held_out).select("doc_id").collect()}
+    fresh = [i for i in range(4000, 6000) if i % 4]
+    assert sum(i not in kept for i in fresh) <= 0.02 * len(fresh)
+    assert not any(i in kept for i in range(0, 6000, 4))
 
 
 def test_near_duplicates_match_brute_force(spark):
