@@ -14,33 +14,41 @@ from martlens.llm.credentials import redact
 from martlens.llm.jaccard_join import keep_one_of_each
 from martlens.llm.packing import DocumentTokenizer, pack_documents
 from martlens.llm.quality_grades import keep_good, train_grades
-from martlens.llm.risk_rules import keep_accepted
+from martlens.llm.risk_rules import keep_accepted, split_ratings
 from martlens.session import run_folder
 from martlens.sources.tables import read_table
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose graded quality is too low, abusive ones included."""
-    return keep_good(docs, train_grades(docs, read_table(spark, sf_dir, "labels")))
+    """Drop documents whose graded quality is too low, abusive ones included.
+
+    Null and wordless texts go too; repeated rows share one verdict.
+    """
+    ratings, _ = split_ratings(read_table(spark, sf_dir, "labels"))
+    return keep_good(docs, train_grades(docs, ratings))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break the quality rules."""
-    return keep_accepted(docs, read_table(spark, sf_dir, "labels"))
+    """Drop documents that break the quality rules, whose cutoffs rest on ratings that the classifier has not seen.
+
+    Null and wordless texts go too; repeated rows share one verdict.
+    """
+    _, held_out = split_ratings(read_table(spark, sf_dir, "labels"))
+    return keep_accepted(docs, held_out)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, and one of repeated rows; texts without words all stay."""
     return keep_one_of_each(docs)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove secrets from the texts."""
+    """Remove secrets from the texts; every row stays, and null texts stay null."""
     return redact(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training sequences."""
+    """Pack the documents' tokens into training sequences; a null or empty text is one closing token."""
     return pack_documents(docs, DocumentTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
 
 
