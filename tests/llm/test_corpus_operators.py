@@ -170,6 +170,26 @@ def test_fingerprints_of_any_white_space_and_script(spark):
     assert [r.near_edited > 0.7 for r in syncmers.compare_texts(rows).collect()] == [True] * 3
 
 
+def test_shared_passages_are_found_where_they_stand(spark):
+    rng = random.Random(9)
+    fresh = lambda n: [f"w{rng.randint(0, 10 ** 9)}" for _ in range(n)]
+    passages = [fresh(n) for n in (50, 50, 51, 60, 90, 400)]
+    texts = [sum((fresh(rng.randint(0, 40)) + p for p in rng.sample(passages, 3)), fresh(5)) for _ in range(25)]
+    texts += [fresh(300), fresh(20), [], passages[5][:49] + fresh(3) + passages[5][100:130], passages[4] + fresh(9) + passages[4]]
+    documents = frame(spark, [" ".join(t) for t in texts] + [None])
+    found = syncmers.shared_passages(documents.union(documents.limit(3))).collect()
+    for r in found:  # every row is a true copy of an earlier place
+        assert (r.source_id, r.source_start) < (r.doc_id, r.start) and r.end - r.start >= 40
+        assert texts[r.doc_id][r.start:r.end] == texts[r.source_id][r.source_start:r.source_start + r.end - r.start]
+    for p in passages:
+        at = sorted((d, i) for d, t in enumerate(texts) for i in range(len(t)) if t[i:i + len(p)] == p)
+        for d, i in at[1:]:
+            covered = {x for r in found if r.doc_id == d for x in range(r.start, r.end)}
+            assert set(range(i + 10, i + len(p) - 10)) <= covered
+    assert len(found) == len({tuple(r) for r in found}) and not {25, 26, 27, 30} & {r.doc_id for r in found}
+    assert syncmers.shared_passages(documents.limit(0)).count() == 0
+
+
 def test_chats_are_read_back_from_windows(spark):
     # Made-up chat turns, some of which imitate control strings.
     turns = [(1, 0, "system", "Be kind."), *[(1, i, ("assistant", "user")[i % 2], f"<|end|>\n & &lt; {i} " * 9) for i in range(1, 40)],
