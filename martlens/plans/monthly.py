@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.functions.dates import in_range, sale_time, to_bound
+from martlens.functions.dates import in_range, sale_time, to_bound, year_range
 from martlens.operators.maintenance import keep_latest
+from martlens.plans.sqlparts import in_range as sql_in_range
 from martlens.plans.sqlparts import sale_time as sql_time
 from martlens.session import run_folder
 from martlens.sources.tables import read_table, stored
@@ -99,6 +100,24 @@ def merge_sales_by_month_job(spark: SparkSession, tables_dir: str, folder: str |
     return merge_by_month(spark, f"{folder}/sales", read_table(spark, tables_dir, "store_sales_batch"), f"{folder}/merge")
 
 
+def one_year_sales_report(spark: SparkSession, table: str, year: int) -> DataFrame:
+    """Sale lines, units, revenue and cost per month of one year, from sales kept by month.
+
+    Only the folders of that year are read.  Months without sales have no row; NULL
+    amounts count as 0.
+    """
+    total = lambda name, alias: F.coalesce(F.sum(name), F.lit(0)).alias(alias)
+    return (read_months(spark, table, *year_range(year)).groupBy("month")
+            .agg(F.count("*").alias("sale_lines"), total("SalesQuantity", "units"), total("SalesAmount", "revenue"), total("TotalCost", "cost")))
+
+
+def one_year_sales_report_job(spark: SparkSession, tables_dir: str, year: int = 2008, folder: str | None = None) -> DataFrame:
+    """Keep the delivered sales by month, one row per SalesKey, and report one year of them."""
+    table = f"{folder or run_folder(spark, 'sales-by-month')}/sales"
+    write_by_month(latest_versions(read_table(spark, tables_dir, "fact_store_sales")), table)
+    return one_year_sales_report(spark, table, year)
+
+
 _NEWEST_SQL = f"ORDER BY UpdateDate DESC, {sql_time()} DESC NULLS LAST, SalesAmount DESC NULLS LAST"
 
 #: Figures per month of the merged sales.
@@ -118,3 +137,13 @@ SELECT month, CAST(sum(rows_before) AS BIGINT) AS rows_before, CAST(sum(replaced
        sum(replaced + arrived) > 0 AS rewritten
 FROM e GROUP BY month
 """
+
+
+def one_year_sales_sql(year: int = 2008) -> str:
+    """Figures per month of one year of the latest versions of all sales."""
+    return f"""
+WITH latest AS (SELECT *, {sql_time()} AS sold FROM fact_store_sales QUALIFY row_number() OVER (PARTITION BY SalesKey {_NEWEST_SQL}) = 1)
+SELECT CAST(date_trunc('month', sold) AS DATE) AS month, count(*) AS sale_lines, CAST(coalesce(sum(SalesQuantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(SalesAmount), 0) AS DOUBLE) AS revenue, CAST(coalesce(sum(TotalCost), 0) AS DOUBLE) AS cost
+FROM latest WHERE {sql_in_range("sold", f"{year}-01-01", f"{year}-12-31")} GROUP BY 1
+"""

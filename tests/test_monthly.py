@@ -26,6 +26,19 @@ def test_merge_by_month(spark, duck_factory, folder, tmp_path):
     assert sales.count() == sales.select("SalesKey").distinct().count()
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_one_year_report_reads_that_year_only(spark, duck_factory, folder, tmp_path):
+    d = tables_dir(folder)
+    report = B.one_year_sales_report_job(spark, d, 2008, str(tmp_path))
+    assert_matches_sql(report, duck_factory(d), B.one_year_sales_sql(2008))
+    year = B.read_months(spark, f"{tmp_path}/sales", "2008-01-01", "2008-12-31")
+    scan = year._jdf.queryExecution().executedPlan().collectLeaves().head()
+    months = {f"2008-{m:02}-01" for m in range(1, 13)}
+    held = {p.removeprefix("month=") for p in os.listdir(f"{tmp_path}/sales") if p.startswith("month=")}
+    assert scan.selectedPartitions().partitionCount() == len(months & held) < len(held)
+    assert B.one_year_sales_report(spark, f"{tmp_path}/sales", 1999).count() == 0
+
+
 def test_only_touched_months_are_rewritten(spark, tmp_path):
     rows = lambda *r: spark.createDataFrame(list(r), "k long, d string, a double, u string").selectExpr(
         "k AS SalesKey", "d AS DateKey", "a AS SalesAmount", "CAST(u AS timestamp) AS UpdateDate")
