@@ -101,9 +101,9 @@ class WindowNetwork:
         return {w: i for i, w in enumerate(self.words.to_pylist())}
 
     def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the weights: word vectors, decisions, and the matrices of the offsets."""
+        """Views of the weights: word vectors, decisions, and the matrices of the offsets, one below the other."""
         n = len(self.depths)
-        return self.weights[:n + 1], self.weights[n + 1:2 * n], self.weights[2 * n:].reshape(len(OFFSETS), WIDTH, WIDTH)
+        return self.weights[:n + 1], self.weights[n + 1:2 * n], self.weights[2 * n:]
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Leaves of all texts in one array, set apart by outside places; where words stand in it; word counts."""
@@ -115,12 +115,14 @@ class WindowNetwork:
         flat[places] = np.where(found < 0, len(self.words) + lengths, found)
         return flat, places, sizes
 
-    def look_around(self, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Hidden values at the given places; the last one is always 1."""
+    def look_around(self, flat: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Leaves beside the given places, their vectors in one row per place, and hidden values; the last of these is always 1."""
         vectors, _, turns = self.parts()
-        hidden = np.tanh(sum(vectors.take(flat[at + o], axis=0) @ turns[k] for k, o in enumerate(OFFSETS)))
+        beside = flat[np.add.outer(at, OFFSETS)].ravel()
+        seen = vectors.take(beside, axis=0).reshape(len(at), -1)
+        hidden = np.tanh(seen @ turns)
         hidden[:, -1] = 1
-        return hidden
+        return beside, seen, hidden
 
     def deepest_first(self, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
         return at[np.argsort(255 - self.depths[flat[at]], kind="stable")]
@@ -140,7 +142,7 @@ class WindowNetwork:
         decisions, logs = self.parts()[1], np.zeros(len(flat))
         for i in range(0, len(places), STEP):
             at = self.deepest_first(flat, places[i:i + STEP])
-            hidden, found = self.look_around(flat, at), np.zeros(len(at), np.float32)
+            hidden, found = self.look_around(flat, at)[-1], np.zeros(len(at), np.float32)
             for nodes, sides in self.climb(flat[at]):
                 against = np.einsum("ij,ij->i", decisions.take(nodes, axis=0), hidden[:len(nodes)]) * (1 - 2 * sides).astype(np.float32)
                 found[:len(nodes)] -= np.log(1 + np.exp(np.minimum(against, 80)))
@@ -171,7 +173,7 @@ class WindowNetwork:
         rates_in, rates_out = np.append(rates[:n], np.float32(rate / size)), rates[n:]
         for i in range(0, len(places), size):
             at = self.deepest_first(flat, places[i:i + size])
-            hidden = self.look_around(flat, at)
+            beside, around, hidden = self.look_around(flat, at)
             back = np.zeros_like(hidden)
             for nodes, sides in self.climb(flat[at]):
                 rows, seen = decisions.take(nodes, axis=0), hidden[:len(nodes)]
@@ -179,11 +181,9 @@ class WindowNetwork:
                 back[:len(nodes)] += error[:, None] * rows
                 add_rows(decisions, nodes, seen * (-error * rates_out[nodes])[:, None])
             back *= 1 - hidden * hidden
-            for k, o in enumerate(OFFSETS):
-                beside = flat[at + o]
-                change = back @ turns[k].T
-                turns[k] -= vectors.take(beside, axis=0).T @ back * np.float32(rate / len(at))
-                add_rows(vectors, beside, change * -rates_in[beside][:, None])
+            change = (back @ turns.T).reshape(-1, WIDTH)
+            turns -= around.T @ back * np.float32(rate / len(at))
+            add_rows(vectors, beside, change * -rates_in[beside][:, None])
         return len(places)
 
 
