@@ -10,13 +10,36 @@ from pyspark.sql import functions as F
 from martlens.session import checkpoint
 
 
+#: Ranges of keys counted at a time.
+RANGES = 10_000
+
+
+def key_at(keys: DataFrame, place: int) -> int:
+    """The key at a place, from 1 on, among the sorted whole numbers of the only column of ``keys``.
+
+    Counts the keys in ranges, then goes on within the range that holds the place, so nothing is sorted.
+    """
+    key = keys.columns[0]
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    while low < high:
+        width = (high - low) // RANGES + 1
+        within = keys.where(F.col(key).between(low, high)).groupBy(F.expr(f"(`{key}` - {low}) div {width}").alias("range"))
+        for found in sorted(within.count().collect()):
+            if place <= found["count"]:
+                break
+            place -= found["count"]
+        low += found["range"] * width
+        high = min(high, low + width - 1)
+    return low
+
+
 def split_cutoff(rows: DataFrame, share: float = 0.8) -> tuple[int, object, int | None]:
     """Where the first ``floor(share × N)`` rows in (DateKey, ProductKey) order end.
 
     Returns ``(train_rows, cutoff_day, cutoff_product)``: train rows are those
     before ``cutoff_day``, and on ``cutoff_day`` those with ProductKey up to
-    ``cutoff_product``.  Only per-day counts (one row per day) and the rows of
-    the single cutoff day are ranked; the data itself is never sorted.
+    ``cutoff_product``.  Only per-day counts (one row per day) are ranked; the data
+    itself is never sorted.
     """
     per_day = rows.groupBy("DateKey").agg(F.count(F.lit(1)).alias("n"))
     by_day = Window.partitionBy(F.lit(0)).orderBy("DateKey")
@@ -32,10 +55,7 @@ def split_cutoff(rows: DataFrame, share: float = 0.8) -> tuple[int, object, int
     k = train_rows - (through - n)
     if k <= 0:
         return train_rows, day, None
-    ranked = (rows.where(F.col("DateKey") == F.lit(day)).select("ProductKey")
-              .withColumn("_r", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("ProductKey")))
-              .where(F.col("_r") == k).collect())
-    return train_rows, day, ranked[0]["ProductKey"]
+    return train_rows, day, key_at(rows.where(F.col("DateKey") == F.lit(day)).select("ProductKey"), k)
 
 
 def with_split(rows: DataFrame, share: float = 0.8) -> DataFrame:

@@ -39,12 +39,10 @@ def preview(df: DataFrame, entry: TableEntry | None, table: str = "") -> tuple[D
     return profile, df.limit(5)
 
 
-def validate_sales(rows: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split sale lines into ``(clean, quarantine)``.
+def validate_sales(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the first ``reason`` that a sale line fails for, NULL if it passes.
 
-    The quarantine holds SalesKey, raw DateKey, UpdateDate and the first
-    failing ``reason``: null_key, bad_date, null_product, unknown_product,
-    null_amount.  Clean rows pass unchanged.
+    Reasons in order: null_key, bad_date, null_product, unknown_product, null_amount.
     """
     known = (products.select(F.col("ProductKey").alias("_pk"), F.lit(True).alias("_known"))
                                .where(F.col("_pk").isNotNull()).distinct())
@@ -54,11 +52,18 @@ def validate_sales(rows: DataFrame, products: DataFrame) -> tuple[DataFrame, Dat
               .when(F.col("ProductKey").isNull(), "null_product")
               .when(F.col("_known").isNull(), "unknown_product")
               .when(F.col("SalesAmount").isNull(), "null_amount"))
-    checked = checked.withColumn("reason", reason)
-    clean = checked.where(F.col("reason").isNull()).select(*rows.columns)
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
-        F.col("SalesKey").cast("long"), F.col("DateKey").cast("string"), F.col("UpdateDate"), "reason")
-    return clean, quarantine
+    return checked.select(*rows.columns, reason.alias("reason"))
+
+
+def passed(checked: DataFrame) -> DataFrame:
+    """The lines without a reason to fail, unchanged."""
+    return checked.where(F.col("reason").isNull()).drop("reason")
+
+
+def quarantine(checked: DataFrame) -> DataFrame:
+    """SalesKey, raw DateKey, UpdateDate and reason of the lines that failed."""
+    return checked.where(F.col("reason").isNotNull()).select(
+        F.col("SalesKey").cast("long"), F.col("DateKey").cast("string"), "UpdateDate", "reason")
 
 
 def keep_latest(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:

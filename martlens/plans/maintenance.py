@@ -69,15 +69,16 @@ def load_sales_csv(spark: SparkSession, path: str, schema: StructType, out_dir:
 # -- validate ----------------------------------------------------------------
 
 def validate_store_sales_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine of failing store lines; clean rows, quarantine and counts per reason are written."""
-    clean, quarantine = M.validate_sales(read_table(spark, tables_dir, "fact_store_sales"),
-                                         read_table(spark, tables_dir, "dim_product"))
+    """Quarantine of failing store lines.
+
+    One pass writes all lines, whole, to ``lines``, where each reason and the clean lines have a
+    folder of their own.  Counts per reason go to ``reasons``.
+    """
+    checked = M.validate_sales(read_table(spark, tables_dir, "fact_store_sales"), read_table(spark, tables_dir, "dim_product"))
     out = out_dir or run_folder(spark, "validate-store-sales")
-    clean.write.mode("errorifexists").parquet(f"{out}/clean")
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    (spark.read.parquet(f"{out}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").parquet(f"{out}/reasons"))
-    return spark.read.parquet(f"{out}/quarantine")
+    failed = M.quarantine(stored(checked, f"{out}/lines", "reason"))
+    failed.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).write.parquet(f"{out}/reasons")
+    return failed
 
 
 # -- preview -----------------------------------------------------------------

@@ -55,10 +55,10 @@ def read_optional(spark: SparkSession, tables_dir: str, name: str, schema: Struc
         return spark.createDataFrame([], schema)
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a frame to a new folder and read it back.
+def stored(df: DataFrame, path: str, *parts: str) -> DataFrame:
+    """Write a frame to a new folder, with a folder for each value of ``parts`` if given, and read it back.
 
     This cuts its lineage, and Spark then knows its size, so a join broadcasts it only if it is small.
     """
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(parts) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)

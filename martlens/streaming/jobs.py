@@ -81,20 +81,21 @@ def stream_upsert_store_sales_job(spark: SparkSession, tables_dir: str, work: st
 # -- validation ----------------------------------------------------------------
 
 def stream_validate_store_sales_job(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
-    """Validate store lines as they stream in; returns the whole quarantine."""
+    """Validate store lines as they stream in; returns the whole quarantine.
+
+    Each micro-batch writes its lines once, with a folder for each reason; those without one passed.
+    """
     work = work or run_folder(spark, "stream-validate")
     products = read_table(spark, tables_dir, "dim_product")
 
     def each(df, epoch):
-        clean, quarantine = M.validate_sales(df, products)
-        clean.write.mode("overwrite").parquet(f"{work}/clean/epoch={epoch}")
-        quarantine.write.mode("overwrite").parquet(f"{work}/quarantine/epoch={epoch}")
+        checked = M.validate_sales(df, products)
+        checked.write.mode("overwrite").partitionBy("reason").parquet(f"{work}/lines/epoch={epoch}")
 
     _run(file_stream(spark, tables_dir, "fact_store_sales").writeStream.foreachBatch(each), f"{work}/checkpoint")
-    out = f"{work}/quarantine"
-    if not exists(spark, out):
-        return spark.createDataFrame([], "SalesKey long, DateKey string, UpdateDate timestamp, reason string")
-    return spark.read.parquet(out).drop("epoch")
+    schema = read_table(spark, tables_dir, "fact_store_sales").schema.add("epoch", "long").add("reason", "string")
+    lines = f"{work}/lines"
+    return M.quarantine(spark.read.schema(schema).parquet(lines) if exists(spark, lines) else spark.createDataFrame([], schema))
 
 
 # -- running aggregates --------------------------------------------------------

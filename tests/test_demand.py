@@ -7,6 +7,7 @@ import math
 import pytest
 
 from result_checks import assert_matches_sql, assert_matches_sql_keyed, rows_of_duck, tables_dir
+from martlens.operators import evaluation as E
 from martlens.plans import demand as D
 
 FOLDERS = ["sf0.001", "odd"]
@@ -106,3 +107,11 @@ def test_prepare_sales_writes_rejects(spark, duck_factory, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "rej" / "rows")).count()
     assert spark.read.json(str(tmp_path / "rej" / "count")).first().rejected == rejected
     assert rows.count() + rejected == con.execute("SELECT count(*) FROM fact_store_sales").fetchone()[0]
+
+
+def test_key_at_a_place(spark, monkeypatch):
+    monkeypatch.setattr(E, "RANGES", 3)
+    keys = [-40, 7, 7, 7, 12, 100, 2_000_000, 13, 0]
+    frame = spark.createDataFrame([(k,) for k in keys], "ProductKey long")
+    for place in (1, 3, 4, 5, 8, 9):
+        assert E.key_at(frame, place) == sorted(keys)[place - 1]

@@ -38,9 +38,12 @@ def test_validate_and_preview(spark, duck_factory, folder, tmp_path):
     con = duck_factory(d)
     out = str(tmp_path / "v")
     assert_matches_sql(P.validate_store_sales_job(spark, d, out), con, P.QUARANTINE_SQL)
-    clean = spark.read.parquet(f"{out}/clean").count()
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    assert clean + quarantined == con.execute("SELECT count(*) FROM fact_store_sales").fetchone()[0]
+    raw = spark.read.parquet(f"{d}/fact_store_sales.parquet")
+    lines = spark.read.parquet(f"{out}/lines")
+    clean, quarantined = M.passed(lines), M.quarantine(lines).count()
+    assert clean.columns == raw.columns and clean.exceptAll(raw).isEmpty()
+    assert clean.count() + quarantined == raw.count()
+    assert sum(r.rows for r in spark.read.parquet(f"{out}/reasons").collect()) == quarantined
     assert_matches_sql(P.preview_incoming_file_job(spark, d, out_dir=str(tmp_path / "p")), con,
                        P.PREVIEW_PROFILE_SQL)
     assert spark.read.parquet(str(tmp_path / "p" / "sample")).count() == 5
