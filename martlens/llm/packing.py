@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +113,17 @@ def tokenize_pieces(documents: DataFrame, tokenizer: DocumentTokenizer, room: in
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
+def place_pieces(group: pa.Table, room: int) -> pa.Table:
+    """Sequence and offset of each piece of a group; the pieces' ids stay where they are in memory."""
+    keys = group.select(["length", "doc_id", "start"])
+    order = pc.sort_indices(keys, sort_keys=[("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]).to_numpy()
+    placed = np.empty((2, len(order)), np.int64)
+    placed[:, order] = first_fit_decreasing(group["length"].to_numpy()[order].tolist(), room)
+    first = group["bundle"][0].as_py() << 32
+    return (group.drop_columns("bundle").append_column("sequence_id", pa.array(first + placed[0]))
+            .append_column("offset", pa.array(placed[1])))
+
+
 def pack_documents(documents: DataFrame, tokenizer: DocumentTokenizer, room: int = 1024, with_ids: bool = True) -> DataFrame:
     """Place every token of every document in a sequence of at most ``room`` tokens.
 
@@ -128,15 +140,8 @@ def pack_documents(documents: DataFrame, tokenizer: DocumentTokenizer, room: int
     pieces = tokenize_pieces(documents, tokenizer, room, with_ids)
     dealt = pieces.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
 
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        sequences, offsets = first_fit_decreasing(table["length"].to_pylist(), room)
-        first = table["bundle"][0].as_py() << 32
-        return (table.drop_columns("bundle").append_column("sequence_id", pa.array([first + s for s in sequences], pa.int64()))
-                .append_column("offset", pa.array(offsets, pa.int64())))
-
     schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes) + ", sequence_id long, offset long"
-    return dealt.groupBy("bundle").applyInArrow(pack, schema)
+    return dealt.groupBy("bundle").applyInArrow(lambda group: place_pieces(group, room), schema)
 
 
 def pack_documents_job(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:

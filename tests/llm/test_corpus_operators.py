@@ -270,6 +270,14 @@ def test_long_white_space_is_packed(spark):
     assert tokenizer.exact().decode(ids[:-1].tolist(), skip_special_tokens=False) == text and set(pieces.doc_id) == {0, 1}
 
 
+def test_packing_leaves_ids_in_place():
+    group = pa.table({"doc_id": [1, 2, 3], "start": [0, 0, 0], "length": [2, 7, 3], "ids": pa.array([b"a" * 8, b"b" * 28, b"c" * 12], pa.binary()),
+                      "bundle": [5, 5, 5]})
+    packed = packing.place_pieces(group, 10)
+    assert packed["sequence_id"].to_pylist() == [(5 << 32) + 1, 5 << 32, 5 << 32] and packed["offset"].to_pylist() == [0, 0, 7]
+    assert packed["ids"].chunk(0).buffers()[2].address == group["ids"].chunk(0).buffers()[2].address
+
+
 def test_first_fit_matches_a_plain_search():
     lengths = sorted((random.Random(3).randint(1, 100) for _ in range(500)), reverse=True)
     free, want = [], []
