@@ -112,6 +112,12 @@ def feature_bins(rows: DataFrame, features: list[str], max_bins: int) -> Bucketi
     return Bucketizer(splitsArray=edges, inputCols=features, outputCols=[f"{f}_bin" for f in features], handleInvalid="keep")
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Checkpointed rows in equal parts, as many as keep all cores busy: each tree reads them once per level."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return checkpoint(rows.repartition(cores * -(-rows.rdd.getNumPartitions() // cores)))
+
+
 def fit_mean(rows: DataFrame, features: list[str], p: TrainParams) -> tuple[PipelineModel, DataFrame]:
     """Fit boosted trees for the mean; returns them with their merged, weighted training rows.
 
@@ -124,7 +130,7 @@ def fit_mean(rows: DataFrame, features: list[str], p: TrainParams) -> tuple[Pipe
     inputs = [f if f in CALENDAR else f"{f}_bin" for f in features]
     # Without the bins' metadata, trees take bin numbers as ordered values, not as categories.
     binned = bins.transform(data).select(*[F.col(c).alias(c, metadata={}) for c in inputs], "label")
-    merged = checkpoint(binned.groupBy(*inputs, "label").agg(F.count(F.lit(1)).alias("weight")))
+    merged = spread_evenly(checkpoint(binned.groupBy(*inputs, "label").agg(F.count(F.lit(1)).alias("weight"))))
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
     vectors = assembler.transform(merged).select("features", "label", "weight")
     days = merged.agg(F.sum("weight")).first()[0] or 1
@@ -141,8 +147,7 @@ def train(rows: DataFrame, features: list[str] | None = None, params: TrainParam
     feats = features or feature_names()
     mean, vectors = fit_mean(rows, feats, p)
     trees = mean.stages[-1]
-    leaves = checkpoint(trees.transform(vectors).select(vector_to_array("leaves").cast("array<int>").alias("leaves"),
-                                                        "label", "weight"))
+    leaves = trees.transform(vectors).select(vector_to_array("leaves").cast("array<int>").alias("leaves"), "label", "weight")
     lower, upper = fit_bounds(leaves, [p.lower_alpha, p.upper_alpha], trees.getNumTrees, p.rate)
     return DemandModel(feats, mean, lower, upper, product_key, dt.datetime.now(dt.timezone.utc).isoformat(), asdict(p))
 

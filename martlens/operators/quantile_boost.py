@@ -10,18 +10,34 @@ function approximation", 2001):
   training rows that fall into it;
 * add the value, times the learning rate, to the prediction.
 
-All bounds are boosted together, one aggregate per tree.
+All bounds are boosted together.  Residuals are counted in blocks of rows, so a tree takes
+two short aggregates: the first finds the range that holds a leaf's quantile, the second
+the value within it.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from operator import add
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlens.session import checkpoint
+
+#: Hundredths of a unit in a range of residuals.
+RANGE = 256
+#: Residuals that a task counts together.
+TOGETHER = 500_000
+#: A leaf's number and a residual in hundredths have so many bits in a key.
+LEAF_BITS, VALUE_BITS = 16, 44
+HALF = 1 << (VALUE_BITS - 1)
+
 
 @dataclass
 class QuantileBound:
@@ -41,23 +57,101 @@ class QuantileBound:
         return F.lit(self.start) + F.lit(self.rate) * F.aggregate(reached, F.lit(0.0), add)
 
 
+def leaf_blocks(rows: DataFrame) -> DataFrame:
+    """The rows in blocks: their number, leaf numbers tree by tree, labels and weights."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            leaves = batch["leaves"].flatten().to_numpy().reshape(len(batch), -1).T.astype("<u2")
+            parts = [leaves.tobytes(), *[batch[c].to_numpy().tobytes() for c in ("label", "weight")]]
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), *[pa.array([p], pa.binary()) for p in parts]],
+                                             ["rows", "leaves", "label", "weight"])
+
+    plain = rows.select(F.col("leaves").cast("array<int>"), F.col("label").cast("double"), F.col("weight").cast("double"))
+    return plain.mapInArrow(pack, "rows long, leaves binary, label binary, weight binary")
+
+
+def count_residuals(blocks: DataFrame, bounds: list[QuantileBound], tree: int | None, within: np.ndarray | None = None) -> pd.DataFrame:
+    """Weight of the residuals by bound, leaf of ``tree`` and range; without a tree all rows are in leaf 0.
+
+    With ``within``, a range for each bound and leaf, only residuals in these are counted, each value by itself.
+    """
+    known = len(bounds[0].steps)
+    starts = [b.start for b in bounds]
+    steps = [np.zeros((known, max(map(len, b.steps), default=0))) for b in bounds]
+    for table, b in zip(steps, bounds, strict=True):
+        for row, values in zip(table, b.steps, strict=True):
+            row[:len(values)] = np.multiply(values, b.rate)
+    needed = known if tree is None else max(known, tree + 1)
+
+    def merge(found: list[np.ndarray], weights: list[np.ndarray]) -> pa.RecordBatch:
+        keys, place = np.unique(np.concatenate(found), return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(place, np.concatenate(weights), len(keys)))], ["key", "weight"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, weights, held = [], [], 0
+        for batch in batches:
+            for n, leaves, label, weight in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                leaves = np.frombuffer(leaves, "<u2").reshape(-1, n)
+                label, weight = np.frombuffer(label), np.frombuffer(weight)
+                leaf = np.zeros(n, np.int64) if tree is None else leaves[tree].astype(np.int64)
+                for k, table in enumerate(steps):
+                    reached = sum((row[at] for row, at in zip(table, leaves, strict=False)), np.full(n, starts[k]))
+                    value = np.rint((label - reached) * 100).astype(np.int64)
+                    chosen = slice(None) if within is None else value // RANGE == within[k][leaf]
+                    value = value // RANGE if within is None else value[chosen]
+                    found.append(((k << LEAF_BITS | leaf[chosen]) << VALUE_BITS) + value + HALF)
+                    weights.append(weight[chosen])
+                    held += len(value)
+            if held >= TOGETHER:
+                yield merge(found, weights)
+                found, weights, held = [], [], 0
+        if held:
+            yield merge(found, weights)
+
+    seen = blocks.select("rows", F.substr("leaves", F.lit(1), 2 * needed * F.col("rows")).alias("leaves"), "label", "weight")
+    counted = seen.mapInArrow(count, "key long, weight double").groupBy("key").agg(F.sum("weight").alias("weight")).toPandas()
+    key = counted["key"].to_numpy(np.int64)
+    return pd.DataFrame({"bound": key >> VALUE_BITS >> LEAF_BITS, "leaf": key >> VALUE_BITS & ((1 << LEAF_BITS) - 1),
+                         "value": (key & (2 * HALF - 1)) - HALF, "weight": counted["weight"]})
+
+
+def leaf_quantiles(blocks: DataFrame, bounds: list[QuantileBound], tree: int | None = None) -> list[list[float]]:
+    """For each bound its quantile of the residuals in every leaf of ``tree``, 0 in leaves without rows."""
+    by = ["bound", "leaf"]
+
+    def reach(counts: pd.DataFrame, wanted: pd.Series) -> pd.DataFrame:
+        """The first value by which the wanted weight is reached, and the weight still wanted before it."""
+        counts = counts.sort_values([*by, "value"])
+        counts["through"] = counts.groupby(by)["weight"].cumsum()
+        counts = counts.join(wanted.rename("wanted"), on=by)
+        first = counts[counts["through"] >= counts["wanted"] * (1 - 1e-12)].groupby(by).first()
+        return first.assign(wanted=first["wanted"] - first["through"] + first["weight"])
+
+    counts = count_residuals(blocks, bounds, tree)
+    if counts.empty:
+        return [[] for _ in bounds]
+    total = counts.groupby(by)["weight"].sum()
+    ranges = reach(counts, total * np.array([b.alpha for b in bounds])[total.index.get_level_values("bound")])
+    within = np.zeros((len(bounds), 1 + counts["leaf"].max()), np.int64)
+    within[tuple(zip(*ranges.index, strict=True))] = ranges["value"]
+    values = reach(count_residuals(blocks, bounds, tree, within), ranges["wanted"])
+    found = np.zeros(within.shape)
+    found[tuple(zip(*values.index, strict=True))] = values["value"] / 100
+    return found.tolist()
+
+
 def fit_bounds(rows: DataFrame, alphas: list[float], trees: int, rate: float) -> list[QuantileBound]:
     """Boost one bound per quantile in ``alphas``.
 
     ``rows`` holds ``leaves`` (an array with the row's leaf number in every tree),
-    ``label`` and ``weight`` (how many training rows it stands for), and is read once
-    per tree.  Residuals are counted to the hundredth of a unit, so the counts of a
-    leaf stay small however many rows it holds.
+    ``label`` and ``weight`` (how many training rows it stands for).  Residuals are
+    counted to the hundredth of a unit.
     """
     bounds = [QuantileBound(a, rate) for a in alphas]
-
-    def quantiles() -> list[Column]:
-        return [F.percentile(F.round(F.col("label") - b.predict(F.col("leaves")), 2), b.alpha, F.col("weight")) for b in bounds]
-
-    for bound, start in zip(bounds, rows.agg(*quantiles()).first(), strict=True):
-        bound.start = start or 0.0
+    blocks = checkpoint(leaf_blocks(rows))
+    for bound, start in zip(bounds, leaf_quantiles(blocks, bounds), strict=True):
+        bound.start = start[0] if start else 0.0
     for tree in range(trees):
-        found = {leaf: values for leaf, *values in rows.groupBy(F.col("leaves")[tree]).agg(*quantiles()).collect()}
-        for k, bound in enumerate(bounds):
-            bound.steps.append([found[leaf][k] if leaf in found else 0.0 for leaf in range(max(found, default=-1) + 1)])
+        for bound, steps in zip(bounds, leaf_quantiles(blocks, bounds, tree), strict=True):
+            bound.steps.append(steps)
     return bounds

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -39,6 +40,33 @@ def test_boosted_bounds_cover_held_out_rows(spark):
     assert 0.05 <= below <= 0.15 and 0.85 <= covered <= 0.95 and err < 1.5
 
 
+def test_bounds_match_plain_boosting(spark):
+    # Made-up leaves and labels.
+    rng = np.random.default_rng(5)
+    leaves, labels, weights = rng.integers(0, 4, (3000, 3)), rng.integers(0, 900, 3000), rng.integers(1, 4, 3000)
+    rows = spark.createDataFrame(list(zip(leaves.tolist(), labels.tolist(), weights.tolist(), strict=True)),
+                                 "leaves array<int>, label long, weight long")
+
+    def quantile(values, weight, alpha):
+        order = np.argsort(values, kind="stable")
+        return values[order][np.searchsorted(np.cumsum(weight[order]), alpha * weight.sum() * (1 - 1e-12))]
+
+    for alpha, bound in zip([0.05, 0.95], fit_bounds(rows, [0.05, 0.95], 3, 0.5), strict=True):
+        reached = np.full(3000, quantile(labels, weights, alpha), float)
+        assert bound.start == reached[0]
+        for tree in range(3):
+            off = np.rint((labels - reached) * 100) / 100
+            want = [quantile(off[leaves[:, tree] == k], weights[leaves[:, tree] == k], alpha) for k in range(4)]
+            assert bound.steps[tree] == pytest.approx(want)
+            reached += 0.5 * np.array(want)[leaves[:, tree]]
+
+
+def test_trees_read_equal_parts(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = FC.spread_evenly(spark.range(0, 8000, 1, cores + 1)).rdd.glom().map(len).collect()
+    assert len(sizes) == 2 * cores and max(sizes) < 2 * min(sizes)
+
+
 def test_merged_rows_train_like_single_rows(spark):
     # Made-up series rows: few distinct values, so most rows merge.
     few = [F.floor(F.rand(i) * 3).cast("double").alias(c) for i, c in enumerate(["SalesQuantity_lag_7", "UnitPrice_lag_7"])]
