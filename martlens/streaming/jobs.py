@@ -41,21 +41,14 @@ def _run(stream_writer, checkpoint: str):
 
 def merge_batch(managed: ManagedTable, batch: DataFrame, key: str = "SalesKey", order_col: str = "UpdateDate",
                 marker_col: str = "ETLLoadID") -> None:
-    """Merge one micro-batch into the managed table as a new version.
+    """Merge one micro-batch into the managed table as a new version; only the micro-batch is written.
 
     Rows carrying ``marker_col`` came from a batch and beat table rows with
     the same stamp, whatever micro-batch brought them.  So the result does not
     depend on how the stream was split, and a micro-batch replayed after a stop
     changes nothing.
     """
-    current = managed.read()
-    for c in batch.columns:
-        if c not in current.columns:
-            current = current.withColumn(c, F.lit(None).cast(dict(batch.dtypes)[c]))
-    cols = current.columns
-    both = current.unionByName(batch.select(*[c for c in cols if c in batch.columns]), allowMissingColumns=True)
-    merged = M.keep_latest(both, [key], [F.col(order_col), F.col(marker_col).isNotNull()])
-    managed.replace(merged.select(*cols), unique_key=key)
+    managed.merge(batch, key, f"`{order_col}`, `{marker_col}` IS NOT NULL")
 
 
 def stream_upsert(managed: ManagedTable, stream: DataFrame, checkpoint: str) -> DataFrame:

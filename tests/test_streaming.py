@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from result_checks import assert_matches_sql, assert_matches_sql_keyed, tables_dir
@@ -71,6 +74,33 @@ def test_second_stream_into_a_table_is_applied(spark, tmp_path):
     assert sorted(r[0] for r in managed.read().select("SalesKey").collect()) == list(range(6))
 
 
+def test_stream_writes_only_what_arrives(spark, tmp_path):
+    database = open_database(spark)
+    managed, folder = ManagedTable(spark, database, "t"), spark.catalog.getDatabase(database).locationUri.removeprefix("file:")
+    rows = spark.range(20_000).selectExpr("IF(id = 7, NULL, id) AS SalesKey", "timestamp'2009-01-01' AS UpdateDate", "uuid() AS note")
+    managed.replace(rows)
+    size = lambda: sum(f.stat().st_size for f in Path(folder).rglob("*.parquet"))
+    before, expected = size(), {}
+    for k in range(25):  # each changes a row of its own, the row without a key, and one that all change
+        spark.createDataFrame([(key, dt.datetime(2010, 1, 1 + k % 20), str(k), k) for key in (100 + k, None, 5)],
+                              "SalesKey long, UpdateDate timestamp, note string, ETLLoadID long").coalesce(1).write.parquet(str(tmp_path / f"in/{k}"))
+        expected |= {100 + k: k, None: 19, 5: 19}
+    stream = spark.readStream.schema("SalesKey long, UpdateDate timestamp, note string, ETLLoadID long").option("maxFilesPerTrigger", 1)
+    result = S.stream_upsert(managed, stream.parquet(str(tmp_path / "in/*")), str(tmp_path / "c"))
+    assert len(managed.versions()) == 26 and managed.unique_key() == "SalesKey" and size() < 1.5 * before
+    assert result.count() == 20_000 and {r.SalesKey: r.ETLLoadID for r in result.where("ETLLoadID IS NOT NULL").collect()} == expected
+
+
+def test_many_changes_become_a_whole_version(spark):
+    managed = ManagedTable(spark, open_database(spark), "t")
+    managed.replace(spark.range(20).selectExpr("id AS k", "0 AS v"))
+    for v in range(1, 14):
+        managed.merge(spark.range(v, v + 2).selectExpr("id AS k", f"{v} AS v"), "k", "v")
+    kinds = [spark.catalog.getTable(f"{managed.database}.{name}").tableType for name in managed.versions()]
+    assert [i for i, kind in enumerate(kinds) if kind != "VIEW"] == [0, 11]
+    assert {r.k: r.v for r in managed.read().collect()} == {k: min(k, 13) for k in range(20)} | {k: 0 for k in range(15, 20)}
+
+
 def test_untouched_parts_keep_their_files(spark, tmp_path):
     sink = S.keyed_table_sink(str(tmp_path), ["month", "k"], F.col("month"))
     rows = lambda *r: spark.createDataFrame(list(r), "month int, k long, v double")
