@@ -12,20 +12,23 @@ function approximation", 2001):
 
 All bounds are boosted together.  Residuals are counted in blocks of rows, so a tree takes
 two short aggregates: the first finds the range that holds a leaf's quantile, the second
-the value within it.
+the value within it.  The blocks stay in the executors' storage.  Every few trees they are
+renewed with the bounds reached so far, so that no tree is read again for all later ones.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martlens.session import checkpoint
@@ -37,6 +40,11 @@ TOGETHER = 500_000
 #: A leaf's number and a residual in hundredths have so many bits in a key.
 LEAF_BITS, VALUE_BITS = 16, 44
 HALF = 1 << (VALUE_BITS - 1)
+#: Trees after which the blocks are renewed.
+RENEW = 10
+
+#: Some rows: the bounds they have reached, their leaf in each further tree, labels and weights.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -57,66 +65,77 @@ class QuantileBound:
         return F.lit(self.start) + F.lit(self.rate) * F.aggregate(reached, F.lit(0.0), add)
 
 
-def leaf_blocks(rows: DataFrame) -> DataFrame:
-    """The rows in blocks: their number, leaf numbers tree by tree, labels and weights."""
+def leaf_blocks(rows: DataFrame, bounds: int) -> RDD[Block]:
+    """The rows in blocks, with all ``bounds`` at 0."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             leaves = batch["leaves"].flatten().to_numpy().reshape(len(batch), -1).T.astype("<u2")
             parts = [leaves.tobytes(), *[batch[c].to_numpy().tobytes() for c in ("label", "weight")]]
-            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), *[pa.array([p], pa.binary()) for p in parts]],
-                                             ["rows", "leaves", "label", "weight"])
+            yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in parts], ["leaves", "label", "weight"])
+
+    def unpack(block: Row) -> Block:
+        label = np.frombuffer(block.label)
+        return np.zeros((bounds, len(label))), np.frombuffer(block.leaves, "<u2").reshape(-1, len(label)), label, np.frombuffer(block.weight)
 
     plain = rows.select(F.col("leaves").cast("array<int>"), F.col("label").cast("double"), F.col("weight").cast("double"))
-    return plain.mapInArrow(pack, "rows long, leaves binary, label binary, weight binary")
+    return checkpoint(plain.mapInArrow(pack, "leaves binary, label binary, weight binary")).rdd.map(unpack)
+
+
+def advance(block: Block, steps: list[np.ndarray]) -> Block:
+    """Take the block past its next trees, given each one's steps by bound and leaf."""
+    reached, leaves, label, weight = block
+    for step, leaf in zip(steps, leaves, strict=False):
+        reached = reached + step.take(leaf, axis=1)
+    return reached, leaves[len(steps):], label, weight
 
 
-def count_residuals(blocks: DataFrame, bounds: list[QuantileBound], tree: int | None, within: np.ndarray | None = None) -> pd.DataFrame:
-    """Weight of the residuals by bound, leaf of ``tree`` and range; without a tree all rows are in leaf 0.
+def tally(leaf: np.ndarray, value: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Total weight of each leaf and value that occur together, with a key made of both."""
+    low, span = value.min(), np.ptp(value) + 1
+    cells = leaf * span + (value - low)
+    if cells.max() < 4 * len(cells):
+        total = np.bincount(cells, weight)
+        found = np.flatnonzero(total)
+        total = total[found]
+    else:
+        found, place = np.unique(cells, return_inverse=True)
+        total = np.bincount(place, weight)
+    return (found // span << VALUE_BITS) + found % span + low + HALF, total
+
+
+def count_residuals(blocks: RDD[Block], bounds: int, steps: list[np.ndarray], by_leaf: bool, within: np.ndarray | None = None) -> pd.DataFrame:
+    """Weight of the residuals after ``steps`` by bound, leaf of the tree that follows and range; or else all rows are in leaf 0.
 
     With ``within``, a range for each bound and leaf, only residuals in these are counted, each value by itself.
     """
-    known = len(bounds[0].steps)
-    starts = [b.start for b in bounds]
-    steps = [np.zeros((known, max(map(len, b.steps), default=0))) for b in bounds]
-    for table, b in zip(steps, bounds, strict=True):
-        for row, values in zip(table, b.steps, strict=True):
-            row[:len(values)] = np.multiply(values, b.rate)
-    needed = known if tree is None else max(known, tree + 1)
-
-    def merge(found: list[np.ndarray], weights: list[np.ndarray]) -> pa.RecordBatch:
-        keys, place = np.unique(np.concatenate(found), return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(place, np.concatenate(weights), len(keys)))], ["key", "weight"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, weights, held = [], [], 0
-        for batch in batches:
-            for n, leaves, label, weight in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                leaves = np.frombuffer(leaves, "<u2").reshape(-1, n)
-                label, weight = np.frombuffer(label), np.frombuffer(weight)
-                leaf = np.zeros(n, np.int64) if tree is None else leaves[tree].astype(np.int64)
-                for k, table in enumerate(steps):
-                    reached = sum((row[at] for row, at in zip(table, leaves, strict=False)), np.full(n, starts[k]))
-                    value = np.rint((label - reached) * 100).astype(np.int64)
+    def count(part: Iterator[Block]) -> Iterator[pd.Series]:
+        found, held = [[] for _ in range(bounds)], 0
+        for block in chain(part, [None]):
+            if held and (block is None or held >= TOGETHER):
+                for k, rows in enumerate(found):
+                    leaf, value, weight = map(np.concatenate, zip(*rows, strict=True))
+                    if len(value):
+                        keys, total = tally(leaf, value, weight)
+                        yield pd.Series(total, keys + (k << LEAF_BITS + VALUE_BITS))
+                found, held = [[] for _ in range(bounds)], 0
+            if block is not None:
+                reached, leaves, label, weight = advance(block, steps)
+                leaf = leaves[0].astype(np.int64) if by_leaf else np.zeros(len(label), np.int64)
+                for k, bound in enumerate(reached):
+                    value = np.rint((label - bound) * 100).astype(np.int64)
                     chosen = slice(None) if within is None else value // RANGE == within[k][leaf]
-                    value = value // RANGE if within is None else value[chosen]
-                    found.append(((k << LEAF_BITS | leaf[chosen]) << VALUE_BITS) + value + HALF)
-                    weights.append(weight[chosen])
-                    held += len(value)
-            if held >= TOGETHER:
-                yield merge(found, weights)
-                found, weights, held = [], [], 0
-        if held:
-            yield merge(found, weights)
-
-    seen = blocks.select("rows", F.substr("leaves", F.lit(1), 2 * needed * F.col("rows")).alias("leaves"), "label", "weight")
-    counted = seen.mapInArrow(count, "key long, weight double").groupBy("key").agg(F.sum("weight").alias("weight")).toPandas()
-    key = counted["key"].to_numpy(np.int64)
+                    found[k].append((leaf[chosen], value[chosen] // (RANGE if within is None else 1), weight[chosen]))
+                held += len(label)
+
+    together = lambda a, b: a.add(b, fill_value=0)
+    counted = blocks.mapPartitions(count).treeAggregate(pd.Series([], np.array([], np.int64), float), together, together)
+    key = counted.index.to_numpy(np.int64)
     return pd.DataFrame({"bound": key >> VALUE_BITS >> LEAF_BITS, "leaf": key >> VALUE_BITS & ((1 << LEAF_BITS) - 1),
-                         "value": (key & (2 * HALF - 1)) - HALF, "weight": counted["weight"]})
+                         "value": (key & (2 * HALF - 1)) - HALF, "weight": counted.to_numpy()})
 
 
-def leaf_quantiles(blocks: DataFrame, bounds: list[QuantileBound], tree: int | None = None) -> list[list[float]]:
-    """For each bound its quantile of the residuals in every leaf of ``tree``, 0 in leaves without rows."""
+def leaf_quantiles(blocks: RDD[Block], alphas: list[float], steps: list[np.ndarray], by_leaf: bool = True) -> np.ndarray:
+    """For each bound its quantile of the residuals after ``steps`` in every leaf of the next tree, 0 in leaves without rows."""
     by = ["bound", "leaf"]
 
     def reach(counts: pd.DataFrame, wanted: pd.Series) -> pd.DataFrame:
@@ -127,17 +146,17 @@ def leaf_quantiles(blocks: DataFrame, bounds: list[QuantileBound], tree: int | N
         first = counts[counts["through"] >= counts["wanted"] * (1 - 1e-12)].groupby(by).first()
         return first.assign(wanted=first["wanted"] - first["through"] + first["weight"])
 
-    counts = count_residuals(blocks, bounds, tree)
+    counts = count_residuals(blocks, len(alphas), steps, by_leaf)
     if counts.empty:
-        return [[] for _ in bounds]
+        return np.zeros((len(alphas), 0))
     total = counts.groupby(by)["weight"].sum()
-    ranges = reach(counts, total * np.array([b.alpha for b in bounds])[total.index.get_level_values("bound")])
-    within = np.zeros((len(bounds), 1 + counts["leaf"].max()), np.int64)
+    ranges = reach(counts, total * np.array(alphas)[total.index.get_level_values("bound")])
+    within = np.zeros((len(alphas), 1 + counts["leaf"].max()), np.int64)
     within[tuple(zip(*ranges.index, strict=True))] = ranges["value"]
-    values = reach(count_residuals(blocks, bounds, tree, within), ranges["wanted"])
+    values = reach(count_residuals(blocks, len(alphas), steps, by_leaf, within), ranges["wanted"])
     found = np.zeros(within.shape)
     found[tuple(zip(*values.index, strict=True))] = values["value"] / 100
-    return found.tolist()
+    return found
 
 
 def fit_bounds(rows: DataFrame, alphas: list[float], trees: int, rate: float) -> list[QuantileBound]:
@@ -148,10 +167,26 @@ def fit_bounds(rows: DataFrame, alphas: list[float], trees: int, rate: float) ->
     counted to the hundredth of a unit.
     """
     bounds = [QuantileBound(a, rate) for a in alphas]
-    blocks = checkpoint(leaf_blocks(rows))
-    for bound, start in zip(bounds, leaf_quantiles(blocks, bounds), strict=True):
-        bound.start = start[0] if start else 0.0
-    for tree in range(trees):
-        for bound, steps in zip(bounds, leaf_quantiles(blocks, bounds, tree), strict=True):
-            bound.steps.append(steps)
+    blocks = leaf_blocks(rows, len(alphas)).persist(StorageLevel.MEMORY_AND_DISK)
+    start = leaf_quantiles(blocks, alphas, [], by_leaf=False)
+    if not start.size:
+        start = np.zeros((len(alphas), 1))
+    for bound, value in zip(bounds, start[:, 0].tolist(), strict=True):
+        bound.start = value
+
+    def renew(change: Callable[[Block], Block]) -> RDD[Block]:
+        renewed = blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        renewed.count()
+        blocks.unpersist()
+        return renewed
+
+    blocks, steps = renew(lambda block: (block[0] + start, *block[1:])), []
+    for _ in range(trees):
+        found = leaf_quantiles(blocks, alphas, steps)
+        for bound, values in zip(bounds, found.tolist(), strict=True):
+            bound.steps.append(values)
+        steps.append(found * rate)
+        if len(steps) == RENEW:
+            blocks, steps = renew(lambda block, passed=steps: advance(block, passed)), []
+    blocks.unpersist()
     return bounds

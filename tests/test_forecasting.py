@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from result_checks import tables_dir
 from martlens.operators import forecasting as FC
-from martlens.operators.quantile_boost import fit_bounds
+from martlens.operators.quantile_boost import RENEW, advance, fit_bounds
 from martlens.plans import forecast as P
 from martlens.plans.demand import daily_from_tables
 from martlens.operators import series as S
@@ -61,6 +61,21 @@ def test_bounds_match_plain_boosting(spark):
             reached += 0.5 * np.array(want)[leaves[:, tree]]
 
 
+def test_bounds_leave_passed_trees_behind(spark):
+    # Made-up leaves and labels, with more trees than the blocks are renewed after.
+    rng = np.random.default_rng(8)
+    leaves, labels = rng.integers(0, 3, (600, 2 * RENEW + 3)), rng.integers(0, 300, 600)
+    rows = spark.createDataFrame(list(zip(leaves.tolist(), labels.tolist(), strict=True)), "leaves array<int>, label long").withColumn("weight", F.lit(1))
+    bound = fit_bounds(rows, [0.9], leaves.shape[1], 0.5)[0]
+    reached = np.full(600, bound.start)
+    for tree, steps in enumerate(bound.steps):
+        off = np.rint((labels - reached) * 100) / 100
+        assert steps == pytest.approx([np.quantile(off[leaves[:, tree] == k], 0.9, method="inverted_cdf") for k in range(3)])
+        reached += 0.5 * np.array(steps)[leaves[:, tree]]
+    after = advance((np.zeros((1, 600)), leaves.T, labels, labels), [0.5 * np.array([steps]) for steps in bound.steps[:RENEW]])
+    assert len(after[1]) == RENEW + 3
+
+
 def test_trees_read_equal_parts(spark):
     cores = spark.sparkContext.defaultParallelism
     sizes = FC.spread_evenly(spark.range(0, 8000, 1, cores + 1)).rdd.glom().map(len).collect()
