@@ -9,11 +9,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-
-import numpy as np
+from struct import pack
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-ADJACENT_SPACES = re.compile(r"\s\s|^\s|\s\Z")
+#: A space that does not stand between two words.  It starts with the space, which is quickly found.
+OTHER_SPACE = re.compile(r" (?:(?!\S)|(?<!\S.))")
+
+
+def split_words(text: str) -> list[str]:
+    """The text cut at each single space between two words."""
+    return BETWEEN_WORDS.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+
+
+def as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return pack(f"<{len(ids)}I", *ids)
 
 
 def groups(texts: list[str | None], size: int) -> Iterator[list[str | None]]:
@@ -57,15 +67,15 @@ class WordCache:
         known = {w: self.older[w] for w in missing if w in self.older}
         new = [w for w in missing if w not in known]
         ids = self.encode([" " + w for w in new])
-        known.update((w, np.array(i, "<u4").tobytes()) for w, i in zip(new, ids, strict=True))
+        known.update(zip(new, map(as_bytes, ids), strict=True))
         self.recent.update(known)
         self.size += sum(map(len, known))
 
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit numbers; none for a null or empty text."""
         for group in groups(texts, self.limit // 4):
-            split = [BETWEEN_WORDS.split(t) if ADJACENT_SPACES.search(t) else t.split(" ") for t in (t or "" for t in group)]
+            split = [split_words(t or "") for t in group]
             starts = self.encode([words[0] for words in split])
             self.learn(set().union(*(words[1:] for words in split)))
             for start, words in zip(starts, split, strict=True):
-                yield np.array(start, "<u4").tobytes() + b"".join(map(self.recent.__getitem__, words[1:]))
+                yield as_bytes(start) + b"".join(map(self.recent.__getitem__, words[1:]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martlens.llm import (byte_bpe, chat_windows, credentials, jaccard_join, packing, page_text, quality_grades, risk_rules,
-                          syncmers, window_lm)
+                          syncmers, window_lm, word_cache)
 
 WORDS = "the of and river stone light over under green field wind old road they walk sing slowly bright morning door".split()
 SCHEMA = "doc_id long, text string, lang string, n_chars long, m string, severity string, kept string, rep long, row string"
@@ -302,6 +302,17 @@ def test_bpe_agrees_with_another_encoder(spark, documents):
     assert [decoded[i].decode() for i in range(len(odd_texts()))] == [t or "" for t in odd_texts()]
 
 
+def test_words_are_cut_at_single_spaces_only():
+    rng = random.Random(6)
+    texts = ["", " ", "a b", " a b", "a b ", "a  b c", "a\n b c", "a \u00a0b c", "a\nb c",
+             *("".join(rng.choices("ab  \n\t\u3000.", k=rng.randrange(12))) for _ in range(5000))]
+    for text in texts:
+        cuts = [i for i in range(1, len(text) - 1) if text[i] == " " and not text[i - 1].isspace() and not text[i + 1].isspace()]
+        assert word_cache.split_words(text) == [text[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(text)], strict=True)]
+    prose = "one two\n\nthree four " * 3 + "end"  # only the spaces matter, not other white space in a row
+    assert word_cache.OTHER_SPACE.search(prose) is None and len(word_cache.split_words(prose)) == 10
+
+
 def test_language_scores_tell_prose_from_shuffled_words(spark, documents):
     said = "the river ran under the old stone bridge and the wind sang over the green field".split()
     fluent = frame(spark, [" ".join(said[i % 16:] + said * 12) for i in range(200)])
