@@ -12,14 +12,15 @@ function approximation", 2001):
 
 All bounds are boosted together.  Residuals are counted in blocks of rows, so a tree takes
 two short aggregates: the first finds the range that holds a leaf's quantile, the second
-the value within it.  The blocks stay in the executors' storage.  Every few trees they are
-renewed with the bounds reached so far, so that no tree is read again for all later ones.
+the value within it.  The blocks stay in the executors' storage with the leaves of a few
+trees only, as each aggregate reads them whole.  After these trees they are renewed with the
+bounds reached so far and the leaves of the next few.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 from operator import add
@@ -40,7 +41,7 @@ TOGETHER = 500_000
 #: A leaf's number and a residual in hundredths have so many bits in a key.
 LEAF_BITS, VALUE_BITS = 16, 44
 HALF = 1 << (VALUE_BITS - 1)
-#: Trees after which the blocks are renewed.
+#: Trees after which the blocks are renewed; they hold the leaves of as many.
 RENEW = 10
 
 #: Some rows: the bounds they have reached, their leaf in each further tree, labels and weights.
@@ -65,20 +66,28 @@ class QuantileBound:
         return F.lit(self.start) + F.lit(self.rate) * F.aggregate(reached, F.lit(0.0), add)
 
 
-def leaf_blocks(rows: DataFrame, bounds: int) -> RDD[Block]:
-    """The rows in blocks, with all ``bounds`` at 0."""
+def leaf_blocks(rows: DataFrame) -> DataFrame:
+    """The rows in stored blocks, with one piece of ``leaves`` for every ``RENEW`` trees."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             leaves = batch["leaves"].flatten().to_numpy().reshape(len(batch), -1).T.astype("<u2")
-            parts = [leaves.tobytes(), *[batch[c].to_numpy().tobytes() for c in ("label", "weight")]]
-            yield pa.RecordBatch.from_arrays([pa.array([p], pa.binary()) for p in parts], ["leaves", "label", "weight"])
+            pieces = [leaves[at:at + RENEW].tobytes() for at in range(0, len(leaves), RENEW)]
+            parts = [pa.array([batch[c].to_numpy().tobytes()], pa.binary()) for c in ("label", "weight")]
+            yield pa.RecordBatch.from_arrays([pa.array([pieces], pa.list_(pa.binary())), *parts], ["leaves", "label", "weight"])
 
+    plain = rows.select(F.col("leaves").cast("array<int>"), F.col("label").cast("double"), F.col("weight").cast("double"))
+    return checkpoint(plain.mapInArrow(pack, "leaves array<binary>, label binary, weight binary"))
+
+
+def blocks_after(stored: DataFrame, start: np.ndarray, steps: list[np.ndarray]) -> RDD[Block]:
+    """Stored blocks past the trees of ``steps``, a multiple of ``RENEW``, with the leaves of the next ``RENEW`` trees."""
     def unpack(block: Row) -> Block:
         label = np.frombuffer(block.label)
-        return np.zeros((bounds, len(label))), np.frombuffer(block.leaves, "<u2").reshape(-1, len(label)), label, np.frombuffer(block.weight)
+        leaves = np.concatenate([np.frombuffer(piece, "<u2").reshape(-1, len(label)) for piece in block.leaves])
+        return advance((start.repeat(len(label), axis=1), leaves, label, np.frombuffer(block.weight)), steps)
 
-    plain = rows.select(F.col("leaves").cast("array<int>"), F.col("label").cast("double"), F.col("weight").cast("double"))
-    return checkpoint(plain.mapInArrow(pack, "leaves binary, label binary, weight binary")).rdd.map(unpack)
+    needed = stored.select(F.slice("leaves", 1, len(steps) // RENEW + 1).alias("leaves"), "label", "weight")
+    return needed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def advance(block: Block, steps: list[np.ndarray]) -> Block:
@@ -167,26 +176,22 @@ def fit_bounds(rows: DataFrame, alphas: list[float], trees: int, rate: float) ->
     counted to the hundredth of a unit.
     """
     bounds = [QuantileBound(a, rate) for a in alphas]
-    blocks = leaf_blocks(rows, len(alphas)).persist(StorageLevel.MEMORY_AND_DISK)
-    start = leaf_quantiles(blocks, alphas, [], by_leaf=False)
-    if not start.size:
-        start = np.zeros((len(alphas), 1))
+    stored, start = leaf_blocks(rows), np.zeros((len(alphas), 1))
+    blocks = blocks_after(stored, start, [])
+    found = leaf_quantiles(blocks, alphas, [], by_leaf=False)
+    if found.size:
+        start = found
     for bound, value in zip(bounds, start[:, 0].tolist(), strict=True):
         bound.start = value
-
-    def renew(change: Callable[[Block], Block]) -> RDD[Block]:
-        renewed = blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
-        renewed.count()
-        blocks.unpersist()
-        return renewed
-
-    blocks, steps = renew(lambda block: (block[0] + start, *block[1:])), []
-    for _ in range(trees):
-        found = leaf_quantiles(blocks, alphas, steps)
+    steps: list[np.ndarray] = []
+    for tree in range(trees):
+        renewed = tree - tree % RENEW
+        if tree == renewed:
+            blocks.unpersist()
+            blocks = blocks_after(stored, start, [*steps])
+        found = leaf_quantiles(blocks, alphas, steps[renewed:])
         for bound, values in zip(bounds, found.tolist(), strict=True):
             bound.steps.append(values)
         steps.append(found * rate)
-        if len(steps) == RENEW:
-            blocks, steps = renew(lambda block, passed=steps: advance(block, passed)), []
     blocks.unpersist()
     return bounds

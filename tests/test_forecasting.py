@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from result_checks import tables_dir
 from martlens.operators import forecasting as FC
-from martlens.operators.quantile_boost import RENEW, advance, fit_bounds
+from martlens.operators.quantile_boost import RENEW, advance, blocks_after, fit_bounds, leaf_blocks
 from martlens.plans import forecast as P
 from martlens.plans.demand import daily_from_tables
 from martlens.operators import series as S
@@ -76,6 +76,17 @@ def test_bounds_leave_passed_trees_behind(spark):
     assert len(after[1]) == RENEW + 3
 
 
+def test_blocks_hold_leaves_of_the_next_trees_only(spark):
+    # Made-up leaves and labels.
+    leaves = np.random.default_rng(9).integers(0, 3, (50, 2 * RENEW + 3))
+    rows = spark.createDataFrame([(x, 5) for x in leaves.tolist()], "leaves array<int>, label long").withColumn("weight", F.lit(1)).coalesce(1)
+    stored, steps = leaf_blocks(rows), [np.array([[1.0, 2.0, 3.0]])] * 2 * RENEW
+    for passed, ahead in ((0, RENEW), (RENEW, RENEW), (2 * RENEW, 3)):
+        reached, held, _, _ = blocks_after(stored, np.array([[7.0]]), steps[:passed]).first()
+        assert held.tolist() == leaves.T[passed:passed + ahead].tolist()
+        assert reached[0].tolist() == (7 + passed + leaves[:, :passed].sum(axis=1)).tolist()
+
+
 def test_trees_read_equal_parts(spark):
     cores = spark.sparkContext.defaultParallelism
     sizes = FC.spread_evenly(spark.range(0, 8000, 1, cores + 1)).rdd.glom().map(len).collect()
